@@ -18,10 +18,12 @@ from panelwise.operators.calendar import Calendar
 
 
 def align_ffill(df: DataFrame, key: Sequence[str], fields: Sequence[str], calendar: Calendar,
-                idx_col: str = "session_idx", date_col: str = "date") -> DataFrame:
+                idx_col: str = "session_idx", date_col: str = "date", extend_to: int | None = None) -> DataFrame:
     """One row per session from the asset's first to last row; every field
     that is null or missing takes the asset's latest earlier non-null value
-    of that field (volume too). Fields before any value stay null."""
+    of that field (volume too). Fields before any value stay null.
+
+    ``extend_to`` carries the last row forward up to that session index."""
     key = list(key)
     w = Window.partitionBy(*key).orderBy(idx_col)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -29,9 +31,10 @@ def align_ffill(df: DataFrame, key: Sequence[str], fields: Sequence[str], calend
         *key, idx_col,
         *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in fields],
         F.lead(idx_col).over(w).alias("_next_idx"))
+    last = F.col(idx_col) if extend_to is None else F.greatest(F.col(idx_col), F.lit(extend_to))
     grid = filled.select(
         *key,
-        F.explode(F.sequence(F.col(idx_col), F.coalesce(F.col("_next_idx") - 1, F.col(idx_col)))).alias(idx_col),
+        F.explode(F.sequence(F.col(idx_col), F.coalesce(F.col("_next_idx") - 1, last))).alias(idx_col),
         *fields)
     return calendar.attach_date(grid, idx_col, out=date_col)
 

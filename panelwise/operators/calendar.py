@@ -73,10 +73,10 @@ class Calendar:
         if self.first is None:
             return df.withColumn(out, F.lit(None).cast("int"))
         probe = F.least(F.col(date_col), F.lit(self.last))
-        dm = self.broadcast_day_map().withColumnRenamed("floor_idx", out)
+        dm = self.broadcast_day_map().select(F.col("day").alias("_dm_day"), F.col("floor_idx").alias(out))
         return (df.withColumn("_probe_day", probe)
-                .join(dm, F.col("_probe_day") == dm["day"], "left")
-                .drop("_probe_day", "day"))
+                .join(dm, F.col("_probe_day") == F.col("_dm_day"), "left")
+                .drop("_probe_day", "_dm_day"))
 
     def attach_idx(self, df: DataFrame, date_col: str = "date", how: str = "inner") -> DataFrame:
         """Join the session index by exact date (``inner`` drops off-calendar rows)."""
