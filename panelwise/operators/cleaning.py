@@ -56,7 +56,7 @@ def trim_unnamed_head(df: DataFrame, key: str, date_col: str, name_col: str) ->
     """Drop rows before the asset's first non-null name, and assets that
     never have one. Later null names stay."""
     upto = Window.partitionBy(key).orderBy(date_col).rowsBetween(Window.unboundedPreceding, 0)
-    return df.where(F.count(name_col).over(upto) > 0)
+    return df.withColumn("_named", F.count(name_col).over(upto)).where(F.col("_named") > 0).drop("_named")
 
 
 def exclude_exchanges(df: DataFrame, key: str, date_col: str, exch_col: str,
@@ -102,7 +102,8 @@ def coverage_filter(df: DataFrame, key: str, date_col: str, calendar: Calendar,
     n_rows = F.count(F.lit(1)).over(asset)
     # sessions in [first, last] = fl(last) - lt(first)
     n_sess = F.max("_fl").over(asset) - F.min("_lt").over(asset)
-    return b.where(n_rows >= F.lit(min_ratio) * n_sess).drop("_fl", "_lt")
+    b = b.withColumn("_n_rows", n_rows).withColumn("_n_sess", n_sess)
+    return b.where(F.col("_n_rows") >= F.lit(min_ratio) * F.col("_n_sess")).drop("_fl", "_lt", "_n_rows", "_n_sess")
 
 
 def day_gap_filter(df: DataFrame, key: str, date_col: str, max_missing: int = 20) -> DataFrame:
@@ -110,7 +111,8 @@ def day_gap_filter(df: DataFrame, key: str, date_col: str, max_missing: int = 20
     exceed their row count by more than ``max_missing`` (every-day calendars)."""
     asset = Window.partitionBy(key)
     days = F.datediff(F.max(date_col).over(asset), F.min(date_col).over(asset)) + 1
-    return df.where(days - F.count(F.lit(1)).over(asset) <= max_missing)
+    out = df.withColumn("_missing", days - F.count(F.lit(1)).over(asset))
+    return out.where(F.col("_missing") <= max_missing).drop("_missing")
 
 
 def trim_delisting_tail(df: DataFrame, key: str, date_col: str, calendar: Calendar) -> DataFrame:
@@ -124,8 +126,10 @@ def trim_delisting_tail(df: DataFrame, key: str, date_col: str, calendar: Calend
     b = b.withColumn("_runs", F.sum(F.when(F.col("_gap") > 0, 1).otherwise(0)).over(asset))
     b = b.withColumn("_rn_desc", F.row_number().over(Window.partitionBy(key).orderBy(F.col(date_col).desc())))
     last_gap = F.max(F.when(F.col("_rn_desc") == 1, F.col("_gap"))).over(asset)
-    tail = (F.col("_runs") == 1) & (last_gap > 0)
-    return b.where(~(tail & (F.col("_rn_desc") <= 2))).drop("_fl", "_lt", "_gap", "_runs", "_rn_desc")
+    b = b.withColumn("_last_gap", last_gap)
+    tail = (F.col("_runs") == 1) & (F.col("_last_gap") > 0)
+    return (b.where(~(tail & (F.col("_rn_desc") <= 2)))
+            .drop("_fl", "_lt", "_gap", "_runs", "_rn_desc", "_last_gap"))
 
 
 def calendar_audit(df: DataFrame, key: str, date_col: str, calendar: Calendar) -> DataFrame:
