@@ -201,7 +201,7 @@ etf_rets AS (
 
 SECTOR_ETF_RETURNS_SQL = "WITH " + _ETF + "\nSELECT date, tsymbol, ret FROM etf_rets WHERE i > 0"
 
-SECTOR_PROXY_RETURNS_SQL = "WITH " + _PANEL + "," + _ETF + """,
+SECTOR_PROXY_CTE = _ETF + """,
 sec AS (SELECT ticker, max(sector) AS sector FROM ticker_listing WHERE vendor_table = 'SEP' GROUP BY ticker),
 m AS (
   SELECT p.ticker, p.date,
@@ -211,9 +211,12 @@ m AS (
       WHEN 'Financial Services' THEN 'QZFN' WHEN 'Basic Materials' THEN 'QZMT'
       WHEN 'Consumer Defensive' THEN 'QZDF' WHEN 'Real Estate' THEN 'QZRE'
       WHEN 'Communication Services' THEN 'QZCM' ELSE 'QZMK' END AS etf
-  FROM panel p LEFT JOIN sec s USING (ticker))
-SELECT m.ticker, m.date, m.etf, r.ret AS etf_ret
-FROM m LEFT JOIN etf_rets r ON r.tsymbol = m.etf AND r.date = m.date AND r.i > 0"""
+  FROM panel p LEFT JOIN sec s USING (ticker)),
+proxy AS (
+  SELECT m.ticker, m.date, m.etf, r.ret AS etf_ret
+  FROM m LEFT JOIN etf_rets r ON r.tsymbol = m.etf AND r.date = m.date AND r.i > 0)"""
+
+SECTOR_PROXY_RETURNS_SQL = "WITH " + _PANEL + "," + SECTOR_PROXY_CTE + "\nSELECT ticker, date, etf, etf_ret FROM proxy"
 
 MARKET_SERIES_ALIGNMENT_SQL = """
 WITH b AS (
@@ -242,7 +245,7 @@ h AS (
   FROM g WINDOW a AS (ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
 SELECT * FROM h WHERE date BETWEEN DATE '2012-01-04' AND DATE '2016-12-30'"""
 
-EQUITY_RETURNS_SQL = "WITH " + _PANEL + """,
+EQUITY_RETURNS_CTE = _PANEL + """,
 tick AS (SELECT DISTINCT ticker FROM panel WHERE close IS NOT NULL),
 tgrid AS (SELECT t.ticker, s.date, s.session_idx FROM tick t, sessions s),
 g AS (
@@ -251,8 +254,11 @@ g AS (
                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
              first_value(p.close IGNORE NULLS) OVER (PARTITION BY g.ticker ORDER BY g.session_idx
                                                      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS c
-  FROM tgrid g LEFT JOIN panel p ON p.ticker = g.ticker AND p.session_idx = g.session_idx)
-SELECT ticker, date, ret FROM (
-  SELECT ticker, date, session_idx,
-         c / lag(c) OVER (PARTITION BY ticker ORDER BY session_idx) - 1 AS ret FROM g)
-WHERE session_idx > 0"""
+  FROM tgrid g LEFT JOIN panel p ON p.ticker = g.ticker AND p.session_idx = g.session_idx),
+eqret AS (
+  SELECT ticker, date, session_idx, ret FROM (
+    SELECT ticker, date, session_idx,
+           c / lag(c) OVER (PARTITION BY ticker ORDER BY session_idx) - 1 AS ret FROM g)
+  WHERE session_idx > 0)"""
+
+EQUITY_RETURNS_SQL = "WITH " + EQUITY_RETURNS_CTE + "\nSELECT ticker, date, ret FROM eqret"

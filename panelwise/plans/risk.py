@@ -21,8 +21,8 @@ from panelwise.operators.joins import small_side
 from panelwise.operators.regression import grouped_ols as _grouped_ols
 from panelwise.operators.regression import rolling_style_loadings, sigma_keep, simple_fit
 from panelwise.plans.common import TableSet
-from panelwise.plans.market import equity_returns_frame, sector_proxy_frame
-from panelwise.plans.signals import cap_frame, market_returns
+from panelwise.plans.market import EQUITY_RETURNS_CTE, SECTOR_PROXY_CTE, equity_returns_frame, sector_proxy_frame
+from panelwise.plans.signals import ARQ_CTE, RSI_CTE, cap_frame, market_returns
 
 STYLES = ("smb", "hml", "momentum", "vol", "streversal")
 # (long leg, short leg) of each style, with the factor that ranks them.
@@ -274,3 +274,126 @@ def portfolio_style_exposures(spark: SparkSession, tables_dir: str, styles: Sequ
     long = g.unpivot(["run_id", "date", "_gross"], list(styles), "factor", "_num")
     return long.select("run_id", "date", "factor",
                        F.when(F.col("_gross") != 0, F.col("_num") / F.col("_gross")).alias("exposure"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over views named after the tables.
+def _flag(name: str, col: str, desc: bool, n: int = 500) -> str:
+    order = "DESC" if desc else "ASC"
+    v = f"(CASE WHEN liquid THEN {col} END)"
+    return (f"coalesce({v} IS NOT NULL AND row_number() OVER (PARTITION BY date ORDER BY {v} {order} NULLS LAST,"
+            f" ticker) <= {n}, false) AS {name}")
+
+
+_LEG_SPECS = [("small", "cap", False), ("big", "cap", True), ("value_high", "btp", True),
+              ("value_low", "btp", False), ("mom_high", "momentum", True), ("mom_low", "momentum", False),
+              ("vol_high", "inv_vol", True), ("vol_low", "inv_vol", False), ("rsi_high", "rsi", True),
+              ("rsi_low", "rsi", False)]
+
+_LEGS_CTE = RSI_CTE + ARQ_CTE + """,
+f AS (
+  SELECT r.ticker, r.date, r.session_idx, r.close, r.volume, r.rsi,
+    CASE WHEN lag(close) OVER v <> 0 THEN close / lag(close) OVER v - 1 END AS ret,
+    CASE WHEN lag(close, 251) OVER v <> 0 THEN lag(close, 19) OVER v / lag(close, 251) OVER v END AS momentum,
+    row_number() OVER v AS rn,
+    CASE WHEN close > 0 AND lag(close) OVER v > 0 THEN ln(close / lag(close) OVER v) END AS lr,
+    CASE WHEN count(*) OVER a = 20 THEN sum(coalesce(close * volume, 0)) OVER a / 20.0 END AS adv
+  FROM rsis r
+  WINDOW v AS (PARTITION BY ticker ORDER BY date),
+         a AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+fv AS (
+  SELECT *, CASE WHEN rn >= 252 AND count(lr) OVER w >= 2 AND stddev_samp(lr) OVER w <> 0
+                 THEN 1 / stddev_samp(lr) OVER w END AS inv_vol
+  FROM f WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 250 PRECEDING AND CURRENT ROW)),
+fc AS (
+  SELECT fv.*, c.cap, CASE WHEN c.cap <> 0 THEN (c.seqq - c.ps) / c.cap END AS btp
+  FROM fv LEFT JOIN caps c USING (ticker, date)),
+liq AS (
+  SELECT *, coalesce(adv IS NOT NULL AND row_number() OVER (PARTITION BY date ORDER BY adv DESC NULLS LAST, ticker)
+                     <= 1000, false) AS liquid
+  FROM fc),
+legs AS (
+  SELECT ticker, date, ret, """ + ",\n    ".join(_flag(*s) for s in _LEG_SPECS) + """
+  FROM liq),
+screened AS (SELECT * FROM legs WHERE small OR big OR value_high OR value_low OR mom_high OR mom_low),
+leg_rets AS (
+  SELECT date, """ + ", ".join(f"avg(CASE WHEN {s[0]} THEN ret END) AS {s[0]}" for s in _LEG_SPECS) + """
+  FROM screened GROUP BY date),
+style_rets AS (
+  SELECT * FROM (
+    SELECT date, small - big AS smb, value_high - value_low AS hml, mom_high - mom_low AS momentum,
+           vol_high - vol_low AS vol, rsi_high - rsi_low AS streversal FROM leg_rets)
+  WHERE smb IS NOT NULL AND hml IS NOT NULL AND momentum IS NOT NULL AND vol IS NOT NULL
+    AND streversal IS NOT NULL)"""
+
+STYLE_LEGS_SQL = "WITH " + _LEGS_CTE + "\nSELECT ticker, date, " + ", ".join(s[0] for s in _LEG_SPECS) + \
+    " FROM screened"
+LEG_RETURNS_SQL = "WITH " + _LEGS_CTE + "\nSELECT * FROM leg_rets"
+STYLE_RETURNS_SQL = "WITH " + _LEGS_CTE + "\nSELECT * FROM style_rets"
+
+SIGNAL_RETURNS_SQL = "WITH " + RSI_CTE + """,
+r AS (SELECT *, CASE WHEN lag(close) OVER (PARTITION BY ticker ORDER BY date) <> 0
+                     THEN close / lag(close) OVER (PARTITION BY ticker ORDER BY date) - 1 END AS ret FROM rsis),
+l AS (
+  SELECT date, ret,
+    rsi IS NOT NULL AND row_number() OVER (PARTITION BY date ORDER BY rsi DESC NULLS LAST, ticker) <= 20 AS lg,
+    rsi IS NOT NULL AND row_number() OVER (PARTITION BY date ORDER BY rsi ASC NULLS LAST, ticker) <= 20 AS sh
+  FROM r),
+g AS (SELECT date, avg(CASE WHEN lg THEN ret END) AS a, avg(CASE WHEN sh THEN ret END) AS b FROM l GROUP BY date)
+SELECT date, a - b AS ret FROM g WHERE a IS NOT NULL AND b IS NOT NULL"""
+
+SIGMA_FILTER_SQL = "WITH " + EQUITY_RETURNS_CTE + """,
+s AS (SELECT *, avg(ret) OVER t AS mu, stddev_samp(ret) OVER t AS sd, count(ret) OVER t AS n
+      FROM eqret WINDOW t AS (PARTITION BY ticker))
+SELECT ticker, date, ret FROM s WHERE n >= 2 AND ret IS NOT NULL AND abs(ret - mu) <= 3 * sd"""
+
+HELD_ASSETS_SQL = """
+SELECT symbol, count(DISTINCT run_id) AS n_runs FROM backtest_positions WHERE symbol <> 'cash' GROUP BY symbol"""
+
+_NAMES = ["market", *STYLES]
+STYLE_COVARIANCE_SQL = "WITH " + _LEGS_CTE + """,
+mk AS (SELECT date, ret AS market FROM (
+  SELECT date, close / lag(close) OVER (ORDER BY date) - 1 AS ret, lag(close) OVER (ORDER BY date) AS prev
+  FROM index_quotes) WHERE prev IS NOT NULL),
+j AS (SELECT * FROM mk JOIN style_rets USING (date) WHERE market IS NOT NULL)
+""" + "\nUNION ALL\n".join(f"SELECT '{a}' AS factor_a, '{b}' AS factor_b, covar_samp({a}, {b}) AS cov FROM j"
+                           for a in _NAMES for b in _NAMES)
+
+_REG_ROWS = EQUITY_RETURNS_CTE + "," + SECTOR_PROXY_CTE + """,
+mkr AS (SELECT date, ret AS m FROM (
+  SELECT date, close / lag(close) OVER (ORDER BY date) - 1 AS ret, lag(close) OVER (ORDER BY date) AS prev
+  FROM index_quotes) WHERE prev IS NOT NULL),
+rows AS (
+  SELECT e.ticker, e.date, e.ret AS y, x.etf_ret AS r, k.m
+  FROM eqret e JOIN proxy x USING (ticker, date) LEFT JOIN mkr k USING (date))"""
+
+GROUPED_OLS_SQL = "WITH " + _REG_ROWS + """,
+mo AS (
+  SELECT ticker, count(*) AS n, avg(y) AS my, avg(m) AS mm, avg(r) AS mr, var_pop(y) AS vy,
+         var_pop(m) AS s11, var_pop(r) AS s22, covar_pop(m, r) AS s12, covar_pop(m, y) AS s1y,
+         covar_pop(r, y) AS s2y
+  FROM rows WHERE y IS NOT NULL AND m IS NOT NULL AND r IS NOT NULL GROUP BY ticker),
+b AS (
+  SELECT *, s11 * s22 - s12 * s12 AS det FROM mo),
+c AS (
+  SELECT ticker, n, my, mm, mr, vy, s1y, s2y,
+    CASE WHEN n >= 3 AND s11 > 0 AND s22 > 0 AND det > 1e-10 * s11 * s22 THEN (s22 * s1y - s12 * s2y) / det END AS b1,
+    CASE WHEN n >= 3 AND s11 > 0 AND s22 > 0 AND det > 1e-10 * s11 * s22 THEN (s11 * s2y - s12 * s1y) / det END AS b2
+  FROM b)
+SELECT ticker, n, my - b1 * mm - b2 * mr AS const, b1 AS b_mkt, b2 AS b_sector,
+       CASE WHEN vy > 0 THEN (b1 * s1y + b2 * s2y) / vy END AS rsquared
+FROM c"""
+
+SECTOR_RESIDUALS_SQL = "WITH " + _REG_ROWS + """,
+srd AS (SELECT * FROM rows WHERE y IS NOT NULL AND r IS NOT NULL),
+s AS (SELECT *, avg(y) OVER t AS mu, stddev_samp(y) OVER t AS sd, count(y) OVER t AS n
+      FROM srd WINDOW t AS (PARTITION BY ticker)),
+i AS (SELECT *, n >= 2 AND abs(y - mu) <= 3 * sd AS inl FROM s),
+f AS (
+  SELECT ticker,
+    count(*) FILTER (WHERE inl) AS ni, var_pop(r) FILTER (WHERE inl) AS vr,
+    covar_pop(y, r) FILTER (WHERE inl) AS cyr, avg(y) FILTER (WHERE inl) AS ay, avg(r) FILTER (WHERE inl) AS ar
+  FROM i GROUP BY ticker),
+ab AS (SELECT ticker, CASE WHEN ni >= 2 AND vr > 0 THEN cyr / vr END AS b, ay, ar FROM f)
+SELECT srd.ticker, srd.date, srd.y - ((ab.ay - ab.b * ab.ar) + ab.b * srd.r) AS resid
+FROM srd JOIN ab USING (ticker)"""

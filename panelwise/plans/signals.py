@@ -494,3 +494,8 @@ sig AS (
 SELECT s.ticker, s.date, s.close, s.rsi, s.momentum, s.adv, f.q.sps AS revenue
 FROM sig s ASOF LEFT JOIN filings f ON s.ticker = f.ticker AND s.date >= f.datekey
 WHERE s.date BETWEEN DATE '2014-01-02' AND DATE '2016-12-30'"""
+
+# shared WITH lists for the risk model's reference SQL
+RET_CTE = _RET
+RSI_CTE = _RSI
+ARQ_CTE = _ARQ

@@ -54,3 +54,45 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: StructType,
 def write_csv(df: DataFrame, path: str) -> None:
     """Write vendor-style CSV (header, ``NA`` for null)."""
     df.write.mode("overwrite").option("header", True).option("nullValue", "NA").csv(path)
+
+
+def read_csv_by_header(spark: SparkSession, path: str, fields: dict, marker: str,
+                       required: Sequence[str] | None = None, glob: str = "*.csv",
+                       max_columns: int = 64, null_value: str = "NA") -> tuple[DataFrame, DataFrame]:
+    """Read a folder of CSV files whose headers may differ, binding by name.
+
+    Each file's header is the line holding the column name ``marker``; every
+    other non-empty line is a record. Records are parsed with ``from_csv``
+    (quotes and embedded commas respected), then each wanted field is taken
+    from the position of its **first** occurrence in that file's header, so
+    reordered or repeated columns are harmless. Files whose header lacks a
+    ``required`` column are set aside; empty files contribute nothing.
+
+    Returns (rows: ``file_name`` plus ``fields`` cast to their types,
+    bad_files: ``file_name`` and ``missing`` columns).
+    """
+    required = list(required if required is not None else fields)
+    raw_schema = ", ".join(f"c{i} string" for i in range(max_columns))
+    lines = (spark.read.option("pathGlobFilter", glob).text(path)
+             .select("value", F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_name").alias("file_name"))
+             .where(F.length(F.trim("value")) > 0))
+    parsed = lines.select("_path", "file_name", F.from_csv("value", raw_schema).alias("_p"))
+    parsed = parsed.select("_path", "file_name",
+                           F.array(*[F.col(f"_p.c{i}") for i in range(max_columns)]).alias("_f"))
+    # array_contains is null when the value is absent and the array holds nulls
+    is_header = F.coalesce(F.array_contains(F.col("_f"), marker), F.lit(False))
+    headers = parsed.where(is_header).groupBy("_path", "file_name").agg(F.first("_f").alias("_h"))
+    missing = F.filter(F.array(*[F.lit(c) for c in required]),
+                       lambda c: ~F.coalesce(F.array_contains(F.col("_h"), c), F.lit(False)))
+    headers = headers.withColumn("missing", missing)
+    good = headers.where(F.size("missing") == 0).select("_path", "_h")
+    bad = headers.where(F.size("missing") > 0).select("file_name", "missing")
+    records = parsed.where(~is_header).join(good, "_path", "inner")
+    cols = []
+    for name, dtype in fields.items():
+        pos = F.array_position(F.col("_h"), name)
+        v = F.when(pos > 0, F.element_at(F.col("_f"), F.greatest(pos, F.lit(1)).cast("int")))
+        v = F.when(v != null_value, v)
+        cols.append(v.try_cast(dtype).alias(name))
+    return records.select("file_name", *cols), bad
