@@ -34,11 +34,11 @@ def approx(values):
     (lambda: ts.ts_max("x", 3), [None, None, 4, 4, 5]),
     (lambda: ts.ts_argmin("x", 3), [None, None, 1, 3, 2]),
     (lambda: ts.ts_argmax("x", 3), [None, None, 2, 1, 3]),
-    (lambda: ts.decay_linear("x", 3), [None, None, 3.666667, 2.5, 3.5]),
-    (lambda: ts.ts_rank("x", 3), [None, None, 0.833333, 0.333333, 1.0]),
+    (lambda: ts.decay_linear("x", 3), [None, None, 11 / 3, 2.5, 3.5]),
+    (lambda: ts.ts_rank("x", 3), [None, None, 2.5 / 3, 1 / 3, 1.0]),
     (lambda: ts.ts_sum("x", 3), [None, None, 10, 9, 10]),
     (lambda: ts.ts_product("x", 3), [None, None, 32, 16, 20]),
-    (lambda: ts.stddev("x", 3), [None, None, 0.942809, 1.414214, 1.699673]),
+    (lambda: ts.stddev("x", 3), [None, None, (8 / 9) ** 0.5, 2 ** 0.5, (26 / 9) ** 0.5]),
 ])
 def test_golden_windows(spark, fn, expected):
     assert column(series(spark, X), fn()) == approx(expected)
@@ -46,7 +46,7 @@ def test_golden_windows(spark, fn, expected):
 
 def test_rsi_golden(spark):
     df = rsi(series(spark, X, "close"), "rsi", window=3)
-    assert column(df, F.col("rsi")) == approx([None, None, 100.0, 0.0, 57.142857])
+    assert column(df, F.col("rsi")) == approx([None, None, 100.0, 0.0, 400 / 7])
 
 
 def test_window_needs_all_values(spark):
