@@ -15,7 +15,7 @@ from panelwise.operators.cleaning import abnormal_returns as _abnormal_returns
 from panelwise.operators.cleaning import adjust_prices, calendar_audit as _calendar_audit
 from panelwise.operators.cleaning import keep_best, select_filings
 from panelwise.plans.common import TableSet
-from panelwise.session import new_work_dir
+from panelwise.session import as_is, materialize, new_work_dir
 from panelwise.sources import crsp, crypto
 from panelwise.sources.fundamentals import SF1_FIELDS, stage_filings
 from panelwise.sources.listings import listing_static_codes as _listing_codes
@@ -32,7 +32,7 @@ SEP_BAR_COLUMNS = ["sid", "ticker", "date", *BAR_FIELDS]
 def ingest_sep_bundle(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Ingest the SEP dump into a bundle folder and return its bars."""
     t = TableSet(spark, tables_dir)
-    bundle = sep_bundle(t.table("sep_prices"), t.calendar, start, end)
+    bundle = sep_bundle(t.table("sep_prices"), t.calendar, start, end, reuse=materialize)
     folder = write_bundle(bundle, new_work_dir(spark, "sep-bundle"))
     return read_bundle(spark, folder, SEP_BAR_COLUMNS)["bars"]
 
@@ -52,7 +52,7 @@ def abnormal_returns(spark: SparkSession, tables_dir: str, thresh: float = 3.0)
 def bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the SEP bundle (all tables) and read its bars back unchanged."""
     t = TableSet(spark, tables_dir)
-    bundle = sep_bundle(t.table("sep_prices"), t.calendar)
+    bundle = sep_bundle(t.table("sep_prices"), t.calendar, reuse=materialize)
     folder = write_bundle(bundle, new_work_dir(spark, "roundtrip"))
     return read_bundle(spark, folder, SEP_BAR_COLUMNS)["bars"]
 
@@ -70,8 +70,8 @@ def sep_revision_upsert(spark: SparkSession, tables_dir: str, cutoff="2017-01-10
 
 
 # ---------------------------------------------------------------- CRSP
-def _crsp(t: TableSet):
-    return crsp.crsp_bundle(t.table("crsp_daily"), t.calendar)
+def _crsp(t: TableSet, reuse=as_is):
+    return crsp.crsp_bundle(t.table("crsp_daily"), t.calendar, reuse)
 
 
 def calendar_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def calendar_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_crsp_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the security file into a bundle folder and return its bars."""
-    bundle = _crsp(TableSet(spark, tables_dir))
+    bundle = _crsp(TableSet(spark, tables_dir), reuse=materialize)
     folder = write_bundle(bundle, new_work_dir(spark, "crsp-bundle"))
     cols = ["sid", "permno", "date", *BAR_FIELDS]
     return read_bundle(spark, folder, cols)["bars"]
@@ -120,13 +120,13 @@ def every_day_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crypto.every_day_sessions(TableSet(spark, tables_dir).table("coin_prices"))
 
 
-def _coin_bundle(t: TableSet):
-    return crypto.crypto_bundle(t.table("coin_prices"))
+def _coin_bundle(t: TableSet, reuse=as_is):
+    return crypto.crypto_bundle(t.table("coin_prices"), reuse=reuse)
 
 
 def ingest_crypto_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coin prices into a bundle folder on an every-day grid; returns the bars."""
-    bundle = _coin_bundle(TableSet(spark, tables_dir))
+    bundle = _coin_bundle(TableSet(spark, tables_dir), reuse=materialize)
     folder = write_bundle(bundle, new_work_dir(spark, "crypto-bundle"))
     return read_bundle(spark, folder, ["sid", "symbol", "date", *crypto.COIN_FIELDS])["bars"]
 

@@ -60,6 +60,24 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/panelwise/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df):
+    """Compute ``df`` once into the session's checkpoint folder and return a
+    frame that reads it back.
+
+    Used where a job reuses one intermediate for several outputs: the
+    intermediate is computed once instead of once per output, and a lost
+    executor re-reads it from the shared folder instead of recomputing the
+    whole lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def as_is(df):
+    """No materialisation: let each output recompute its lineage."""
+    return df
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -17,6 +17,7 @@ move, for the securities that survive.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from panelwise.operators.cleaning import (calendar_audit, coverage_filter, exclu
                                           extreme_splits, keep_best, relocate_closed_day, trim_delisting_tail,
                                           trim_unnamed_head)
 from panelwise.operators.joins import small_side
+from panelwise.session import as_is
 from panelwise.sources.sep import PriceBundle, assign_sids, exchanges_table
 from panelwise.sources.tables import read_csv
 
@@ -108,11 +110,14 @@ def crsp_dividends(actions: DataFrame) -> DataFrame:
         F.col("rcrddt").alias("record_date"), F.col("paydt").alias("pay_date"), F.col("divamt").alias("amount"))
 
 
-def crsp_bundle(raw: DataFrame, calendar: Calendar) -> PriceBundle:
+def crsp_bundle(raw: DataFrame, calendar: Calendar,
+                reuse: Callable[[DataFrame], DataFrame] = as_is) -> PriceBundle:
     """Bars (sid, permno, date, OHLCV), assets, dividends, splits and the
-    calendar-audit and extreme-split reports."""
-    rows = crsp_rows(raw)
-    kept = clean_rows(rows, calendar)
+    calendar-audit and extreme-split reports. ``reuse`` is applied to the
+    de-duplicated rows and to the cleaned rows, which several outputs read
+    (``session.materialize`` computes each once)."""
+    rows = reuse(crsp_rows(raw))
+    kept = reuse(clean_rows(rows, calendar))
     sids = small_side(assign_sids(kept, "permno"))
     bars = kept.join(sids, "permno").select(
         "sid", "permno", "date", F.col("openprc").alias("open"), F.col("askhi").alias("high"),

@@ -6,7 +6,7 @@ trade every day, so the session index is simply the day number.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from panelwise.operators.align import align_null
 from panelwise.operators.calendar import utc_date, utc_midnight
 from panelwise.operators.cleaning import day_gap_filter, keep_best, rescale_prices, trim_true_start
 from panelwise.operators.joins import densify, small_side
+from panelwise.session import as_is
 from panelwise.sources.sep import PriceBundle, assign_sids, exchanges_table
 
 COIN_FIELDS = ("open", "high", "low", "close", "volume")
@@ -46,12 +47,13 @@ def coin_rows(raw: DataFrame) -> DataFrame:
 
 
 def crypto_bundle(raw: DataFrame, starts: Mapping | None = None, max_missing: int = 20,
-                  floor: float = 10.0) -> PriceBundle:
+                  floor: float = 10.0, reuse: Callable[[DataFrame], DataFrame] = as_is) -> PriceBundle:
     """Bars on an every-day grid from each coin's first to last day (gaps
-    null), gappy coins dropped, tiny prices rescaled by powers of two."""
+    null), gappy coins dropped, tiny prices rescaled by powers of two.
+    ``reuse`` is applied to the kept rows, which bars, ids and assets read."""
     rows = coin_rows(raw)
     rows = trim_true_start(rows, "symbol", "date", starts or {})
-    rows = day_gap_filter(rows, "symbol", "date", max_missing)
+    rows = reuse(day_gap_filter(rows, "symbol", "date", max_missing))
     rows = rows.withColumn("day_idx", F.unix_date("date"))
     grid = align_null(rows.select("symbol", "day_idx", *COIN_FIELDS), ["symbol"], COIN_FIELDS,
                       calendar=None, idx_col="day_idx", date_col="date")

@@ -9,16 +9,19 @@ dividends and the abnormal-return report.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from panelwise.operators.align import align_ffill
 from panelwise.operators.calendar import Calendar
+from panelwise.operators.ids import dense_ids
 from panelwise.operators.cleaning import abnormal_returns, keep_best
 from panelwise.operators.joins import small_side
+from panelwise.session import as_is
 from panelwise.sources.tables import read_csv
 
 SEP_SCHEMA = StructType([
@@ -88,12 +91,9 @@ def latest_prices(prices: DataFrame) -> DataFrame:
 
 
 def assign_sids(keys: DataFrame, key: str, sid_col: str = "sid") -> DataFrame:
-    """Dense 0-based ids in ascending key order over the distinct keys.
-
-    Only the distinct asset keys pass through the single ordered window.
-    """
-    d = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    return d.select(key, (F.row_number().over(Window.orderBy(key)) - 1).cast("long").alias(sid_col))
+    """Dense 0-based ids in ascending key order over the distinct keys,
+    numbered in parallel by order-preserving key buckets."""
+    return dense_ids(keys, key, sid_col)
 
 
 def with_sids(df: DataFrame, key: str, keys_from: DataFrame | None = None, sid_col: str = "sid") -> DataFrame:
@@ -151,16 +151,18 @@ def sep_assets(on_cal: DataFrame, sids: DataFrame) -> DataFrame:
 
 
 def sep_bundle(prices: DataFrame, calendar: Calendar, start=None, end=None,
-               abnormal_thresh: float = 3.0) -> PriceBundle:
+               abnormal_thresh: float = 3.0, reuse: Callable[[DataFrame], DataFrame] = as_is) -> PriceBundle:
     """Ingest the SEP dump into a bundle.
 
     Bars: sid, ticker, date, open, high, low, close, volume. Assets: sid,
     symbol, asset_name, exchange (always NYSE), start/end date and
     auto-close date (end + 1 day). Dividends: non-zero ``dividends`` with all
     four dates equal to the row date. Reports: close-to-close returns above
-    ``abnormal_thresh`` before any filling.
+    ``abnormal_thresh`` before any filling. ``reuse`` is applied to the
+    latest revisions, which every output reads (``session.materialize``
+    computes them once).
     """
-    latest = latest_prices(prices)
+    latest = reuse(latest_prices(prices))
     on_cal = calendar.attach_idx(latest, "date", how="inner")
     sids = small_side(assign_sids(on_cal, "ticker"))
     panel = align_ffill(on_cal.select("ticker", "session_idx", *BAR_FIELDS), ["ticker"], BAR_FIELDS, calendar)
