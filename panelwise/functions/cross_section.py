@@ -53,6 +53,38 @@ def bottom(x, n: int, by: Sequence[str] = ("date",), tie: str = "ticker", mask=N
     return F.coalesce(v.isNotNull() & (F.row_number().over(w) <= n), F.lit(False))
 
 
+def top_bottom(df: DataFrame, x, n: int, top_out: str, bottom_out: str, by: Sequence[str] = ("date",),
+               tie: str = "ticker", mask=None) -> DataFrame:
+    """Add ``top(x, n)`` and ``bottom(x, n)`` flags from one sort per date.
+
+    Rows are sorted once by ``(x nulls first, tie)``. The bottom position is
+    the row number less the nulls before it. The top position is the number
+    of rows after the value's group of equal values plus the position inside
+    that group (so ties still go to the smaller ``tie``). The counts per date
+    and per value need no further sort: the rows are already in that order.
+    """
+    by = list(by)
+    v = _masked(_c(x), mask)
+    ordered = Window.partitionBy(*by).orderBy(F.col("_tb_v").asc_nulls_first(), F.col(tie).asc())
+    d = df.withColumn("_tb_v", v)
+    d = d.withColumn("_tb_pos", F.row_number().over(ordered))
+    whole = Window.partitionBy(*by)
+    # rows with an equal value: a range frame on the value alone, which the
+    # rows' existing order satisfies
+    same = (Window.partitionBy(*by).orderBy(F.col("_tb_v").asc_nulls_first())
+            .rangeBetween(Window.currentRow, Window.currentRow))
+    rows = F.count(F.lit(1)).over(whole)
+    nulls = rows - F.count("_tb_v").over(whole)
+    last_equal = F.max("_tb_pos").over(same)
+    first_equal = last_equal - F.count(F.lit(1)).over(same) + 1
+    top_pos = (rows - last_equal) + (F.col("_tb_pos") - first_equal + 1)
+    bottom_pos = F.col("_tb_pos") - nulls
+    has = F.col("_tb_v").isNotNull()
+    d = d.select("*", F.coalesce(has & (top_pos <= n), F.lit(False)).alias(top_out),
+                 F.coalesce(has & (bottom_pos <= n), F.lit(False)).alias(bottom_out))
+    return d.drop("_tb_v", "_tb_pos")
+
+
 def mask(x, flt) -> Column:
     """Limit a signal to a universe on each date (null outside it)."""
     return F.when(_c(flt), _c(x))

@@ -34,6 +34,15 @@ LEGS = {
     "streversal": ("rsi_high", "rsi_low"),
 }
 LEG_NAMES = [leg for pair in LEGS.values() for leg in pair]
+# The factor ranking each style and its (top, bottom) legs: small caps are
+# the bottom of cap, so smb's legs are reversed here.
+LEG_FACTORS = {
+    "cap": ("big", "small"),
+    "btp": ("value_high", "value_low"),
+    "momentum": ("mom_high", "mom_low"),
+    "inv_vol": ("vol_high", "vol_low"),
+    "rsi": ("rsi_high", "rsi_low"),
+}
 
 
 # ---------------------------------------------------------------- style legs
@@ -45,22 +54,16 @@ def style_inputs(t: TableSet, universe: int = 1000, window: int = 252, rsi_windo
     p = momentum(p, "momentum", window=window)
     p = inverse_volatility(p, "inv_vol", window=window)
     p = adv(p, "adv", d=20)
-    caps = cap_frame(t, p.select("ticker", "date")).select("ticker", "date", "cap", "btp")
-    p = p.join(caps, ["ticker", "date"], "left")
+    p = cap_frame(t, p)
     return liquid_universe(p, "liquid", "adv", universe)
 
 
 def leg_flags(p: DataFrame, n: int = 500) -> DataFrame:
     """The ten leg flags per date, among liquid rows with a non-null value;
     ties go to the smaller ticker."""
-    liquid = F.col("liquid")
-    return p.select(
-        "*",
-        cs.bottom("cap", n, mask=liquid).alias("small"), cs.top("cap", n, mask=liquid).alias("big"),
-        cs.top("btp", n, mask=liquid).alias("value_high"), cs.bottom("btp", n, mask=liquid).alias("value_low"),
-        cs.top("momentum", n, mask=liquid).alias("mom_high"), cs.bottom("momentum", n, mask=liquid).alias("mom_low"),
-        cs.top("inv_vol", n, mask=liquid).alias("vol_high"), cs.bottom("inv_vol", n, mask=liquid).alias("vol_low"),
-        cs.top("rsi", n, mask=liquid).alias("rsi_high"), cs.bottom("rsi", n, mask=liquid).alias("rsi_low"))
+    for factor, (high, low) in LEG_FACTORS.items():
+        p = cs.top_bottom(p, factor, n, high, low, mask=F.col("liquid"))
+    return p
 
 
 SCREEN = ("small", "big", "value_high", "value_low", "mom_high", "mom_low")
@@ -106,7 +109,7 @@ def style_returns(spark: SparkSession, tables_dir: str, formation_lag: int = 0,
 # ---------------------------------------------------------------- signal returns
 def signal_returns_frame(t: TableSet, n: int = 20) -> DataFrame:
     p = rsi(returns(t.panel(), "ret"), "rsi")
-    f = p.select("date", "ret", cs.top("rsi", n).alias("_long"), cs.bottom("rsi", n).alias("_short"))
+    f = cs.top_bottom(p.select("ticker", "date", "ret", "rsi"), "rsi", n, "_long", "_short")
     g = f.groupBy("date").agg(F.avg(F.when(F.col("_long"), F.col("ret"))).alias("_l"),
                               F.avg(F.when(F.col("_short"), F.col("ret"))).alias("_s"))
     return g.where(F.col("_l").isNotNull() & F.col("_s").isNotNull()).select(

@@ -172,7 +172,7 @@ def industry_neutralize(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_bottom_flags(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` highest and ``n`` lowest daily returns per session."""
     r = daily_returns_frame(TableSet(spark, tables_dir))
-    return r.select("ticker", "date", cs.top("ret", n).alias("is_top"), cs.bottom("ret", n).alias("is_bottom"))
+    return cs.top_bottom(r, "ret", n, "is_top", "is_bottom").select("ticker", "date", "is_top", "is_bottom")
 
 
 def liquid_universe_flags(spark: SparkSession, tables_dir: str, n: int = 1000, d: int = 20) -> DataFrame:
@@ -190,8 +190,7 @@ def universe_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- portfolio
 def target_weights_frame(t: TableSet, n: int = 3, window: int = 15) -> DataFrame:
     p = rsi(t.panel(), "rsi", window=window)
-    flags = p.select("ticker", "date", "session_idx", cs.top("rsi", n).alias("_long"),
-                     cs.bottom("rsi", n).alias("_short"))
+    flags = cs.top_bottom(p.select("ticker", "date", "session_idx", "rsi"), "rsi", n, "_long", "_short")
     w = (F.when(F.col("_long"), F.lit(1.0 / n)).otherwise(F.lit(0.0))
          - F.when(F.col("_short"), F.lit(1.0 / n)).otherwise(F.lit(0.0)))
     return flags.where(F.col("_long") | F.col("_short")).select("ticker", "date", "session_idx", w.alias("weight"))
@@ -239,8 +238,10 @@ def point_in_time_fundamentals(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def cap_frame(t: TableSet, panel: DataFrame | None = None) -> DataFrame:
-    """Panel rows with cap and btp from the latest ARQ filing known then."""
-    p = (panel if panel is not None else t.panel()).select("ticker", "date")
+    """Panel rows (all their columns) with cap and btp from the latest ARQ
+    filing known then. The as-of join partitions by ticker, as the panel's
+    time-series windows do, so no join back on (ticker, date) is needed."""
+    p = panel if panel is not None else t.panel().select("ticker", "date")
     arq = latest_by_datekey(t.table("sf1_fundamentals"), "ARQ", RISK_FIELDS)
     j = point_in_time(p, arq, list(RISK_FIELDS))
     j = j.withColumn("cap", F.col("cshoq") * F.col("prccq"))

@@ -60,3 +60,29 @@ def test_asof_whole_row(spark):
     panel = spark.createDataFrame([("A", dt.date(2024, 1, d)) for d in (2, 3, 5, 8)], "ticker string, date date")
     out = asof_join(panel, filings, ["ticker"], "date", "datekey", ["a", "b"]).orderBy("date").collect()
     assert [(r["a"], r["b"]) for r in out] == [(None, None), (1.0, 10.0), (1.0, 10.0), (3.0, None)]
+
+
+def test_top_bottom_one_sort_matches_separate_flags(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for day in range(4):
+        for i in range(40):
+            x = rnd.choice([None, 0.0, -0.0, 1.5, 2.0, 2.0, 3.25, -1.0, float(rnd.randint(-3, 3))])
+            rows.append((f"t{rnd.randint(0, 999):03d}{i}", D + dt.timedelta(days=day), x, rnd.random() < 0.8))
+    df = spark.createDataFrame(rows, "ticker string, date date, x double, live boolean")
+    for n in (1, 3, 7, 50):
+        both = cs.top_bottom(df, "x", n, "t2", "b2", mask=F.col("live"))
+        both = both.select("ticker", "date", "t2", "b2",
+                           cs.top("x", n, mask=F.col("live")).alias("t1"),
+                           cs.bottom("x", n, mask=F.col("live")).alias("b1"))
+        got = {(r.ticker, r.date): (r.t2, r.b2) for r in both.collect()}
+        assert got == {(r.ticker, r.date): (r.t1, r.b1) for r in both.collect()}
+        # brute force: sort each date's live non-null values in Python
+        for day in {r[1] for r in rows}:
+            live = [(x, t) for t, d, x, ok in rows if d == day and ok and x is not None]
+            tops = {t for _, t in sorted(live, key=lambda p: (-p[0], p[1]))[:n]}
+            bottoms = {t for _, t in sorted(live, key=lambda p: (p[0], p[1]))[:n]}
+            assert {t for (t, d), (top, _) in got.items() if d == day and top} == tops
+            assert {t for (t, d), (_, bot) in got.items() if d == day and bot} == bottoms
