@@ -30,11 +30,13 @@ class Calendar:
     def from_dates(cls, dates: DataFrame, date_col: str = "date") -> "Calendar":
         """Sessions are the distinct non-null dates of ``dates`` in order."""
         d = dates.select(F.col(date_col).alias("date")).where(F.col("date").isNotNull()).distinct()
-        # A calendar has at most one row per day: a single ordered partition is fine.
+        # A calendar has at most one row per day: a single ordered partition
+        # is fine. It is cached because every job joins it several times;
+        # the job measuring its bounds fills the cache.
         sessions = d.select("date", (F.row_number().over(Window.orderBy("date")) - 1)
-                            .cast("int").alias("session_idx"))
-        row = d.agg(F.min("date").alias("lo"), F.max("date").alias("hi"),
-                    F.count("*").alias("n")).first()
+                            .cast("int").alias("session_idx")).cache()
+        row = sessions.agg(F.min("date").alias("lo"), F.max("date").alias("hi"),
+                           F.count("*").alias("n")).first()
         return cls(sessions, row["lo"], row["hi"], int(row["n"]))
 
     @property

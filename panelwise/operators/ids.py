@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ByteType, DataType, DateType, IntegerType, LongType, ShortType, StringType,
                                TimestampType)
 
-from panelwise.operators.joins import small_side
 
 # Characters of a string key (or low bits dropped from an integer key) that
 # decide its bucket.
@@ -45,6 +44,6 @@ def dense_ids(df: DataFrame, key: str, out: str = "sid") -> DataFrame:
     # one row per bucket: small, so one ordered partition is cheap here
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = d.join(small_side(offsets), "_bucket")
+    numbered = d.join(offsets, "_bucket")
     inside = Window.partitionBy("_bucket").orderBy(key)
     return numbered.select(key, (F.col("_offset") + F.row_number().over(inside) - 1).cast("long").alias(out))

@@ -1,6 +1,12 @@
 """Joins of the panel with side data.
 
-* ``small_side``      broadcast a dimension table only when its size is checked
+* ``small_side``      broadcast a dimension table whose row count is known
+
+Side tables whose size is only known once computed (id maps, code tables,
+sets of known symbols) are joined plainly: with adaptive execution on,
+Spark measures the finished stage and switches to a broadcast join only when
+the measured size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``,
+so the size is checked without an extra counting job.
 * ``asof_join``       latest row of a side table dated on or before each panel row
 * ``dense_join``      exact (key, date) lookup with no carry-forward
 * ``densify``         rectangular (asset x observed timestamp) metric table

@@ -110,7 +110,7 @@ def crsp_asset_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def adjusted_prices(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Cleaned bars back-adjusted for splits and dividends as of one date."""
-    b = _crsp(TableSet(spark, tables_dir))
+    b = _crsp(TableSet(spark, tables_dir), reuse=materialize)
     return adjust_prices(b.bars, b.splits, b.dividends, "permno", as_of)
 
 

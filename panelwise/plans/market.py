@@ -88,7 +88,7 @@ def sector_proxy_frame(t: TableSet, panel: DataFrame | None = None,
     sectors = (t.table("ticker_listing").where(F.col("vendor_table") == "SEP")
                .groupBy("ticker").agg(F.max("sector").alias("sector")))
     m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
-    j = p.join(small_side(sectors), "ticker", "left")
+    j = p.join(sectors, "ticker", "left")
     j = j.withColumn("etf", F.coalesce(F.try_element_at(m, F.col("sector")), F.lit(MARKET_FUND)))
     rets, n_dates = sector_etf_returns_frame(t)
     rets = rets.select(F.col("tsymbol").alias("etf"), "date", F.col("ret").alias("etf_ret"))

@@ -162,7 +162,7 @@ def industry_neutralize(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     r = daily_returns_frame(t).select("ticker", "date", "ret")
     codes = listing_static_codes(t.table("ticker_listing"), t.table("sep_prices"))
-    r = r.join(small_side(codes.select("ticker", F.col("sector").alias("grp"))), "ticker", "left")
+    r = r.join(codes.select("ticker", F.col("sector").alias("grp")), "ticker", "left")
     r = r.withColumn("grp", F.coalesce("grp", F.lit(-1)))
     # at most one group per code (11 sectors and -1) per session
     out = cs.indneutralize(r, "ret", "grp", "neutral", max_groups=t.n_sessions * 12)

@@ -60,17 +60,21 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/panelwise/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Compute ``df`` once into the session's checkpoint folder and return a
-    frame that reads it back.
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as a Parquet table in a fresh folder under the
+    session's checkpoint root and return a frame that reads it back.
 
     Used where a job reuses one intermediate for several outputs: the
-    intermediate is computed once instead of once per output, and a lost
+    intermediate is computed once instead of once per output; a lost
     executor re-reads it from the shared folder instead of recomputing the
-    whole lineage.
+    whole lineage; and the read-back is a columnar scan whose size adaptive
+    execution can see when it picks join strategies. (An eager
+    ``checkpoint()`` of an unpersisted frame would compute it twice.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = new_work_dir(spark, name)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def as_is(df):

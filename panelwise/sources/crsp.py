@@ -27,7 +27,6 @@ from panelwise.operators.calendar import Calendar
 from panelwise.operators.cleaning import (calendar_audit, coverage_filter, exclude_exchanges, extract_splits,
                                           extreme_splits, keep_best, relocate_closed_day, trim_delisting_tail,
                                           trim_unnamed_head)
-from panelwise.operators.joins import small_side
 from panelwise.session import as_is
 from panelwise.sources.sep import PriceBundle, assign_sids, exchanges_table
 from panelwise.sources.tables import read_csv
@@ -118,7 +117,7 @@ def crsp_bundle(raw: DataFrame, calendar: Calendar,
     (``session.materialize`` computes each once)."""
     rows = reuse(crsp_rows(raw))
     kept = reuse(clean_rows(rows, calendar))
-    sids = small_side(assign_sids(kept, "permno"))
+    sids = assign_sids(kept, "permno")
     bars = kept.join(sids, "permno").select(
         "sid", "permno", "date", F.col("openprc").alias("open"), F.col("askhi").alias("high"),
         F.col("bidlo").alias("low"), F.abs("prc").alias("close"), F.col("vol").alias("volume"))

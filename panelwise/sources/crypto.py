@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 from panelwise.operators.align import align_null
 from panelwise.operators.calendar import utc_date, utc_midnight
 from panelwise.operators.cleaning import day_gap_filter, keep_best, rescale_prices, trim_true_start
-from panelwise.operators.joins import densify, small_side
+from panelwise.operators.joins import densify
 from panelwise.session import as_is
 from panelwise.sources.sep import PriceBundle, assign_sids, exchanges_table
 
@@ -58,7 +58,7 @@ def crypto_bundle(raw: DataFrame, starts: Mapping | None = None, max_missing: in
     grid = align_null(rows.select("symbol", "day_idx", *COIN_FIELDS), ["symbol"], COIN_FIELDS,
                       calendar=None, idx_col="day_idx", date_col="date")
     grid = rescale_prices(grid, "symbol", "low", ["open", "high", "low", "close"], "volume", floor)
-    sids = small_side(assign_sids(rows, "symbol"))
+    sids = assign_sids(rows, "symbol")
     bars = grid.join(sids, "symbol").select("sid", "symbol", "date", *COIN_FIELDS)
     a = rows.groupBy("symbol").agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"))
     assets = a.join(sids, "symbol").select(
@@ -91,7 +91,7 @@ def coin_metrics(metrics_raw: DataFrame, known: DataFrame) -> DataFrame:
     dot, unknown symbols dropped, a repeated (symbol, ts) keeps the greater value."""
     m = metrics_raw.where(F.col("file_name").endswith(".csv")).select(
         F.upper(symbol_of()).alias("symbol"), "ts", "marketcap_dominance")
-    m = m.join(small_side(known), "symbol", "left_semi")
+    m = m.join(known, "symbol", "left_semi")
     return m.groupBy("symbol", "ts").agg(F.max("marketcap_dominance").alias("marketcap_dominance"))
 
 

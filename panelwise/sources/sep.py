@@ -20,7 +20,6 @@ from panelwise.operators.align import align_ffill
 from panelwise.operators.calendar import Calendar
 from panelwise.operators.ids import dense_ids
 from panelwise.operators.cleaning import abnormal_returns, keep_best
-from panelwise.operators.joins import small_side
 from panelwise.session import as_is
 from panelwise.sources.tables import read_csv
 
@@ -99,7 +98,7 @@ def assign_sids(keys: DataFrame, key: str, sid_col: str = "sid") -> DataFrame:
 def with_sids(df: DataFrame, key: str, keys_from: DataFrame | None = None, sid_col: str = "sid") -> DataFrame:
     """Attach dense ids; the id table is broadcast when its counted size allows."""
     sids = assign_sids(keys_from if keys_from is not None else df, key, sid_col)
-    return df.join(small_side(sids), key, "inner")
+    return df.join(sids, key, "inner")
 
 
 def sep_on_calendar(prices: DataFrame, calendar: Calendar) -> DataFrame:
@@ -164,7 +163,7 @@ def sep_bundle(prices: DataFrame, calendar: Calendar, start=None, end=None,
     """
     latest = reuse(latest_prices(prices))
     on_cal = calendar.attach_idx(latest, "date", how="inner")
-    sids = small_side(assign_sids(on_cal, "ticker"))
+    sids = assign_sids(on_cal, "ticker")
     panel = align_ffill(on_cal.select("ticker", "session_idx", *BAR_FIELDS), ["ticker"], BAR_FIELDS, calendar)
     if start is not None:
         panel = panel.where(F.col("date") >= F.lit(start).cast("date"))

@@ -23,7 +23,6 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 from panelwise.operators.align import align_null
 from panelwise.operators.calendar import Calendar
 from panelwise.operators.cleaning import drop_incomplete, exclude_exchanges, keep_best
-from panelwise.operators.joins import small_side
 from panelwise.sources.sep import BAR_FIELDS, PriceBundle, assign_sids, exchanges_table
 from panelwise.sources.tables import read_csv, read_csv_by_header
 
@@ -65,7 +64,7 @@ def zacks_bundle(prices: DataFrame, dividends: DataFrame | None = None, start=ZA
     rows = drop_incomplete(prices, ZACKS_UNUSED, start)
     rows = exclude_exchanges(rows, "m_ticker", "date", "exchange", ZACKS_EXCLUDED)
     rows = keep_best(rows, ["m_ticker", "date"], ["close", "open", "high", "low", "volume"])
-    sids = small_side(assign_sids(rows, "m_ticker"))
+    sids = assign_sids(rows, "m_ticker")
     bars = rows.join(sids, "m_ticker").select("sid", "m_ticker", "date", *BAR_FIELDS)
     first = F.min_by(F.struct("ticker", "comp_name", "exchange"), F.col("date"))
     a = rows.groupBy("m_ticker").agg(first.alias("_f"), F.min("date").alias("start_date"),
@@ -99,7 +98,7 @@ def iex_bundle(spark: SparkSession, folder: str, calendar: Calendar) -> PriceBun
                                                                                   "volume"])
     on_cal = calendar.attach_idx(bars, "date")
     grid = align_null(on_cal.select("symbol", "session_idx", *BAR_FIELDS), ["symbol"], BAR_FIELDS, calendar)
-    sids = small_side(assign_sids(on_cal, "symbol"))
+    sids = assign_sids(on_cal, "symbol")
     out = grid.join(sids, "symbol").select("sid", "symbol", "date", *BAR_FIELDS)
     a = on_cal.groupBy("symbol").agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"))
     assets = a.join(sids, "symbol").select("sid", "symbol", F.col("symbol").alias("asset_name"),
@@ -121,6 +120,6 @@ def flat_filings(spark: SparkSession, path: str, tickers: DataFrame,
     rows, _bad = read_csv_by_header(spark, path, wanted, marker="ticker", required=["ticker", "date"], glob=glob)
     rows = rows.select(F.upper("ticker").alias("ticker"), F.col("date").alias("datekey"), *fields)
     known = tickers.select("ticker").distinct()
-    kept = rows.join(small_side(known), "ticker", "left_semi")
+    kept = rows.join(known, "ticker", "left_semi")
     dropped = rows.select("ticker").distinct().join(known, "ticker", "left_anti")
     return keep_best(kept, ["ticker", "datekey"], list(fields)), dropped
