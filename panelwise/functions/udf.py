@@ -32,13 +32,16 @@ def _window_arrays(inputs: Sequence[str], window: int, axis: Axis) -> list[Colum
 
 
 def _matrices(cols: Sequence[pd.Series], window: int) -> list[np.ndarray]:
+    """One ``window x rows`` matrix per input; rows whose window is not
+    complete stay NaN. Complete windows are stacked in one NumPy call."""
     mats = []
     for s in cols:
-        rows = [np.asarray(v if v is not None else [], dtype=float) for v in s]
-        mat = np.full((window, len(rows)), np.nan)
-        for j, r in enumerate(rows):
-            if r.size == window:
-                mat[:, j] = r
+        lengths = s.map(lambda v: 0 if v is None else len(v)).to_numpy()
+        full = lengths == window
+        mat = np.full((window, len(s)), np.nan)
+        if full.any():
+            stacked = np.stack([np.asarray(v, dtype=float) for v in s[full]], axis=1)
+            mat[:, full] = stacked
         mats.append(mat)
     return mats
 
