@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwise.operators.align import align_ffill
-from panelwise.operators.calendar import Calendar
+from panelwise.operators.calendar import Calendar, make_calendar, missing_weekdays
 from panelwise.operators.calendar import session_offset as _session_offset
 from panelwise.operators.calendar import sessions_between as _sessions_between
 from panelwise.operators.cleaning import keep_best
@@ -31,6 +31,8 @@ SECTOR_FUNDS = {
 }
 # Fund for an unmappable or missing sector: the market fund.
 MARKET_FUND = "QZMK"
+# Columns of the wide fund-return table.
+FUND_COLUMNS = sorted({*SECTOR_FUNDS.values(), MARKET_FUND})
 TENORS = ("m1", "m3", "m6", "y1", "y2", "y3", "y5", "y7", "y10", "y20", "y30")
 
 
@@ -46,6 +48,20 @@ def session_offset(spark: SparkSession, tables_dir: str, n: int = -504) -> DataF
     return _session_offset(t.calendar, t.table("sf1_fundamentals"), "datekey", n)
 
 
+def exchange_calendar(spark: SparkSession, tables_dir: str, weekmask: str = "1111100") -> DataFrame:
+    """Exchange sessions built from a weekday mask and a holiday table.
+
+    The holiday table is what the benchmark's quote dates imply: every
+    weekday between the first and last quote without one. Building the
+    calendar from the mask minus those holidays gives each session with its
+    0-based index, and agrees with the quote dates themselves.
+    """
+    cal = TableSet(spark, tables_dir).calendar
+    if cal.first is None:
+        return cal.sessions.where(F.lit(False))
+    return make_calendar(cal.first, cal.last, weekmask, missing_weekdays(cal, weekmask), spark)
+
+
 def benchmark_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily simple returns of the benchmark (also the market factor)."""
     return market_returns(TableSet(spark, tables_dir))
@@ -80,6 +96,13 @@ def sector_etf_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sector_etf_returns_frame(TableSet(spark, tables_dir))[0]
 
 
+def sector_etf_returns_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fund returns laid out with one column per fund (the sector funds and
+    the market fund, in name order) and one row per fund date."""
+    rets, _ = sector_etf_returns_frame(TableSet(spark, tables_dir))
+    return rets.groupBy("date").pivot("tsymbol", FUND_COLUMNS).agg(F.first("ret"))
+
+
 def sector_proxy_frame(t: TableSet, panel: DataFrame | None = None,
                        mapping: Mapping[str, str] | None = None) -> DataFrame:
     """Panel rows with the stand-in fund of their sector and its return."""
@@ -201,6 +224,12 @@ etf_rets AS (
 
 SECTOR_ETF_RETURNS_SQL = "WITH " + _ETF + "\nSELECT date, tsymbol, ret FROM etf_rets WHERE i > 0"
 
+SECTOR_ETF_RETURNS_WIDE_SQL = "WITH " + _ETF + "\nSELECT date, " + ", ".join(
+    f"max(CASE WHEN tsymbol = '{f}' THEN ret END) AS {f}" for f in FUND_COLUMNS) + \
+    "\nFROM etf_rets WHERE i > 0 GROUP BY date"
+
+EXCHANGE_CALENDAR_SQL = "WITH " + _SESSIONS + "\nSELECT date, session_idx FROM sessions"
+
 SECTOR_PROXY_CTE = _ETF + """,
 sec AS (SELECT ticker, max(sector) AS sector FROM ticker_listing WHERE vendor_table = 'SEP' GROUP BY ticker),
 m AS (
