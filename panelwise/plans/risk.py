@@ -219,21 +219,32 @@ def style_covariance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rolling loadings
 def rolling_loadings_wide(t: TableSet, start="2012-01-04", end="2016-12-30", lookback: int = 504,
-                          k: float = 3.0, block: int = 126) -> DataFrame:
+                          k: float = 3.0, block: int = 126, wanted: DataFrame | None = None) -> DataFrame:
     """Per held ticker and session in ``[start, end]``: the five style
-    loadings (columns) from the trailing window."""
+    loadings (columns) from the trailing window.
+
+    ``wanted`` (ticker, date) limits the result to those pairs; each
+    loading depends only on its own window, so the values are the same as
+    in the full table.
+    """
     cal = t.calendar
     held = held_tickers(t)
     rows = regression_rows(t).join(held, "ticker", "left_semi")
     sr = style_returns_frame(t)
     rows = rows.join(small_side(sr, known_rows=t.n_sessions), "date", "left").select(
         "ticker", "session_idx", "y", "r", *STYLES)
-    # two scalars: the index range of the target sessions
-    lo, hi = cal.between(start, end).agg(F.min("session_idx"), F.max("session_idx")).first()
-    if lo is None:
-        targets = held.select("ticker", F.lit(None).cast("int").alias("session_idx")).where(F.lit(False))
+    in_range = cal.between(start, end)
+    if wanted is None:
+        # two scalars: the index range of the target sessions
+        lo, hi = in_range.agg(F.min("session_idx"), F.max("session_idx")).first()
+        if lo is None:
+            targets = held.select("ticker", F.lit(None).cast("int").alias("session_idx")).where(F.lit(False))
+        else:
+            targets = held.select("ticker", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("session_idx"))
     else:
-        targets = held.select("ticker", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("session_idx"))
+        sessions = small_side(in_range, known_rows=t.n_sessions)
+        targets = (wanted.select("ticker", "date").distinct().join(held, "ticker", "left_semi")
+                   .join(sessions, "date").select("ticker", "session_idx"))
     wide = rolling_style_loadings(rows, targets, STYLES, lookback, block, k)
     return cal.attach_date(wide, "session_idx").select("ticker", "date", *STYLES)
 
@@ -269,7 +280,9 @@ def portfolio_style_exposures(spark: SparkSession, tables_dir: str, styles: Sequ
     t = TableSet(spark, tables_dir)
     pos = t.table("backtest_positions")
     pos = pos.where((F.col("symbol") != "cash") & F.col("value").isNotNull()).distinct()
-    lw = rolling_loadings_wide(t).withColumnRenamed("ticker", "symbol")
+    # loadings only where some run holds the symbol on that date
+    lw = rolling_loadings_wide(t, wanted=pos.select(F.col("symbol").alias("ticker"), "date"))
+    lw = lw.withColumnRenamed("ticker", "symbol")
     j = pos.join(lw, ["symbol", "date"], "left")
     g = j.groupBy("run_id", "date").agg(
         F.sum(F.abs("value")).alias("_gross"),
