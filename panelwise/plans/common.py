@@ -5,9 +5,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelwise.operators.calendar import Calendar
-from panelwise.sources.sep import sep_panel
+from panelwise.sources.sep import sep_panel, sep_panel_since
 from panelwise.sources.tables import read_table
 
 
@@ -32,6 +33,19 @@ class TableSet:
         """The filled SEP panel: ticker, date, session_idx, open, high, low, close, volume."""
         return sep_panel(self.table("sep_prices"), self.calendar, start, end)
 
+    def panel_with_history(self, start, history: int) -> DataFrame:
+        """The filled panel from ``history`` sessions before the first
+        session on or after ``start``: what windows of up to ``history + 1``
+        rows need to be exact from ``start`` on. Earlier rows are read only
+        to seed the forward fill."""
+        cal = self.calendar
+        first = cal.between(start).agg(F.min("session_idx")).first()[0]
+        since = None if first is None else first - history
+        if since is None or since <= 0:
+            return self.panel()
+        since_date = cal.sessions.where(F.col("session_idx") == since).first()["date"]
+        return sep_panel_since(self.table("sep_prices"), cal, since, since_date)
+
     @property
     def n_sessions(self) -> int:
         return self.calendar.count

@@ -265,7 +265,8 @@ def factor_table(spark: SparkSession, tables_dir: str, start="2014-01-02", end="
     history before ``start`` still feeds every window. With ``lag=1`` each
     signal is the ticker's value on its previous panel row."""
     t = TableSet(spark, tables_dir)
-    p = t.panel()
+    # the longest look-back: momentum's lag of 251 rows, plus the optional lag
+    p = t.panel_with_history(start, history=251 + lag)
     p = rsi(p, "rsi")
     p = momentum(p, "momentum")
     p = adv(p, "adv")

@@ -123,6 +123,32 @@ def sep_panel(prices: DataFrame, calendar: Calendar, start=None, end=None,
     return panel.select("ticker", "date", "session_idx", *fields)
 
 
+def sep_panel_since(prices: DataFrame, calendar: Calendar, since_idx: int, since_date,
+                    extra_fields: tuple[str, ...] = ()) -> DataFrame:
+    """The filled panel from session ``since_idx`` (dated ``since_date``) on,
+    equal to ``sep_panel`` on those sessions, without windowing the history
+    before it.
+
+    Only rows dated from ``since_date`` go through the windows. The history
+    before it contributes one seed row per ticker, placed on the session
+    before ``since_idx``: the last known value of each field, an aggregate
+    that reads a few columns and partially aggregates. Filling forward from
+    the seed gives the same values as filling over the whole history, and a
+    ticker whose rows all precede ``since_date`` leaves only its seed, which
+    is dropped.
+    """
+    fields = (*BAR_FIELDS, *extra_fields)
+    since = F.lit(since_date).cast("date")
+    recent = calendar.attach_idx(latest_prices(prices.where(F.col("date") >= since)), "date", how="inner")
+    old = calendar.attach_idx(latest_prices(prices.where(F.col("date") < since)), "date", how="inner")
+    seeds = old.groupBy("ticker").agg(
+        *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("session_idx"))).alias(f) for f in fields])
+    seeds = seeds.select("ticker", F.lit(since_idx - 1).cast("int").alias("session_idx"), *fields)
+    rows = recent.select("ticker", "session_idx", *fields).unionByName(seeds)
+    panel = align_ffill(rows, ["ticker"], fields, calendar)
+    return panel.where(F.col("session_idx") >= since_idx).select("ticker", "date", "session_idx", *fields)
+
+
 @dataclass
 class PriceBundle:
     """Bars, asset master and corporate actions of one vendor ingest."""
