@@ -32,7 +32,10 @@ def write_bundle(bundle: PriceBundle, folder: str, filings: DataFrame | None = N
     date_col = "date"
     bars = bundle.bars.withColumn("year", F.year(date_col))
     key = [c for c in ("sid",) if c in bars.columns]
-    (bars.sortWithinPartitions("year", *key, date_col)
+    # Range partitioning by (year, asset, date) gives each task a contiguous
+    # slice, so a task writes one or two files instead of one per year, and
+    # rows sorted by asset let readers skip row groups by id.
+    (bars.repartitionByRange("year", *key, date_col).sortWithinPartitions("year", *key, date_col)
      .write.mode("overwrite").partitionBy("year").parquet(f"{folder}/bars"))
     spark = bundle.bars.sparkSession
     tables = {"assets": bundle.assets, "exchanges": bundle.exchanges, "dividends": bundle.dividends,
