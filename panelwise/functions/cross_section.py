@@ -28,7 +28,9 @@ def rank(x, by: Sequence[str] = ("date",)) -> Column:
     x = _c(x)
     by = list(by)
     ordered = Window.partitionBy(*by).orderBy(x.asc_nulls_last())
-    ties = Window.partitionBy(*by, x)
+    # rows with an equal value: a range frame over the same order, so the
+    # tie count needs no second sort
+    ties = ordered.rangeBetween(Window.currentRow, Window.currentRow)
     whole = Window.partitionBy(*by)
     avg_pos = F.rank().over(ordered) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
     return F.when(x.isNotNull(), avg_pos / F.count(x).over(whole))
