@@ -63,7 +63,7 @@ def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
         F.col(right_on).alias("_asof_date"),
         F.lit(0).alias("_asof_side"),
         payload.alias("_asof_payload"))
-    both = l_side.unionByName(r_side.select(*l_side.columns))
+    both = l_side.unionByName(r_side.select(*l_side.columns).repartition(*keys))
     w = (Window.partitionBy(*keys).orderBy("_asof_date", "_asof_side")
          .rowsBetween(Window.unboundedPreceding, 0))
     carried = both.withColumn(struct_name, F.last("_asof_payload", ignorenulls=True).over(w))

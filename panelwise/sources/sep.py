@@ -84,9 +84,14 @@ def read_sep_dump(spark: SparkSession, path: str) -> DataFrame:
 
 
 def latest_prices(prices: DataFrame) -> DataFrame:
-    """One row per (ticker, date): the latest delivered revision."""
+    """One row per (ticker, date): the latest delivered revision.
+
+    The rows are hash-partitioned by ticker first: that one shuffle serves
+    this per-(ticker, date) reduction and every per-ticker window after it
+    (gap filling, returns, factors), which would otherwise shuffle again.
+    """
     cols = [f.name for f in SEP_SCHEMA.fields if f.name in prices.columns]
-    return keep_best(prices.select(*cols), ["ticker", "date"], REVISION_ORDER)
+    return keep_best(prices.select(*cols).repartition("ticker"), ["ticker", "date"], REVISION_ORDER)
 
 
 def assign_sids(keys: DataFrame, key: str, sid_col: str = "sid") -> DataFrame:
