@@ -105,9 +105,11 @@ def sector_etf_returns_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sector_proxy_frame(t: TableSet, panel: DataFrame | None = None,
                        mapping: Mapping[str, str] | None = None) -> DataFrame:
-    """Panel rows with the stand-in fund of their sector and its return."""
+    """Panel rows (all their columns) with the stand-in fund of their sector
+    and its return. The side tables (sectors, fund returns) are small, so
+    the panel keeps its partitioning."""
     mapping = dict(SECTOR_FUNDS if mapping is None else mapping)
-    p = (panel if panel is not None else t.panel()).select("ticker", "date")
+    p = panel if panel is not None else t.panel().select("ticker", "date")
     sectors = (t.table("ticker_listing").where(F.col("vendor_table") == "SEP")
                .groupBy("ticker").agg(F.max("sector").alias("sector")))
     m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
@@ -120,7 +122,7 @@ def sector_proxy_frame(t: TableSet, panel: DataFrame | None = None,
     rets = rets.join(F.broadcast(t.spark.createDataFrame([(f,) for f in sorted(set(mapping.values()) | {MARKET_FUND})],
                                                          "etf string")), "etf", "left_semi")
     j = j.join(small_side(rets, known_rows=funds * n_dates), ["etf", "date"], "left")
-    return j.select("ticker", "date", "etf", "etf_ret")
+    return j.select(*p.columns, "etf", "etf_ret")
 
 
 def sector_proxy_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,6 +153,22 @@ def market_series_alignment(spark: SparkSession, tables_dir: str, start="2012-01
     return u.select("date", *cols)
 
 
+def equity_returns_body(t: TableSet) -> DataFrame:
+    """Returns on the panel rows themselves (after the first session), with
+    closes filled forward and, before the first close, backward; tickers
+    without any close are dropped. Columns: ticker, date, session_idx, ret,
+    plus the life bounds and edge closes used to extend them."""
+    p = t.panel().select("ticker", "date", "session_idx", "close")
+    asset = Window.partitionBy("ticker")
+    w = Window.partitionBy("ticker").orderBy("session_idx")
+    first_close = F.min_by(F.col("close"), F.when(F.col("close").isNotNull(), F.col("session_idx"))).over(asset)
+    p = p.withColumn("_c0", first_close).where(F.col("_c0").isNotNull())
+    p = p.withColumn("_f", F.coalesce("close", "_c0"))
+    p = p.withColumn("_prev", F.coalesce(F.lag("_f").over(w), F.col("_c0")))
+    p = p.withColumn("_lo", F.min("session_idx").over(asset)).withColumn("_hi", F.max("session_idx").over(asset))
+    return p.withColumn("ret", F.try_divide(F.col("_f"), F.col("_prev")) - 1)
+
+
 def equity_returns_frame(t: TableSet) -> DataFrame:
     """Returns of every panel ticker on every session: closes filled forward
     then backward, so returns are 0 outside the ticker's life.
@@ -161,16 +179,8 @@ def equity_returns_frame(t: TableSet) -> DataFrame:
     """
     cal = t.calendar
     n = cal.count
-    p = t.panel().select("ticker", "session_idx", "close")
-    asset = Window.partitionBy("ticker")
-    w = Window.partitionBy("ticker").orderBy("session_idx")
-    first_close = F.min_by(F.col("close"), F.when(F.col("close").isNotNull(), F.col("session_idx"))).over(asset)
-    p = p.withColumn("_c0", first_close).where(F.col("_c0").isNotNull())
-    p = p.withColumn("_f", F.coalesce("close", "_c0"))
-    p = p.withColumn("_prev", F.coalesce(F.lag("_f").over(w), F.col("_c0")))
-    p = p.withColumn("_lo", F.min("session_idx").over(asset)).withColumn("_hi", F.max("session_idx").over(asset))
-    body = p.where(F.col("session_idx") > 0).select(
-        "ticker", "session_idx", (F.try_divide(F.col("_f"), F.col("_prev")) - 1).alias("ret"))
+    p = equity_returns_body(t)
+    body = p.where(F.col("session_idx") > 0).select("ticker", "session_idx", "ret")
     ends = p.where((F.col("session_idx") == F.col("_lo")) | (F.col("session_idx") == F.col("_hi")))
     head = ends.where((F.col("session_idx") == F.col("_lo")) & (F.col("_lo") > 1)).select(
         "ticker", F.explode(F.sequence(F.lit(1), F.col("_lo") - 1)).alias("session_idx"),

@@ -21,7 +21,8 @@ from panelwise.operators.joins import small_side
 from panelwise.operators.regression import grouped_ols as _grouped_ols
 from panelwise.operators.regression import rolling_style_loadings, sigma_keep, simple_fit
 from panelwise.plans.common import TableSet
-from panelwise.plans.market import EQUITY_RETURNS_CTE, SECTOR_PROXY_CTE, equity_returns_frame, sector_proxy_frame
+from panelwise.plans.market import (EQUITY_RETURNS_CTE, SECTOR_PROXY_CTE, equity_returns_body, equity_returns_frame,
+                                    sector_proxy_frame)
 from panelwise.plans.signals import ARQ_CTE, RSI_CTE, cap_frame, market_returns
 
 STYLES = ("smb", "hml", "momentum", "vol", "streversal")
@@ -129,10 +130,13 @@ def sigma_filter(spark: SparkSession, tables_dir: str, k: float = 3.0) -> DataFr
 
 
 def regression_rows(t: TableSet) -> DataFrame:
-    """Per ticker and date: y (equity return), m (market return) and r (sector-fund return)."""
-    y = equity_returns_frame(t).select("ticker", "date", "session_idx", F.col("ret").alias("y"))
-    proxy = sector_proxy_frame(t).select("ticker", "date", F.col("etf_ret").alias("r"))
-    j = y.join(proxy, ["ticker", "date"], "inner")
+    """Per panel row after the first session: y (equity return), m (market
+    return) and r (sector-fund return). Equity returns outside a ticker's
+    life have no panel row and so no fund return; the rows are the panel's
+    own, and every other input is a small side table."""
+    body = equity_returns_body(t).where(F.col("session_idx") > 0)
+    y = body.select("ticker", "date", "session_idx", F.col("ret").alias("y"))
+    j = sector_proxy_frame(t, panel=y).select("ticker", "date", "session_idx", "y", F.col("etf_ret").alias("r"))
     mkt = market_returns(t).select("date", F.col("ret").alias("m"))
     return j.join(small_side(mkt, known_rows=t.n_sessions), "date", "left")
 
