@@ -283,10 +283,9 @@ def portfolio_style_exposures(spark: SparkSession, tables_dir: str, styles: Sequ
     holdings over gross exposure (cash excluded, a missing loading is 0)."""
     t = TableSet(spark, tables_dir)
     pos = t.table("backtest_positions")
-    # One shuffle of the positions by (symbol, date) serves both the removal
-    # of repeated rows (grouped on a superset of those keys) and the join.
-    pos = (pos.where((F.col("symbol") != "cash") & F.col("value").isNotNull())
-           .repartition("symbol", "date").distinct())
+    # Repeated rows collapse in a partial aggregate before any shuffle, so a
+    # large group of copies never reaches one task whole.
+    pos = pos.where((F.col("symbol") != "cash") & F.col("value").isNotNull()).distinct()
     # loadings only where some run holds the symbol on that date
     lw = rolling_loadings_wide(t, wanted=pos.select(F.col("symbol").alias("ticker"), "date"))
     lw = lw.withColumnRenamed("ticker", "symbol")

@@ -73,11 +73,13 @@ def read_crsp_dump(spark: SparkSession, path: str) -> DataFrame:
 def crsp_rows(raw: DataFrame) -> DataFrame:
     """One row per (permno, date): exact repeats count once.
 
-    Partitioned by permno first, so the cleaning rules' per-security windows
-    reuse this shuffle instead of shuffling again."""
+    Repeats collapse in a partial aggregate before the shuffle, so a large
+    group of copies never reaches one task whole; the reduced rows are then
+    partitioned by permno once for all the cleaning rules' per-security
+    windows."""
     cols = [f.name for f in CRSP_SCHEMA.fields if f.name in raw.columns]
     rest = [c for c in cols if c not in ("permno", "date")]
-    return keep_best(raw.select(*cols).repartition("permno"), ["permno", "date"], rest)
+    return keep_best(raw.select(*cols), ["permno", "date"], rest).repartition("permno")
 
 
 def moved_rows(rows: DataFrame) -> DataFrame:

@@ -41,10 +41,11 @@ def symbol_of(file_name: str = "file_name"):
 
 def coin_rows(raw: DataFrame) -> DataFrame:
     """One row per (symbol, UTC date): exact repeats once, then the greater
-    close wins (nulls lowest). Partitioned by symbol first, so the per-coin
-    windows after it reuse this shuffle."""
+    close wins (nulls lowest). Intraday rows and copies collapse in a
+    partial aggregate before the shuffle; the daily rows are then
+    partitioned by symbol once for the per-coin windows after it."""
     r = raw.select(symbol_of().alias("symbol"), utc_date("ts").alias("date"), *COIN_FIELDS)
-    return keep_best(r.repartition("symbol"), ["symbol", "date"], ["close", "open", "high", "low", "volume"])
+    return keep_best(r, ["symbol", "date"], ["close", "open", "high", "low", "volume"]).repartition("symbol")
 
 
 def crypto_bundle(raw: DataFrame, starts: Mapping | None = None, max_missing: int = 20,

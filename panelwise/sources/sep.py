@@ -86,12 +86,15 @@ def read_sep_dump(spark: SparkSession, path: str) -> DataFrame:
 def latest_prices(prices: DataFrame) -> DataFrame:
     """One row per (ticker, date): the latest delivered revision.
 
-    The rows are hash-partitioned by ticker first: that one shuffle serves
-    this per-(ticker, date) reduction and every per-ticker window after it
-    (gap filling, returns, factors), which would otherwise shuffle again.
+    The reduction is a partial aggregate, so copies and revisions collapse
+    inside each map task before any shuffle: a ticker or a group of copies
+    holding a large share of the file never reaches one task whole. The
+    reduced rows, at most one per ticker and session, are then
+    hash-partitioned by ticker once, and every per-ticker window after it
+    (gap filling, returns, factors) reuses that partitioning.
     """
     cols = [f.name for f in SEP_SCHEMA.fields if f.name in prices.columns]
-    return keep_best(prices.select(*cols).repartition("ticker"), ["ticker", "date"], REVISION_ORDER)
+    return keep_best(prices.select(*cols), ["ticker", "date"], REVISION_ORDER).repartition("ticker")
 
 
 def assign_sids(keys: DataFrame, key: str, sid_col: str = "sid") -> DataFrame:
