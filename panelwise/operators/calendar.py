@@ -137,7 +137,9 @@ def make_calendar(start, end, weekmask: str = "1111100", holidays: DataFrame | N
     allowed = [i for i, ch in enumerate(weekmask) if ch == "1"]
     days = days.where(mon0.isin(allowed))
     if holidays is not None:
-        days = days.join(F.broadcast(holidays.select("date").distinct()), "date", "left_anti")
+        # a table from the caller, of unknown size: joined plainly, so adaptive
+        # execution broadcasts it only when its measured size allows
+        days = days.join(holidays.select("date").distinct(), "date", "left_anti")
     return days.select("date", (F.row_number().over(Window.orderBy("date")) - 1)
                        .cast("int").alias("session_idx"))
 
