@@ -89,9 +89,12 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``panelwise`` importable by Python workers (once per application).
 
     Jobs with Pandas UDFs pickle functions of this package by reference, so
-    executors must be able to import it; the package is zipped and added
-    with ``addPyFile``, which distributes it to every executor.
+    executors must be able to import it; the package is zipped in memory and
+    added with ``addPyFile``, which distributes it to every executor. The zip
+    is written under the session's shared checkpoint folder; only a session
+    without one (a single machine) uses a local scratch folder.
     """
+    import io
     import os
     import tempfile
     import zipfile
@@ -102,13 +105,28 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
-    out_dir = tempfile.mkdtemp(prefix="panelwise-pyfiles-")
-    path = os.path.join(out_dir, "panelwise.zip")
-    with zipfile.ZipFile(path, "w") as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
         for base, _dirs, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, root))
+    try:
+        path = f"{new_work_dir(spark, 'pyfiles')}/panelwise.zip"
+    except RuntimeError:
+        path = None
+    if path is None:
+        path = os.path.join(tempfile.mkdtemp(prefix="panelwise-pyfiles-"), "panelwise.zip")
+        with open(path, "wb") as fh:
+            fh.write(buf.getvalue())
+    else:
+        jvm = sc._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        out = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target, False)
+        try:
+            out.write(bytearray(buf.getvalue()))
+        finally:
+            out.close()
     sc.addPyFile(path)
     _SHIPPED.add(app)
