@@ -92,9 +92,15 @@ def latest_prices(prices: DataFrame) -> DataFrame:
     reduced rows, at most one per ticker and session, are then
     hash-partitioned by ticker once, and every per-ticker window after it
     (gap filling, returns, factors) reuses that partitioning.
+
+    Rows without a ticker or date belong to no asset session and are
+    dropped here, in every plan alike: a job that builds the panel in two
+    branches then has two identical reductions, and Spark reuses one shuffle
+    of the file for both.
     """
     cols = [f.name for f in SEP_SCHEMA.fields if f.name in prices.columns]
-    return keep_best(prices.select(*cols), ["ticker", "date"], REVISION_ORDER).repartition("ticker")
+    rows = prices.select(*cols).where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
+    return keep_best(rows, ["ticker", "date"], REVISION_ORDER).repartition("ticker")
 
 
 def assign_sids(keys: DataFrame, key: str, sid_col: str = "sid") -> DataFrame:

@@ -100,3 +100,25 @@ def test_coin_rows_hot_symbol(spark, no_adaptive):
     assert got == [("BTC", dt.date(2021, 3, 1), 6.0), ("ETH", dt.date(2021, 3, 1), 1.0)]
     assert _partial_before_first_shuffle(_physical(coin_rows(df)))
 
+
+
+def test_two_panel_branches_share_one_price_shuffle(spark, no_adaptive):
+    """A job that builds the panel in two branches (one narrowed by a join on
+    ticker, one aggregated by date) reduces the price rows once: the plan
+    reuses the shuffle of the raw rows."""
+    from pyspark.sql import functions as F
+
+    from panelwise.operators.calendar import Calendar
+    from panelwise.sources.sep import sep_panel
+
+    df = spark.createDataFrame(_sep_rows(), SEP_SCHEMA)
+    cal = Calendar.from_dates(df.select("date"))
+    held = spark.createDataFrame([("HOT",)], "ticker string")
+    rows = sep_panel(df, cal).select("ticker", "date", "close").join(held, "ticker", "left_semi")
+    per_date = sep_panel(df, cal).groupBy("date").agg(F.sum("volume").alias("vol"))
+    out = rows.join(per_date, "date", "left")
+    plan = _physical(out)
+    reused = [line for line in plan.splitlines() if "ReusedExchange" in line]
+    assert any("hashpartitioning(ticker" in line and "date" in line for line in reused), plan
+    got = {(r.date, r.close, r.vol) for r in out.collect()}
+    assert (dt.date(2020, 1, 3), 28.0, 110.0) in got
