@@ -70,16 +70,18 @@ def read_crsp_dump(spark: SparkSession, path: str) -> DataFrame:
     return renamed.select(*cols)
 
 
-def crsp_rows(raw: DataFrame) -> DataFrame:
+def crsp_rows(raw: DataFrame, by_permno: bool = True) -> DataFrame:
     """One row per (permno, date): exact repeats count once.
 
     Repeats collapse in a partial aggregate before the shuffle, so a large
     group of copies never reaches one task whole; the reduced rows are then
     partitioned by permno once for all the cleaning rules' per-security
-    windows."""
+    windows. ``by_permno=False`` leaves them unpartitioned, for a caller
+    that stores them first (a stored table does not keep a partitioning)."""
     cols = [f.name for f in CRSP_SCHEMA.fields if f.name in raw.columns]
     rest = [c for c in cols if c not in ("permno", "date")]
-    return keep_best(raw.select(*cols), ["permno", "date"], rest).repartition("permno")
+    rows = keep_best(raw.select(*cols), ["permno", "date"], rest)
+    return rows.repartition("permno") if by_permno else rows
 
 
 def moved_rows(rows: DataFrame) -> DataFrame:
@@ -120,7 +122,7 @@ def crsp_bundle(raw: DataFrame, calendar: Calendar,
     calendar-audit and extreme-split reports. ``reuse`` is applied to the
     de-duplicated rows and to the cleaned rows, which several outputs read
     (``session.materialize`` computes each once)."""
-    rows = reuse(crsp_rows(raw))
+    rows = reuse(crsp_rows(raw, by_permno=False))
     kept = reuse(clean_rows(rows, calendar))
     sids = assign_sids(kept, "permno")
     bars = kept.join(sids, "permno").select(

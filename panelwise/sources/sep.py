@@ -83,7 +83,7 @@ def read_sep_dump(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, SEP_SCHEMA, optional=("closeunadj",))
 
 
-def latest_prices(prices: DataFrame) -> DataFrame:
+def latest_prices(prices: DataFrame, by_ticker: bool = True) -> DataFrame:
     """One row per (ticker, date): the latest delivered revision.
 
     The reduction is a partial aggregate, so copies and revisions collapse
@@ -97,10 +97,15 @@ def latest_prices(prices: DataFrame) -> DataFrame:
     dropped here, in every plan alike: a job that builds the panel in two
     branches then has two identical reductions, and Spark reuses one shuffle
     of the file for both.
+
+    ``by_ticker=False`` leaves the reduced rows unpartitioned, for a caller
+    that stores them first: a stored table does not keep a partitioning, so
+    a shuffle before the write would be lost.
     """
     cols = [f.name for f in SEP_SCHEMA.fields if f.name in prices.columns]
     rows = prices.select(*cols).where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
-    return keep_best(rows, ["ticker", "date"], REVISION_ORDER).repartition("ticker")
+    latest = keep_best(rows, ["ticker", "date"], REVISION_ORDER)
+    return latest.repartition("ticker") if by_ticker else latest
 
 
 def assign_sids(keys: DataFrame, key: str, sid_col: str = "sid") -> DataFrame:
@@ -201,7 +206,9 @@ def sep_bundle(prices: DataFrame, calendar: Calendar, start=None, end=None,
     latest revisions, which every output reads (``session.materialize``
     computes them once).
     """
-    latest = reuse(latest_prices(prices))
+    # outputs that window by ticker (bars, the report) ask for their own
+    # partitioning; the others (ids, dividends) need none
+    latest = reuse(latest_prices(prices, by_ticker=False))
     on_cal = calendar.attach_idx(latest, "date", how="inner")
     sids = assign_sids(on_cal, "ticker")
     panel = align_ffill(on_cal.select("ticker", "session_idx", *BAR_FIELDS), ["ticker"], BAR_FIELDS, calendar)
