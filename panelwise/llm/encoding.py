@@ -11,7 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Distinct words whose ids one Python worker remembers.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 500_000
 _WIDE_GAP = re.compile(r"\s\s|[^\S \n]")
 
 

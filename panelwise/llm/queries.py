@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.llm import mixing, packing, token_files
+from panelwise.llm import embedding_dedup, minhash_dedup, mixing, packing, token_files, vector_search
 
 
 def _tokenizer(name: str) -> str:
@@ -32,3 +32,20 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return packing.pack(docs, _tokenizer("byte_bpe_50k.json"), end_id=1).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's near-duplicates among those with its label, and the one to keep."""
+    return embedding_dedup.link_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the highest inner product for each hundredth vector."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return vector_search.nearest(vectors, F.col("vec_id") % 100 == 0)
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near-duplicates by three-word shingles, and the one to keep."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return minhash_dedup.link_documents(docs, width=3, percent=85)
