@@ -84,7 +84,10 @@ def _regions(signed: DataFrame, trees: int, depths: tuple[int, int], crowd: int)
         crowded = long_groups(rows.select("tree", "region"), ["tree", "region"], crowd)
         rows = rows.join(small_side(crowded), ["tree", "region"], "left").withColumn(
             "region", F.when(F.col("count").isNull(), F.col("region")).otherwise(prefix(depth))).drop("count")
-    return rows
+    # Most regions hold one document; only those of several need the signatures.
+    narrow = materialize(rows.select("first_id", "tree", "region"), "regions")
+    shared = narrow.groupBy("tree", "region").count().where("count > 1").drop("count")
+    return narrow.join(shared, ["tree", "region"]).join(signed, "first_id")
 
 
 def _alike(share: float):

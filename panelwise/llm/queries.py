@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.llm import embedding_dedup, minhash_dedup, mixing, packing, token_files, vector_search
+from panelwise.llm import embedding_dedup, minhash_dedup, mixing, packing, passages, secrets, token_files, vector_search
 
 
 def _tokenizer(name: str) -> str:
@@ -49,3 +49,17 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near-duplicates by three-word shingles, and the one to keep."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return minhash_dedup.link_documents(docs, width=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage that several documents share, once for each of them."""
+    return passages.repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document: counts by kind, a digest of the known forms, and all spans."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    found = secrets.scan(docs, _tokenizer("byte_bpe_50k.tiktoken"))
+    counts = [secrets.counted("spans", kind).alias(f"n_{kind}") for kind in secrets.KINDS[:3]]
+    return found.select("doc_id", *counts, F.sha2(secrets.listed("spans", secrets.KINDS[:3]), 256).alias("base_sha256"),
+                        secrets.listed("spans").alias("spans"))

@@ -25,16 +25,28 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(powers, dtype="u8")
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes in each range, the same wherever it lies.
+
+    It is a polynomial of the bytes: a difference of prefix sums, moved to power 0.
+    """
+    sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(_LETTER[data] * _powers(_BASE, len(data)), dtype="u8")])
+    shift = _powers(pow(_BASE, -1, 1 << 64), len(data) + 1)
+    return _mix((sums[ends] - sums[starts]) * shift[starts], _WORD)
+
+
+def word_ranges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin and end in bytes of text."""
+    gap = np.concatenate([[True], _SPACE[data], [True]])
+    return np.flatnonzero(gap[:-1] & ~gap[1:]), np.flatnonzero(~gap[:-1] & gap[1:])
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words begin (one entry more than texts)."""
-    data = np.frombuffer(b" ".join([*texts, b""]) or b" ", np.uint8)
-    gap = np.concatenate([[True], _SPACE[data], [True]])
-    starts, ends = np.flatnonzero(gap[:-1] & ~gap[1:]), np.flatnonzero(~gap[:-1] & gap[1:])
-    # A word's hash is a polynomial of its bytes: a difference of prefix sums, moved to power 0.
-    sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(_LETTER[data] * _powers(_BASE, len(data)), dtype="u8")])
-    shift = _powers(pow(_BASE, -1, 1 << 64), len(data))
+    data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+    starts, ends = word_ranges(data)
     texts_end = np.cumsum([len(t) + 1 for t in texts])
-    return _mix((sums[ends] - sums[starts]) * shift[starts], _WORD), np.searchsorted(starts, np.r_[0, texts_end])
+    return range_hashes(data, starts, ends), np.searchsorted(starts, np.r_[0, texts_end])
 
 
 def shingle_sets(texts: Iterable[str | None], width: int) -> Iterator[np.ndarray]:

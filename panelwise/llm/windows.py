@@ -56,8 +56,11 @@ def compare_groups(rows: DataFrame, key: Sequence[str], row_id: str, block: int,
                 yield from one(pd.concat(waiting, ignore_index=True))
                 waiting = []
             for a, b in zip(cuts[:-2], cuts[1:-1], strict=True):
-                yield from one(pd.concat([*waiting, batch[a:b]], ignore_index=True) if waiting else batch[a:b])
-                waiting = []
+                if waiting:
+                    yield from one(pd.concat([*waiting, batch[a:b]], ignore_index=True))
+                    waiting = []
+                elif b - a > 1:
+                    yield from one(batch[a:b])
             waiting.append(batch[cuts[-2]:])
         if waiting:
             yield from one(pd.concat(waiting, ignore_index=True))
