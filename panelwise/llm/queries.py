@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.llm import embedding_dedup, minhash_dedup, mixing, packing, passages, secrets, token_files, vector_search
+from panelwise.llm import (
+    embedding_dedup,
+    minhash_dedup,
+    mixing,
+    packing,
+    passages,
+    quality,
+    secrets,
+    token_files,
+    toxicity,
+    vector_search,
+)
+from panelwise.llm.labels import held_out
 
 
 def _tokenizer(name: str) -> str:
@@ -63,3 +75,19 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [secrets.counted("spans", kind).alias(f"n_{kind}") for kind in secrets.KINDS[:3]]
     return found.select("doc_id", *counts, F.sha2(secrets.listed("spans", secrets.KINDS[:3]), 256).alias("base_sha256"),
                         secrets.listed("spans").alias("spans"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learnt from labelled documents that are not held out."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    model = quality.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return quality.score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learnt from labelled documents that are not held out."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    model = toxicity.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
