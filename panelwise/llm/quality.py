@@ -157,7 +157,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", most_docs:
     rows = training_sample(docs, labels, label, most_docs).mapInPandas(
         features, "doc_id long, label int, features array<double>").where(F.size("features") > 0).toPandas()
     rows = rows.sort_values("doc_id")
-    return fit([f.reshape(-1, len(FEATURES)) for f in rows["features"]], rows["label"].to_numpy("i8"))
+    return fit([np.reshape(f, (-1, len(FEATURES))) for f in rows["features"]], rows["label"].to_numpy("i8"))
 
 
 def score(docs: DataFrame, model: LineModel) -> DataFrame:
