@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelwise.llm.components import connected_components
 from panelwise.llm.vectors import is_finite, matrix
-from panelwise.llm.windows import compare_groups, lowest_linked
+from panelwise.llm.windows import Columns, compare_groups, lowest_linked
 from panelwise.session import materialize, new_work_dir, ship_package
 
 
@@ -90,12 +90,12 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, window: int = 512,
 
 
 def _comparison(threshold: float):
-    def compare(window: pd.DataFrame, side: np.ndarray | None) -> pd.DataFrame:
+    def compare(window: Columns, side: np.ndarray | None) -> Columns:
         unit = matrix(window["embedding"])
         unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        earlier = np.stack(window["keys"].to_numpy())[:, :window["pass"].iloc[0]]
+        earlier = np.stack(window["keys"])[:, :window["pass"][0]]
         left, right = [], []
-        for at in range(0, len(window), 256):
+        for at in range(0, len(unit), 256):
             i, j = np.nonzero(unit[at:at + 256] @ unit.T >= threshold)
             i += at
             new = i != j if side is None else side[i] != side[j]
@@ -104,11 +104,8 @@ def _comparison(threshold: float):
             left.append(i[new])
             right.append(j[new])
         left, right = np.concatenate(left), np.concatenate(right)
-        linked, starts, lowest = lowest_linked(left, right, len(window))
-        if not len(linked):
-            return None
-        ids = window["first_id"].to_numpy()
-        links = np.add.reduceat(window["copies"].to_numpy()[right], starts)
-        return pd.DataFrame({"first_id": ids[linked], "links": links, "a": ids[lowest]})
+        linked, starts, lowest = lowest_linked(left, right, len(unit))
+        links = np.add.reduceat(window["copies"][right], starts) if len(starts) else starts
+        return {"first_id": window["first_id"][linked], "links": links, "a": window["first_id"][lowest]}
 
     return compare

@@ -5,13 +5,15 @@ from __future__ import annotations
 import functools
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Distinct words whose ids one Python worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
+#: Characters of text that are cut into words at once.
+CHUNK = 1 << 20
 _WIDE_GAP = re.compile(r"\s\s|[^\S \n]")
 
 
@@ -52,9 +54,18 @@ class TextEncoder:
                 self.words[word if lead else "\n" + word] = before + raw[start:end]
                 start = end + size
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian integers of ``dtype``; a null is empty."""
-        texts = [t or "" for t in texts]
+        some, size = [], 0
+        for text in texts:
+            some.append(text or "")
+            size += len(some[-1])
+            if size >= CHUNK:
+                yield from self._encode(some)
+                some, size = [], 0
+        yield from self._encode(some)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return [self._whole(t) for t in texts]
         cut = [None if _WIDE_GAP.search(t) or any(a in t for a in self.added)

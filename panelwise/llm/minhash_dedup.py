@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelwise.llm.components import connected_components
 from panelwise.llm.shingles import shingle_sets, signature
-from panelwise.llm.windows import compare_groups, long_groups, lowest_linked
+from panelwise.llm.windows import Columns, compare_groups, long_groups, lowest_linked
 from panelwise.operators.joins import small_side
 from panelwise.session import materialize, ship_package
 
@@ -92,28 +92,28 @@ def _regions(signed: DataFrame, trees: int, depths: tuple[int, int], crowd: int)
 
 def _alike(share: float):
     """Link documents of a region whose signatures agree in at least ``share`` of the values."""
-    def compare(region: pd.DataFrame, side: np.ndarray | None) -> pd.DataFrame:
+    def compare(region: Columns, side: np.ndarray | None) -> Columns:
         values = np.stack([np.frombuffer(s, "<u4") for s in region["signature"]])
-        ids, left, right = region["first_id"].to_numpy(), [], []
+        ids, left, right = region["first_id"], [], []
         for i, own in enumerate(values):
             j = np.flatnonzero((values == own).mean(axis=1) >= share)
             j = j[j != i] if side is None else j[side[j] != side[i]]
             left.append(np.full(len(j), i))
             right.append(j)
         linked, _, lowest = lowest_linked(np.concatenate(left), np.concatenate(right), len(ids))
-        return pd.DataFrame({"a": ids[linked], "b": ids[lowest]}).query("a != b")
+        return {"a": ids[linked], "b": ids[lowest]}
 
     return compare
 
 
 def _similar(width: int, percent: int):
     """Link documents of a group by the exact similarity of their shingle sets."""
-    def compare(group: pd.DataFrame, side: np.ndarray | None) -> pd.DataFrame:
+    def compare(group: Columns, side: np.ndarray | None) -> Columns:
         sets = list(shingle_sets(group["text"], width))
         sizes = np.array([len(s) for s in sets])
         distinct, members = np.unique(np.concatenate(sets), return_inverse=True)
         begins = np.cumsum(sizes) - sizes
-        ids, left, right, mine = group["doc_id"].to_numpy(), [], [], np.zeros(len(distinct), np.uint8)
+        ids, left, right, mine = group["doc_id"], [], [], np.zeros(len(distinct), np.uint8)
         for i, (a, n) in enumerate(zip(begins, sizes, strict=True)):
             mine[members[a:a + n]] = 1
             shared = np.add.reduceat(mine[members], begins, dtype="i8")
@@ -123,6 +123,6 @@ def _similar(width: int, percent: int):
             left.append(np.full(len(j), i))
             right.append(j)
         linked, _, lowest = lowest_linked(np.concatenate(left), np.concatenate(right), len(ids))
-        return pd.DataFrame({"a": ids[linked], "b": ids[lowest]}).query("a != b")
+        return {"a": ids[linked], "b": ids[lowest]}
 
     return compare

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +15,6 @@ def is_finite(vector: str) -> Column:
     return F.coalesce((F.size(vector) > 0) & whole, F.lit(False))
 
 
-def matrix(column: pd.Series) -> np.ndarray:
+def matrix(column: Iterable[np.ndarray]) -> np.ndarray:
     """Equally long vectors as the rows of a double-precision matrix."""
-    return np.stack(column.to_numpy()).astype("f8")
+    return np.stack(list(column)).astype("f8")

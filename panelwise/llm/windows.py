@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from panelwise.operators.joins import small_side
 from panelwise.session import materialize
 
+#: The columns of some rows.
+Columns = dict[str, np.ndarray]
+
 
 def long_groups(rows: DataFrame, key: Sequence[str], most: int) -> DataFrame:
     """The groups of more than ``most`` rows, with their ``count``; stored, as few are."""
@@ -24,7 +27,7 @@ def long_groups(rows: DataFrame, key: Sequence[str], most: int) -> DataFrame:
 
 
 def compare_groups(rows: DataFrame, key: Sequence[str], row_id: str, block: int,
-                   compare: Callable[[pd.DataFrame, np.ndarray | None], pd.DataFrame | None], schema: str) -> DataFrame:
+                   compare: Callable[[Columns, np.ndarray | None], Columns], schema: str) -> DataFrame:
     """Call ``compare(group, side)`` for every group of two rows or more and union what it returns.
 
     ``side`` is null when all pairs of the rows are to be compared; otherwise it
@@ -40,30 +43,35 @@ def compare_groups(rows: DataFrame, key: Sequence[str], row_id: str, block: int,
              .drop("blocks", "other"))
     by = [*key, "tile_a", "tile_b"]
 
-    def one(group: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        if len(group) > 1:
-            across = group["tile_a"].iloc[0] != group["tile_b"].iloc[0]
-            found = compare(group, group["own_block"].to_numpy() if across else None)
-            if found is not None and len(found):
-                yield found
+    def one(group: Columns) -> list[Columns]:
+        if len(group[row_id]) < 2:
+            return []
+        across = group["tile_a"][0] != group["tile_b"][0]
+        return [compare(group, group["own_block"] if across else None)]
+
+    def joined(parts: list[Columns]) -> Columns:
+        return parts[0] if len(parts) == 1 else {c: np.concatenate([p[c] for p in parts]) for c in parts[0]}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting: list[pd.DataFrame] = []
+        waiting: list[Columns] = []
+        last = None
         for batch in batches:
-            values = batch[by].to_numpy()
-            cuts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1), len(batch)]
-            if waiting and (waiting[-1][by].iloc[-1].to_numpy() != values[0]).any():
-                yield from one(pd.concat(waiting, ignore_index=True))
+            columns = {c: batch[c].to_numpy() for c in batch.columns}
+            values, found = np.stack([columns[c].astype("i8") for c in by], axis=1), []
+            if waiting and (last != values[0]).any():
+                found += one(joined(waiting))
                 waiting = []
+            cuts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist(), len(batch)]
             for a, b in zip(cuts[:-2], cuts[1:-1], strict=True):
-                if waiting:
-                    yield from one(pd.concat([*waiting, batch[a:b]], ignore_index=True))
+                if waiting or b - a > 1:
+                    found += one(joined([*waiting, {c: v[a:b] for c, v in columns.items()}]))
                     waiting = []
-                elif b - a > 1:
-                    yield from one(batch[a:b])
-            waiting.append(batch[cuts[-2]:])
-        if waiting:
-            yield from one(pd.concat(waiting, ignore_index=True))
+            waiting.append({c: v[cuts[-2]:] for c, v in columns.items()})
+            last = values[-1]
+            if found:
+                yield pd.DataFrame(joined(found))
+        if waiting and (found := one(joined(waiting))):
+            yield pd.DataFrame(found[0])
 
     return tiled.repartition(*by).sortWithinPartitions(*by).mapInPandas(run, schema)
 
