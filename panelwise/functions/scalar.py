@@ -69,14 +69,18 @@ def truthy(x) -> Column:
     return _c(x).cast("boolean")
 
 
+def _both_known(a, b, result: Column) -> Column:
+    return F.when(_c(a).isNotNull() & _c(b).isNotNull(), result)
+
+
 def or_(a, b) -> Column:
-    """Three-valued or; numbers count as true when non-zero."""
-    return truthy(a) | truthy(b)
+    """Or; numbers count as true when non-zero, and a null operand gives null."""
+    return _both_known(a, b, truthy(a) | truthy(b))
 
 
 def and_(a, b) -> Column:
-    """Three-valued and; numbers count as true when non-zero."""
-    return truthy(a) & truthy(b)
+    """And; numbers count as true when non-zero, and a null operand gives null."""
+    return _both_known(a, b, truthy(a) & truthy(b))
 
 
 def max_(x, y) -> Column:

@@ -1,13 +1,12 @@
-"""User-defined window factors.
-
-A user function receives, for each input, a ``window x n`` matrix (oldest
-row first, NaN for missing values) and returns ``n`` values, one per
-column. Each panel row's trailing window is gathered JVM-side with
-``collect_list`` over the asset's window; rows are then evaluated in Arrow
-batches, where the batch's windows become the columns of one matrix, so the
-function is called once per batch rather than once per row. This suits
-functions that treat columns independently (the usual case); the
-cross-section itself is never gathered in one place.
+"""User-defined factors that see all assets of a session at once.
+
+A user function receives, for each input, a ``window x assets`` matrix
+(oldest session first, NaN for missing values) and returns one value per
+asset. It is called once per session with every asset that the mask lets
+through and that has a row in each session of the window, in ascending order
+of the asset's key, however the rows were partitioned. Sessions are handled in
+blocks: a row travels to its own block and to those whose windows reach back
+to it, and NumPy slices the windows, so a long window costs no copies per row.
 """
 
 from __future__ import annotations
@@ -18,85 +17,54 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from panelwise.functions.time_series import PANEL, Axis
 from panelwise.session import ship_package
 
 
-def _window_arrays(inputs: Sequence[str], window: int, axis: Axis) -> list[Column]:
-    w = axis.trailing(window)
-    # collect structs so that null values keep their place in the window
-    return [F.transform(F.collect_list(F.struct(F.col(c).cast("double").alias("v"))).over(w),
-                        lambda s: s["v"]) for c in inputs]
-
-
-def _matrices(cols: Sequence[pd.Series], window: int) -> list[np.ndarray]:
-    """One ``window x rows`` matrix per input; rows whose window is not
-    complete stay NaN. Complete windows are stacked in one NumPy call."""
-    mats = []
-    for s in cols:
-        lengths = s.map(lambda v: 0 if v is None else len(v)).to_numpy()
-        full = lengths == window
-        mat = np.full((window, len(s)), np.nan)
-        if full.any():
-            stacked = np.stack([np.asarray(v, dtype=float) for v in s[full]], axis=1)
-            mat[:, full] = stacked
-        mats.append(mat)
-    return mats
-
-
 def custom_factor(df: DataFrame, fn: Callable[..., np.ndarray], inputs: Sequence[str], window: int,
-                  out: str, mask: Column | str | None = None, axis: Axis = PANEL) -> DataFrame:
-    """Add ``out = fn(*window_matrices)`` per row; null before the asset has
-    ``window`` rows, outside ``mask``, or where fn returns NaN or infinity."""
-    ship_package(df.sparkSession)
-
-    @F.pandas_udf(DoubleType())
-    def apply(*cols: pd.Series) -> pd.Series:
-        vals = np.asarray(fn(*_matrices(cols, window)), dtype=float)
-        return pd.Series(np.where(np.isfinite(vals), vals, np.nan))
-
-    arrays = _window_arrays(inputs, window, axis)
-    full = F.count(F.lit(1)).over(axis.trailing(window)) == window
-    tmp = df.withColumn("_full", full)
-    for i, a in enumerate(arrays):
-        tmp = tmp.withColumn(f"_w{i}", a)
-    val = apply(*[F.col(f"_w{i}") for i in range(len(arrays))])
-    cond = F.col("_full")
-    if mask is not None:
-        cond = cond & (F.col(mask) if isinstance(mask, str) else mask)
-    res = tmp.withColumn(out, F.when(cond, val))
-    res = res.withColumn(out, F.nanvl(F.col(out), F.lit(None).cast("double")))
-    return res.drop("_full", *[f"_w{i}" for i in range(len(arrays))])
+                  out: str, mask: Column | str | None = None, key: str = "ticker", session: str = "session_idx") -> DataFrame:
+    """Add ``out = fn(*window_matrices)``; null before the asset has ``window``
+    sessions, outside ``mask``, or where fn returns NaN or infinity."""
+    return custom_multi_factor(df, lambda *m: {out: fn(*m)}, inputs, window, [out], mask, key, session)
 
 
 def custom_multi_factor(df: DataFrame, fn: Callable[..., dict], inputs: Sequence[str], window: int,
-                        outputs: Sequence[str], mask: Column | str | None = None, axis: Axis = PANEL) -> DataFrame:
+                        outputs: Sequence[str], mask: Column | str | None = None, key: str = "ticker",
+                        session: str = "session_idx", block: int | None = None) -> DataFrame:
     """Like ``custom_factor`` with several named results: ``fn`` returns a
-    mapping from each name in ``outputs`` to ``n`` values."""
-    ship_package(df.sparkSession)
-    outputs = list(outputs)
-    schema = StructType([StructField(o, DoubleType()) for o in outputs])
+    mapping from each name in ``outputs`` to one value per asset.
 
-    @F.pandas_udf(schema)
-    def apply(*cols: pd.Series) -> pd.DataFrame:
-        res = fn(*_matrices(cols, window))
-        data = {}
-        for o in outputs:
-            v = np.asarray(res[o], dtype=float)
-            data[o] = np.where(np.isfinite(v), v, np.nan)
-        return pd.DataFrame(data)
-
-    arrays = _window_arrays(inputs, window, axis)
-    full = F.count(F.lit(1)).over(axis.trailing(window)) == window
-    tmp = df.withColumn("_full", full)
-    for i, a in enumerate(arrays):
-        tmp = tmp.withColumn(f"_w{i}", a)
-    cond = F.col("_full")
-    if mask is not None:
-        cond = cond & (F.col(mask) if isinstance(mask, str) else mask)
-    tmp = tmp.withColumn("_res", apply(*[F.col(f"_w{i}") for i in range(len(arrays))]))
-    for o in outputs:
-        tmp = tmp.withColumn(o, F.when(cond, F.nanvl(F.col(f"_res.{o}"), F.lit(None).cast("double"))))
-    return tmp.drop("_full", "_res", *[f"_w{i}" for i in range(len(arrays))])
+    ``df`` has one row per ``key`` and ``session`` (consecutive integers).
+    ``block`` is the number of sessions handled together.
+    """
+    ship_package(df.sparkSession)
+    outputs, n_inputs, block = list(outputs), len(inputs), block or max(21, window)
+    seen = F.lit(True) if mask is None else F.coalesce(F.col(mask) if isinstance(mask, str) else mask, F.lit(False))
+    cells = df.select(F.col(key).alias("key"), F.col(session).cast("long").alias("session"), seen.alias("seen"),
+                      *[F.col(c).cast("double").alias(f"in_{i}") for i, c in enumerate(inputs)])
+    reach = F.sequence(F.floor(F.col("session") / block), F.floor((F.col("session") + window - 1) / block))
+    key_type = df.schema[key].dataType.simpleString()
+
+    def run(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        first = group[0] * block - window + 1
+        assets, names = pd.factorize(rows["key"], sort=True)
+        at, shape = rows["session"].to_numpy() - first, (block + window - 1, len(names))
+        present, wanted = np.zeros(shape, bool), np.zeros(shape, bool)
+        present[at, assets], wanted[at, assets] = True, rows["seen"]
+        values = [np.full(shape, np.nan) for _ in range(n_inputs)]
+        for i, matrix in enumerate(values):
+            matrix[at, assets] = rows[f"in_{i}"]
+        results = []
+        for t in range(block):
+            chosen = wanted[t + window - 1] & present[t:t + window].all(axis=0)
+            if chosen.any():
+                found = fn(*[m[t:t + window, chosen] for m in values])
+                results.append(pd.DataFrame({"_key": names[chosen], "_session": first + t + window - 1} | {
+                    f"_out_{i}": np.asarray(found[o], dtype=float) for i, o in enumerate(outputs)}))
+        return pd.concat(results) if results else pd.DataFrame(columns=["_key", "_session", *[f"_out_{i}" for i in range(len(outputs))]])
+
+    schema = f"_key {key_type}, _session long, " + ", ".join(f"_out_{i} double" for i in range(len(outputs)))
+    found = cells.withColumn("block", F.explode(reach)).groupBy("block").applyInPandas(run, schema)
+    joined = df.join(found, (F.col(key) == F.col("_key")) & (F.col(session) == F.col("_session")), "left")
+    finite = [F.when(F.abs(f"_out_{i}") < float("inf"), F.col(f"_out_{i}")).alias(o) for i, o in enumerate(outputs)]
+    return joined.select(*[df[c] for c in df.columns if c not in outputs], *finite)

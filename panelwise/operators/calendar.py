@@ -144,20 +144,6 @@ def make_calendar(start, end, weekmask: str = "1111100", holidays: DataFrame | N
                        .cast("int").alias("session_idx"))
 
 
-def missing_weekdays(calendar: Calendar, weekmask: str = "1111100") -> DataFrame:
-    """Days between the calendar's first and last session whose weekday is
-    set in ``weekmask`` (Monday first) but that are not sessions: the
-    exchange's holidays and closed days, as a table of ``date``."""
-    spark = calendar.sessions.sparkSession
-    if calendar.first is None:
-        return spark.createDataFrame([], "date date")
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(calendar.first), F.lit(calendar.last))).alias("date"))
-    mon0 = (F.dayofweek("date") + 5) % 7
-    days = days.where(mon0.isin([i for i, ch in enumerate(weekmask) if ch == "1"]))
-    return days.join(calendar.broadcast_sessions().select("date"), "date", "left_anti")
-
-
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts

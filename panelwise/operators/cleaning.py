@@ -121,15 +121,18 @@ def trim_delisting_tail(df: DataFrame, key: str, date_col: str, calendar: Calend
     b = with_session_bounds(df, date_col, calendar)
     w = Window.partitionBy(key).orderBy(date_col)
     asset = Window.partitionBy(key)
-    gap = F.col("_lt") - F.lag("_fl").over(w)  # sessions strictly between this and the previous row
-    b = b.withColumn("_gap", F.coalesce(gap, F.lit(0)))
-    b = b.withColumn("_runs", F.sum(F.when(F.col("_gap") > 0, 1).otherwise(0)).over(asset))
+    # Sessions strictly between this row and the last one that is itself a session; a row
+    # dated off the calendar doesn't cut a run of missing sessions in two.
+    on_session = F.col("_fl") > F.col("_lt")
+    before = F.last(F.when(on_session, F.col("_fl")), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    b = b.withColumn("_gap", F.coalesce(F.col("_lt") - before, F.lit(0))).withColumn("_on", on_session)
+    b = b.withColumn("_runs", F.sum(F.when((F.col("_gap") > 0) & F.col("_on"), 1).otherwise(0)).over(asset))
     b = b.withColumn("_rn_desc", F.row_number().over(Window.partitionBy(key).orderBy(F.col(date_col).desc())))
     last_gap = F.max(F.when(F.col("_rn_desc") == 1, F.col("_gap"))).over(asset)
     b = b.withColumn("_last_gap", last_gap)
     tail = (F.col("_runs") == 1) & (F.col("_last_gap") > 0)
     return (b.where(~(tail & (F.col("_rn_desc") <= 2)))
-            .drop("_fl", "_lt", "_gap", "_runs", "_rn_desc", "_last_gap"))
+            .drop("_fl", "_lt", "_gap", "_runs", "_rn_desc", "_last_gap", "_on"))
 
 
 def calendar_audit(df: DataFrame, key: str, date_col: str, calendar: Calendar) -> DataFrame:

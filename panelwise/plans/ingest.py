@@ -8,6 +8,8 @@ returned frame has the lineage of a table scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,13 @@ from panelwise.operators.cleaning import keep_best, select_filings
 from panelwise.plans.common import TableSet
 from panelwise.session import as_is, materialize, new_work_dir
 from panelwise.sources import crsp, crypto
-from panelwise.sources.fundamentals import SF1_FIELDS, stage_filings
+from panelwise.sources.fundamentals import SF1_DIMENSIONS, SF1_FIELDS, SF1_SCHEMA, stage_filings
 from panelwise.sources.listings import listing_static_codes as _listing_codes
 from panelwise.sources.listings import nasdaq_sector_codes as _nasdaq_codes
-from panelwise.sources.sep import BAR_FIELDS, SEP_PANEL_SQL as _PANEL, latest_prices, sep_bundle
+from panelwise.sources.sep import BAR_FIELDS, SEP_SCHEMA, SEP_PANEL_SQL as _PANEL, latest_prices, sep_bundle
 from panelwise.sources.store import KeyedTable, read_bundle, write_bundle
 from panelwise.streaming.upserts import (FILING_COLUMNS, PRICE_COLUMNS, filings_state_table, latest_filings_stream,
-                                         price_deliveries_stream, price_table, read_stream)
+                                         price_deliveries_stream, price_table, read_table_stream)
 
 SEP_BAR_COLUMNS = ["sid", "ticker", "date", *BAR_FIELDS]
 
@@ -120,13 +122,16 @@ def every_day_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crypto.every_day_sessions(TableSet(spark, tables_dir).table("coin_prices"))
 
 
-def _coin_bundle(t: TableSet, reuse=as_is):
-    return crypto.crypto_bundle(t.table("coin_prices"), reuse=reuse)
+def _coin_bundle(t: TableSet, reuse=as_is, starts=None):
+    return crypto.crypto_bundle(t.table("coin_prices"), starts, reuse=reuse)
+
 
+def ingest_crypto_bundle(spark: SparkSession, tables_dir: str, starts: dict | None = None) -> DataFrame:
+    """Coin prices into a bundle folder on an every-day grid; returns the bars.
 
-def ingest_crypto_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Coin prices into a bundle folder on an every-day grid; returns the bars."""
-    bundle = _coin_bundle(TableSet(spark, tables_dir), reuse=materialize)
+    ``starts`` maps symbols to the dates from which their prices are real.
+    """
+    bundle = _coin_bundle(TableSet(spark, tables_dir), reuse=materialize, starts=starts)
     folder = write_bundle(bundle, new_work_dir(spark, "crypto-bundle"))
     return read_bundle(spark, folder, ["sid", "symbol", "date", *crypto.COIN_FIELDS])["bars"]
 
@@ -171,11 +176,14 @@ def nasdaq_sector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- fundamentals
-def ingest_sf1_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_sf1_filings(spark: SparkSession, tables_dir: str, fields: Sequence[str] = SF1_FIELDS,
+                       dimensions: Sequence[str] = SF1_DIMENSIONS) -> DataFrame:
     """Stage quarterly fundamentals into the filings table (stored, with the
-    list of dropped tickers) and return the stored filings."""
+    list of dropped tickers) and return the stored filings, with a column per
+    field and dimension."""
     t = TableSet(spark, tables_dir)
-    filings, dropped = stage_filings(t.table("sf1_fundamentals"), t.table("sep_prices").select("ticker"))
+    filings, dropped = stage_filings(t.table("sf1_fundamentals"), t.table("sep_prices").select("ticker"),
+                                      fields, dimensions)
     folder = new_work_dir(spark, "filings")
     filings.write.parquet(f"{folder}/filings")
     dropped.write.parquet(f"{folder}/dropped_tickers")
@@ -196,10 +204,8 @@ def select_quarterly_filings(spark: SparkSession, tables_dir: str, dimension: st
 def latest_filings_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the newest-filing stream over the fundamentals table to completion
     and return the stored state table."""
-    t = TableSet(spark, tables_dir)
-    schema = t.table("sf1_fundamentals").schema
     folder = new_work_dir(spark, "filings-stream")
-    stream = read_stream(spark, tables_dir, schema, glob="sf1_fundamentals.parquet")
+    stream = read_table_stream(spark, tables_dir, "sf1_fundamentals", SF1_SCHEMA)
     q = latest_filings_stream(stream, f"{folder}/state", f"{folder}/checkpoint")
     q.awaitTermination()
     return filings_state_table(spark, f"{folder}/state").read().select(*FILING_COLUMNS)
@@ -208,10 +214,8 @@ def latest_filings_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def sep_prices_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the price-delivery stream over the price table to completion and
     return the stored, upserted bars."""
-    t = TableSet(spark, tables_dir)
-    schema = t.table("sep_prices").schema
     folder = new_work_dir(spark, "prices-stream")
-    stream = read_stream(spark, tables_dir, schema, glob="sep_prices.parquet")
+    stream = read_table_stream(spark, tables_dir, "sep_prices", SEP_SCHEMA)
     q = price_deliveries_stream(stream, f"{folder}/table", f"{folder}/checkpoint")
     q.awaitTermination()
     return KeyedTable(spark, f"{folder}/table", ["ticker", "date"], []).read().select(*PRICE_COLUMNS)

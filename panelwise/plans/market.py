@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwise.operators.align import align_ffill
-from panelwise.operators.calendar import Calendar, make_calendar, missing_weekdays
+from panelwise.operators.calendar import Calendar, make_calendar
 from panelwise.operators.calendar import session_offset as _session_offset
 from panelwise.operators.calendar import sessions_between as _sessions_between
 from panelwise.operators.cleaning import keep_best
@@ -49,17 +49,18 @@ def session_offset(spark: SparkSession, tables_dir: str, n: int = -504) -> DataF
 
 
 def exchange_calendar(spark: SparkSession, tables_dir: str, weekmask: str = "1111100") -> DataFrame:
-    """Exchange sessions built from a weekday mask and a holiday table.
+    """Exchange sessions built from a weekday mask and the published holiday list.
 
-    The holiday table is what the benchmark's quote dates imply: every
-    weekday between the first and last quote without one. Building the
-    calendar from the mask minus those holidays gives each session with its
-    0-based index, and agrees with the quote dates themselves.
+    Over the span of the benchmark's quotes, every weekday of the mask that the
+    list doesn't call closed, with its 0-based index. Days on which the
+    exchange stayed shut unscheduled are sessions here, so comparing the dates
+    with the benchmark's own shows them.
     """
-    cal = TableSet(spark, tables_dir).calendar
+    t = TableSet(spark, tables_dir)
+    cal = t.calendar
     if cal.first is None:
         return cal.sessions.where(F.lit(False))
-    return make_calendar(cal.first, cal.last, weekmask, missing_weekdays(cal, weekmask), spark)
+    return make_calendar(cal.first, cal.last, weekmask, t.table("exchange_holidays").where("kind = 'closed'"), spark)
 
 
 def benchmark_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,9 +126,11 @@ def sector_proxy_frame(t: TableSet, panel: DataFrame | None = None,
     return j.select(*p.columns, "etf", "etf_ret")
 
 
-def sector_proxy_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each panel row's sector fund (or the market fund) and its return."""
-    return sector_proxy_frame(TableSet(spark, tables_dir))
+def sector_proxy_returns(spark: SparkSession, tables_dir: str,
+                         mapping: Mapping[str, str] | None = None) -> DataFrame:
+    """Each panel row's sector fund (or the market fund) and its return;
+    ``mapping`` names the fund of each sector."""
+    return sector_proxy_frame(TableSet(spark, tables_dir), mapping=mapping)
 
 
 def market_series_alignment(spark: SparkSession, tables_dir: str, start="2012-01-04",
@@ -238,7 +241,11 @@ SECTOR_ETF_RETURNS_WIDE_SQL = "WITH " + _ETF + "\nSELECT date, " + ", ".join(
     f"max(CASE WHEN tsymbol = '{f}' THEN ret END) AS {f}" for f in FUND_COLUMNS) + \
     "\nFROM etf_rets WHERE i > 0 GROUP BY date"
 
-EXCHANGE_CALENDAR_SQL = "WITH " + _SESSIONS + "\nSELECT date, session_idx FROM sessions"
+EXCHANGE_CALENDAR_SQL = """
+WITH days AS (SELECT unnest(generate_series(min(date)::TIMESTAMP, max(date)::TIMESTAMP, INTERVAL 1 DAY))::DATE AS date
+              FROM index_quotes)
+SELECT date, (row_number() OVER (ORDER BY date) - 1)::INTEGER AS session_idx FROM days
+WHERE isodow(date) <= 5 AND date NOT IN (SELECT date FROM exchange_holidays WHERE kind = 'closed')"""
 
 SECTOR_PROXY_CTE = _ETF + """,
 sec AS (SELECT ticker, max(sector) AS sector FROM ticker_listing WHERE vendor_table = 'SEP' GROUP BY ticker),

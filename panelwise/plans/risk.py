@@ -10,7 +10,7 @@ date), never collected.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,6 +67,9 @@ def leg_flags(p: DataFrame, n: int = 500) -> DataFrame:
     return p
 
 
+#: A user signal: adds the column ``signal`` to the price panel.
+Signal = Callable[[DataFrame], DataFrame]
+
 SCREEN = ("small", "big", "value_high", "value_low", "mom_high", "mom_low")
 
 
@@ -108,18 +111,26 @@ def style_returns(spark: SparkSession, tables_dir: str, formation_lag: int = 0,
 
 
 # ---------------------------------------------------------------- signal returns
-def signal_returns_frame(t: TableSet, n: int = 20) -> DataFrame:
-    p = rsi(returns(t.panel(), "ret"), "rsi")
-    f = cs.top_bottom(p.select("ticker", "date", "ret", "rsi"), "rsi", n, "_long", "_short")
+def rsi_signal(panel: DataFrame) -> DataFrame:
+    """The default signal: the relative strength index as the column ``signal``."""
+    return rsi(panel, "signal")
+
+
+def signal_returns_frame(t: TableSet, n: int = 20, signal: Signal = rsi_signal) -> DataFrame:
+    p = signal(returns(t.panel(), "ret"))
+    f = cs.top_bottom(p.select("ticker", "date", "ret", "signal"), "signal", n, "_long", "_short")
     g = f.groupBy("date").agg(F.avg(F.when(F.col("_long"), F.col("ret"))).alias("_l"),
                               F.avg(F.when(F.col("_short"), F.col("ret"))).alias("_s"))
     return g.where(F.col("_l").isNotNull() & F.col("_s").isNotNull()).select(
         "date", (F.col("_l") - F.col("_s")).alias("ret"))
 
 
-def signal_returns(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """Long-minus-short return of the RSI signal's top and bottom ``n``."""
-    return signal_returns_frame(TableSet(spark, tables_dir), n)
+def signal_returns(spark: SparkSession, tables_dir: str, n: int = 20, signal: Signal = rsi_signal) -> DataFrame:
+    """Long-minus-short return of a signal's top and bottom ``n``.
+
+    ``signal`` takes the price panel and adds the column ``signal``.
+    """
+    return signal_returns_frame(TableSet(spark, tables_dir), n, signal)
 
 
 # ---------------------------------------------------------------- regressions
@@ -194,10 +205,11 @@ def asset_style_exposures(spark: SparkSession, tables_dir: str, k: float = 3.0)
     return out.select("ticker", "const", *STYLES, "rsquared")
 
 
-def signal_style_exposures(spark: SparkSession, tables_dir: str, k: float = 3.0) -> DataFrame:
-    """The RSI signal's long-short returns regressed on the five styles after trimming."""
+def signal_style_exposures(spark: SparkSession, tables_dir: str, k: float = 3.0,
+                           signal: Signal = rsi_signal) -> DataFrame:
+    """A signal's long-short returns regressed on the five styles after trimming."""
     t = TableSet(spark, tables_dir)
-    j = signal_returns_frame(t).select("date", F.col("ret").alias("y")).join(style_returns_frame(t), "date")
+    j = signal_returns_frame(t, signal=signal).select("date", F.col("ret").alias("y")).join(style_returns_frame(t), "date")
     j = j.withColumn("_g", F.lit(0))
     j = j.withColumn("_keep", sigma_keep("y", ["_g"], k)).where("_keep")
     fit = _grouped_ols(j, "y", list(STYLES), ["_g"])

@@ -58,11 +58,12 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv_by_header(spark: SparkSession, path: str, fields: dict, marker: str,
                        required: Sequence[str] | None = None, glob: str = "*.csv",
-                       max_columns: int = 64, null_value: str = "NA") -> tuple[DataFrame, DataFrame]:
+                       null_value: str = "NA") -> tuple[DataFrame, DataFrame]:
     """Read a folder of CSV files whose headers may differ, binding by name.
 
-    Each file's header is the line holding the column name ``marker``; every
-    other non-empty line is a record. Records are parsed with ``from_csv``
+    Each file's header is the line holding the column name ``marker`` and, where
+    more are wanted, another wanted column's name; every other non-empty line
+    is a record. Files may have any number of columns. Records are parsed with ``from_csv``
     (quotes and embedded commas respected), then each wanted field is taken
     from the position of its **first** occurrence in that file's header, so
     reordered or repeated columns are harmless. Files whose header lacks a
@@ -72,16 +73,20 @@ def read_csv_by_header(spark: SparkSession, path: str, fields: dict, marker: str
     bad_files: ``file_name`` and ``missing`` columns).
     """
     required = list(required if required is not None else fields)
-    raw_schema = ", ".join(f"c{i} string" for i in range(max_columns))
     lines = (spark.read.option("pathGlobFilter", glob).text(path)
              .select("value", F.col("_metadata.file_path").alias("_path"),
                      F.col("_metadata.file_name").alias("file_name"))
              .where(F.length(F.trim("value")) > 0))
+    # No record has more fields than separators and one; the widest line bounds them all.
+    width = (lines.agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0) + 1
+    raw_schema = ", ".join(f"c{i} string" for i in range(width))
     parsed = lines.select("_path", "file_name", F.from_csv("value", raw_schema).alias("_p"))
     parsed = parsed.select("_path", "file_name",
-                           F.array(*[F.col(f"_p.c{i}") for i in range(max_columns)]).alias("_f"))
+                           F.array(*[F.col(f"_p.c{i}") for i in range(width)]).alias("_f"))
     # array_contains is null when the value is absent and the array holds nulls
-    is_header = F.coalesce(F.array_contains(F.col("_f"), marker), F.lit(False))
+    names = sorted({marker, *fields, *required})
+    named = F.size(F.array_intersect(F.col("_f"), F.array(*[F.lit(n) for n in names]))) >= min(2, len(names))
+    is_header = F.coalesce(F.array_contains(F.col("_f"), marker) & named, F.lit(False))
     headers = parsed.where(is_header).groupBy("_path", "file_name").agg(F.first("_f").alias("_h"))
     missing = F.filter(F.array(*[F.lit(c) for c in required]),
                        lambda c: ~F.coalesce(F.array_contains(F.col("_h"), c), F.lit(False)))

@@ -47,6 +47,17 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, glob: str
     return r.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A stream over the table ``<tables_dir>/<name>.parquet``, stored as a folder of
+    part files or as one file; a single file is no stream source, so its folder is
+    read with the file's name as a filter."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.getFileStatus(path).isDirectory():
+        return read_stream(spark, path.toString(), schema)
+    return read_stream(spark, tables_dir, schema, glob=f"{name}.parquet")
+
+
 def filings_state_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, ["ticker", "dimension"], FILING_ORDER)
 

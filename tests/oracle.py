@@ -7,7 +7,8 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("sep_prices", "crsp_daily", "sf1_fundamentals", "ticker_listing", "nasdaq_listing", "coin_prices",
-          "coin_metrics", "index_quotes", "treasury_curves", "etf_prices", "backtest_positions")
+          "coin_metrics", "index_quotes", "exchange_holidays",
+          "treasury_curves", "etf_prices", "backtest_positions")
 
 
 def duck(sql: str, tables_dir: str) -> pd.DataFrame:

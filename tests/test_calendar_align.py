@@ -79,13 +79,3 @@ def test_dense_join_has_no_carry_forward(spark):
     m = spark.createDataFrame([("A", D(2024, 1, 1), 5.0)], "sym string, d date, v double")
     got = sorted((r.d, r.v) for r in dense_join(left, m, ["sym", "d"], ["v"]).collect())
     assert got == [(D(2024, 1, 1), 5.0), (D(2024, 1, 2), None)]
-
-
-def test_missing_weekdays_rebuild_the_sessions(spark):
-    from panelwise.operators.calendar import missing_weekdays
-
-    cal = calendar(spark, SESSIONS)
-    hol = missing_weekdays(cal)
-    assert [r.date for r in hol.collect()] == [D(2024, 1, 4)]
-    rebuilt = make_calendar(cal.first, cal.last, holidays=hol, spark=spark)
-    assert sorted(tuple(r) for r in rebuilt.collect()) == [(d, i) for i, d in enumerate(SESSIONS)]

@@ -133,3 +133,22 @@ def test_equity_returns_fill(spark, tmp_path):
     assert [r["session_idx"] for r in out] == [1, 2, 3, 4]
     assert [r["ret"] for r in out] == [0.0, 0.0, pytest.approx(0.1), 0.0]
     assert os.path.exists(tmp_path / "sep_prices.parquet")
+
+
+def test_row_off_the_calendar_keeps_one_missing_run(spark):
+    weekdays = [dt.date(2024, 1, d) for d in (1, 2, 3, 4, 5, 8, 9, 10, 11, 12)]
+    cal = Calendar.from_dates(spark.createDataFrame([(d,) for d in weekdays], "date date"))
+    days = [*weekdays[:4], dt.date(2024, 1, 6), weekdays[8]]  # a Saturday inside the gap before the last row
+    rows = spark.createDataFrame([("A", d) for d in days], "permno string, date date")
+    left = trim_delisting_tail(rows, "permno", "date", cal)
+    assert sorted(r["date"] for r in left.collect()) == days[:-2]
+
+
+def test_scalar_functions(spark):
+    from panelwise.functions import scalar as sc
+
+    df = spark.createDataFrame([(-2.0, 3.0, True, None), (4.0, 0.0, False, None)], "a double, b double, p boolean, q boolean")
+    got = df.select(sc.and_("p", "q"), sc.or_("p", "q"), sc.and_("p", "b"), sc.or_("p", "b"), sc.add("a", "b"), sc.mul("a", "b"),
+                    sc.as_number(sc.lt("a", "b")), sc.abs_("a"), sc.sign("a")).collect()
+    assert [tuple(r) for r in got] == [(None, None, True, True, 1.0, -6.0, 1.0, 2.0, -1.0),
+                                       (None, None, False, False, 4.0, 0.0, 0.0, 4.0, 1.0)]

@@ -49,3 +49,23 @@ def test_custom_multi_factor_named_outputs(spark):
     assert got[("A", 2)] == (2.0, 2.0)
     assert got[("A", 5)] == (5.0, 7.0)
     assert got[("C", 0)] == (None, None)
+
+
+def test_function_sees_all_assets_of_a_session(spark):
+    rng = np.random.default_rng(1)
+    closes = {f"T{i:02d}": rng.random(40) for i in range(12)}
+    rows = [(t, dt.date(2024, 1, 1) + dt.timedelta(days=i), i, float(c)) for t, cs in closes.items() for i, c in enumerate(cs)]
+    df = spark.createDataFrame(rows, "ticker string, date date, session_idx int, close double")
+
+    def above_average(close):
+        return close.sum(axis=0) - close.sum(axis=0).mean()
+
+    mask = F.col("ticker") != "T03"
+    for parts, block in ((1, 7), (9, 40)):
+        out = custom_multi_factor(df.repartition(parts), lambda c: {"f": above_average(c)}, ["close"], 5, ["f"], mask, block=block)
+        got = {(r.ticker, r.session_idx): r.f for r in out.collect()}
+        for s in range(40):
+            sums = {t: cs[s - 4:s + 1].sum() for t, cs in closes.items() if t != "T03"} if s >= 4 else {}
+            mean = np.mean(list(sums.values())) if sums else None
+            for t in closes:
+                assert (got[t, s] is None) if t not in sums else np.isclose(got[t, s], sums[t] - mean)
