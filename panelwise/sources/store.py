@@ -4,11 +4,12 @@ A bundle is one folder of Parquet tables: ``bars`` (partitioned by year,
 sorted by asset and date inside each file), ``assets``, ``exchanges``,
 ``dividends``, ``splits``, ``filings``, ``metrics`` and ``reports/<name>``.
 
-``KeyedTable`` is a Parquet table merged by key with copy-on-write
-versions: each merge writes a complete new version folder and the current
-version is the newest one Spark committed (it has a ``_SUCCESS`` marker).
-A crash mid-write leaves an uncommitted folder that readers ignore, and
-re-running a merge is harmless because merging keeps the best row per key.
+``KeyedTable`` is a Parquet table merged by key. A merge writes a new version
+folder with only the parts (say, months) that its rows touch, and each part's
+current rows are those of the newest version Spark committed (it has a
+``_SUCCESS`` marker). A crash mid-write leaves an uncommitted folder that
+readers ignore, and re-running a merge is harmless because merging keeps the
+best row per key.
 """
 
 from __future__ import annotations
@@ -75,59 +76,64 @@ def _fs(spark: SparkSession, path: str):
 
 class KeyedTable:
     """A Parquet table with one row per ``key``, merged by keeping the row
-    with the greatest ``order`` tuple (nulls lowest)."""
+    with the greatest ``order`` tuple (nulls lowest).
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], order: Sequence[str],
-                 partition_by: Sequence[str] = ()):
+    ``part`` is a SQL expression over the key, such as the month of a date. A
+    merge reads and writes only the parts that its batch touches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], order: Sequence[str], part: str = "'all'"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
         self.order = list(order)
-        self.partition_by = list(partition_by)
+        self.part = F.coalesce(F.expr(part).cast("string"), F.lit("none"))
+        self.schema = None
 
     def versions(self) -> list[str]:
         """Committed version folders, oldest first."""
         fs, p = _fs(self.spark, self.root)
         if not fs.exists(p):
             return []
-        names = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                names.append(name)
-        return sorted(names)
-
-    def current(self) -> str | None:
-        v = self.versions()
-        return f"{self.root}/{v[-1]}" if v else None
-
-    def read(self) -> DataFrame | None:
-        cur = self.current()
-        if cur is None:
-            return None
-        df = self.spark.read.parquet(cur)
-        return df
-
-    def _next_folder(self) -> str:
+        return sorted(st.getPath().getName() for st in fs.listStatus(p)
+                      if st.isDirectory() and st.getPath().getName().startswith("v") and fs.exists(st.getPath().suffix("/_SUCCESS")))
+
+    def parts(self) -> dict[str, str]:
+        """The folder that holds each part's current rows."""
+        found: dict[str, str] = {}
+        for version in self.versions():
+            if version.endswith("-full"):
+                found = {}
+            fs, p = _fs(self.spark, f"{self.root}/{version}")
+            for st in fs.listStatus(p):
+                name = st.getPath().getName()
+                if name.startswith("_part="):
+                    found[name.removeprefix("_part=")] = f"{self.root}/{version}/{name}"
+        return found
+
+    def read(self, only: Sequence[str] | None = None) -> DataFrame | None:
+        """The current rows, of the parts named in ``only`` if given; None before the first write."""
+        folders = [folder for part, folder in self.parts().items() if only is None or part in only]
+        if folders:
+            return self.spark.read.parquet(*folders)
+        return None if self.schema is None else self.spark.createDataFrame([], self.schema)
+
+    def _write(self, df: DataFrame, kind: str) -> str:
         v = self.versions()
-        n = int(v[-1][1:11]) + 1 if v else 0
-        return f"{self.root}/v{n:010d}-{uuid.uuid4().hex[:8]}"
-
-    def _write(self, df: DataFrame) -> str:
-        folder = self._next_folder()
-        w = df.write.mode("error")
-        if self.partition_by:
-            w = w.partitionBy(*self.partition_by)
-        w.parquet(folder)
+        folder = f"{self.root}/v{int(v[-1][1:11]) + 1 if v else 0:010d}-{uuid.uuid4().hex[:8]}-{kind}"
+        self.schema = df.schema
+        # Contiguous slices of a part: a task writes a file or two, not one per part.
+        rows = keep_best(df, self.key, self.order).withColumn("_part", self.part)
+        rows.repartitionByRange("_part", *self.key).write.mode("error").partitionBy("_part").parquet(folder)
         return folder
 
     def overwrite(self, df: DataFrame) -> str:
-        """Write ``df`` (one row per key kept) as a new version."""
-        return self._write(keep_best(df, self.key, self.order))
+        """Replace the table by ``df`` (one row per key kept)."""
+        return self._write(df, "full")
 
     def merge(self, batch: DataFrame) -> str:
-        """Update and insert ``batch`` rows by key into a new version."""
-        cur = self.read()
-        cols = batch.columns
-        both = batch if cur is None else cur.select(*cols).unionByName(batch.select(*cols))
-        return self._write(keep_best(both, self.key, self.order))
+        """Update and insert ``batch`` rows by key; parts without any of them keep their files."""
+        touched = [r[0] for r in batch.select(self.part).distinct().collect()]
+        old = self.read(touched)
+        both = batch if old is None else old.select(*batch.columns).unionByName(batch)
+        return self._write(both, "merge")

@@ -81,7 +81,7 @@ def latest_filings_stream(stream: DataFrame, state_root: str, checkpoint: str,
 
 
 def price_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, ["ticker", "date"], REVISION_ORDER)
+    return KeyedTable(spark, root, ["ticker", "date"], REVISION_ORDER, part="date_format(date, 'yyyy-MM')")
 
 
 def price_deliveries_stream(stream: DataFrame, table_root: str, checkpoint: str,

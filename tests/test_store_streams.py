@@ -90,3 +90,19 @@ def test_price_stream_upserts_latest_delivery(spark):
         ("A", D(2016, 1, 4), 11.0), ("A", D(2016, 1, 5), 12.0), ("B", D(2016, 1, 4), 5.0)]
     assert table.columns == list(PRICE_COLUMNS)
     assert table.where(F.col("ticker") == "A").count() == 2
+
+
+def test_merge_keeps_files_of_untouched_months(spark):
+    table = KeyedTable(spark, new_work_dir(spark, "months"), ["k", "date"], ["v"], part="date_format(date, 'yyyy-MM')")
+    frame = lambda *rows: spark.createDataFrame(rows, "k string, date string, v int").withColumn("date", F.to_date("date"))
+    table.overwrite(frame(("a", "2020-01-02", 1), ("a", "2020-02-03", 1), ("b", "2020-02-03", 5)))
+    before = table.parts()
+    late = frame(("a", "2020-02-03", 2), ("b", "2020-02-03", 4), ("c", "2020-03-02", 7), ("d", None, 1))
+    for _ in range(2):  # a replayed batch changes nothing
+        table.merge(late)
+        assert sorted((r.k, str(r.date), r.v) for r in table.read().collect()) == [
+            ("a", "2020-01-02", 1), ("a", "2020-02-03", 2), ("b", "2020-02-03", 5), ("c", "2020-03-02", 7), ("d", "None", 1)]
+    after = table.parts()
+    assert after["2020-01"] == before["2020-01"] and after["2020-02"] != before["2020-02"]
+    table.overwrite(frame(("z", "2021-01-04", 1)))
+    assert [r.k for r in table.read().collect()] == ["z"]
