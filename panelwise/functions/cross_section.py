@@ -87,6 +87,20 @@ def top_bottom(df: DataFrame, x, n: int, top_out: str, bottom_out: str, by: Sequ
     return d.drop("_tb_v", "_tb_pos")
 
 
+def keep_extreme(df: DataFrame, x: str, n: int, by: Sequence[str] = ("date",), tie: str = "ticker",
+                 largest: bool = True, place: str | None = None) -> DataFrame:
+    """The rows with the ``n`` largest (or smallest) non-null values per date.
+
+    Where few rows of a date are wanted, this beats flags on all of them: the
+    filter on the position lets Spark drop the others inside each task, before
+    the shuffle by date. ``place`` names a column for the position, from 1.
+    """
+    order = F.col(x).desc() if largest else F.col(x).asc()
+    w = Window.partitionBy(*by).orderBy(order, F.col(tie).asc())
+    kept = df.where(F.col(x).isNotNull()).withColumn("_place", F.row_number().over(w)).where(F.col("_place") <= n)
+    return kept.withColumnRenamed("_place", place) if place else kept.drop("_place")
+
+
 def mask(x, flt) -> Column:
     """Limit a signal to a universe on each date (null outside it)."""
     return F.when(_c(flt), _c(x))

@@ -30,12 +30,13 @@ def custom_factor(df: DataFrame, fn: Callable[..., np.ndarray], inputs: Sequence
 
 def custom_multi_factor(df: DataFrame, fn: Callable[..., dict], inputs: Sequence[str], window: int,
                         outputs: Sequence[str], mask: Column | str | None = None, key: str = "ticker",
-                        session: str = "session_idx", block: int | None = None) -> DataFrame:
+                        session: str = "session_idx", block: int | None = None, gaps: bool = False) -> DataFrame:
     """Like ``custom_factor`` with several named results: ``fn`` returns a
     mapping from each name in ``outputs`` to one value per asset.
 
     ``df`` has one row per ``key`` and ``session`` (consecutive integers).
-    ``block`` is the number of sessions handled together.
+    ``block`` is the number of sessions handled together. With ``gaps``, assets
+    lacking rows in the window take part too, with NaN in their place.
     """
     ship_package(df.sparkSession)
     outputs, n_inputs, block = list(outputs), len(inputs), block or max(21, window)
@@ -56,7 +57,7 @@ def custom_multi_factor(df: DataFrame, fn: Callable[..., dict], inputs: Sequence
             matrix[at, assets] = rows[f"in_{i}"]
         results = []
         for t in range(block):
-            chosen = wanted[t + window - 1] & present[t:t + window].all(axis=0)
+            chosen = wanted[t + window - 1] & (gaps | present[t:t + window].all(axis=0))
             if chosen.any():
                 found = fn(*[m[t:t + window, chosen] for m in values])
                 results.append(pd.DataFrame({"_key": names[chosen], "_session": first + t + window - 1} | {

@@ -29,9 +29,9 @@ class TableSet:
     def calendar(self) -> Calendar:
         return Calendar.from_dates(self.table("index_quotes").select("date"))
 
-    def panel(self, start=None, end=None) -> DataFrame:
+    def panel(self, start=None, end=None, tickers: DataFrame | None = None) -> DataFrame:
         """The filled SEP panel: ticker, date, session_idx, open, high, low, close, volume."""
-        return sep_panel(self.table("sep_prices"), self.calendar, start, end)
+        return sep_panel(self.table("sep_prices"), self.calendar, start, end, tickers=tickers)
 
     def panel_with_history(self, start, history: int) -> DataFrame:
         """The filled panel from ``history`` sessions before the first

@@ -156,12 +156,12 @@ def market_series_alignment(spark: SparkSession, tables_dir: str, start="2012-01
     return u.select("date", *cols)
 
 
-def equity_returns_body(t: TableSet) -> DataFrame:
+def equity_returns_body(t: TableSet, tickers: DataFrame | None = None) -> DataFrame:
     """Returns on the panel rows themselves (after the first session), with
     closes filled forward and, before the first close, backward; tickers
     without any close are dropped. Columns: ticker, date, session_idx, ret,
     plus the life bounds and edge closes used to extend them."""
-    p = t.panel().select("ticker", "date", "session_idx", "close")
+    p = t.panel(tickers=tickers).select("ticker", "date", "session_idx", "close")
     asset = Window.partitionBy("ticker")
     w = Window.partitionBy("ticker").orderBy("session_idx")
     first_close = F.min_by(F.col("close"), F.when(F.col("close").isNotNull(), F.col("session_idx"))).over(asset)

@@ -1,8 +1,8 @@
 """Five-style risk model and portfolio attribution.
 
 Style factors are evaluated on the panel (time-series windows by ticker),
-legs are chosen per date (one shuffle by date, ten sorts), and leg returns
-are per-date aggregates. Regressions aggregate moments in Spark and solve
+legs are chosen per date among its liquid assets (cut before the shuffle by
+date), and leg returns are per-date aggregates. Regressions aggregate moments in Spark and solve
 small systems on executors; rolling loadings run per (ticker, block of
 sessions). Everything about backtest positions is aggregated per (run,
 date), never collected.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwise.functions import cross_section as cs
-from panelwise.functions.factors import adv, inverse_volatility, liquid_universe, momentum, returns, rsi
+from panelwise.functions.factors import adv, inverse_volatility, momentum, returns, rsi
 from panelwise.operators.joins import small_side
 from panelwise.operators.regression import grouped_ols as _grouped_ols
 from panelwise.operators.regression import rolling_style_loadings, sigma_keep, simple_fit
@@ -47,8 +47,11 @@ LEG_FACTORS = {
 
 
 # ---------------------------------------------------------------- style legs
-def style_inputs(t: TableSet, universe: int = 1000, window: int = 252, rsi_window: int = 15) -> DataFrame:
-    """Panel rows with ret, cap, btp, momentum, inv_vol, rsi, adv and liquid."""
+def style_inputs(t: TableSet, universe: int = 1000, window: int = 252, rsi_window: int = 15,
+                 formation_lag: int = 0) -> DataFrame:
+    """Panel rows of the ``universe`` most liquid assets per session, with ret, cap, btp,
+    momentum, inv_vol, rsi and adv; with ``formation_lag`` also ``held``, the asset's
+    date and return that many panel rows later."""
     p = t.panel()
     p = returns(p, "ret")
     p = rsi(p, "rsi", window=rsi_window)
@@ -56,14 +59,17 @@ def style_inputs(t: TableSet, universe: int = 1000, window: int = 252, rsi_windo
     p = inverse_volatility(p, "inv_vol", window=window)
     p = adv(p, "adv", d=20)
     p = cap_frame(t, p)
-    return liquid_universe(p, "liquid", "adv", universe)
+    w = Window.partitionBy("ticker").orderBy("date")
+    p = p.withColumn("held", F.lead(F.struct("date", "ret"), formation_lag).over(w)) if formation_lag else p
+    return cs.keep_extreme(p, "adv", universe)
 
 
-def leg_flags(p: DataFrame, n: int = 500) -> DataFrame:
-    """The ten leg flags per date, among liquid rows with a non-null value;
-    ties go to the smaller ticker."""
+def leg_flags(p: DataFrame, n: int | None = 500) -> DataFrame:
+    """The ten leg flags per date, among rows with a non-null value; ties go to the
+    smaller ticker. Without ``n``, each leg holds half of the date's values."""
     for factor, (high, low) in LEG_FACTORS.items():
-        p = cs.top_bottom(p, factor, n, high, low, mask=F.col("liquid"))
+        half = F.floor(F.count(factor).over(Window.partitionBy("date")) / 2)
+        p = cs.top_bottom(p, factor, half if n is None else n, high, low)
     return p
 
 
@@ -74,12 +80,11 @@ SCREEN = ("small", "big", "value_high", "value_low", "mom_high", "mom_low")
 
 
 def style_legs_frame(t: TableSet, universe: int = 1000, n: int = 500, formation_lag: int = 0) -> DataFrame:
-    """Screened rows with their ten flags and the same-day return."""
-    f = leg_flags(style_inputs(t, universe), n)
+    """Screened rows with their ten flags and the same-day return. With ``formation_lag``,
+    legs are chosen among all assets of a session and held that many rows later."""
+    f = leg_flags(style_inputs(t, universe, formation_lag=formation_lag), n)
     if formation_lag:
-        w = Window.partitionBy("ticker").orderBy("date")
-        f = f.select("ticker", "date", "ret",
-                     *[F.coalesce(F.lag(c, formation_lag).over(w), F.lit(False)).alias(c) for c in LEG_NAMES])
+        f = f.where("held IS NOT NULL").withColumns({c: F.col(f"held.{c}") for c in ("date", "ret")}).drop("held")
     return cs.screen(f, *SCREEN)
 
 
@@ -117,12 +122,17 @@ def rsi_signal(panel: DataFrame) -> DataFrame:
 
 
 def signal_returns_frame(t: TableSet, n: int = 20, signal: Signal = rsi_signal) -> DataFrame:
-    p = signal(returns(t.panel(), "ret"))
-    f = cs.top_bottom(p.select("ticker", "date", "ret", "signal"), "signal", n, "_long", "_short")
-    g = f.groupBy("date").agg(F.avg(F.when(F.col("_long"), F.col("ret"))).alias("_l"),
-                              F.avg(F.when(F.col("_short"), F.col("ret"))).alias("_s"))
-    return g.where(F.col("_l").isNotNull() & F.col("_s").isNotNull()).select(
-        "date", (F.col("_l") - F.col("_s")).alias("ret"))
+    p = signal(returns(t.panel(), "ret")).select("ticker", "date", "ret", "signal")
+    return long_short_returns(p, "signal", n, ["date"])
+
+
+def long_short_returns(rows: DataFrame, signal: str, n: int, by: Sequence[str]) -> DataFrame:
+    """Mean ``ret`` of the top ``n`` less that of the bottom ``n``, where both exist."""
+    by = list(by)
+    top, bottom = [cs.keep_extreme(rows, signal, n, by, largest=largest).groupBy(*by).agg(F.avg("ret").alias(side))
+                   for side, largest in (("_l", True), ("_s", False))]
+    return top.join(bottom, by).where(F.col("_l").isNotNull() & F.col("_s").isNotNull()).select(
+        *by, (F.col("_l") - F.col("_s")).alias("ret"))
 
 
 def signal_returns(spark: SparkSession, tables_dir: str, n: int = 20, signal: Signal = rsi_signal) -> DataFrame:
@@ -140,12 +150,12 @@ def sigma_filter(spark: SparkSession, tables_dir: str, k: float = 3.0) -> DataFr
     return r.withColumn("_keep", sigma_keep("ret", ["ticker"], k)).where("_keep").select("ticker", "date", "ret")
 
 
-def regression_rows(t: TableSet) -> DataFrame:
+def regression_rows(t: TableSet, tickers: DataFrame | None = None) -> DataFrame:
     """Per panel row after the first session: y (equity return), m (market
     return) and r (sector-fund return). Equity returns outside a ticker's
     life have no panel row and so no fund return; the rows are the panel's
-    own, and every other input is a small side table."""
-    body = equity_returns_body(t).where(F.col("session_idx") > 0)
+    own, and every other input is a small side table. ``tickers`` limits the assets."""
+    body = equity_returns_body(t, tickers).where(F.col("session_idx") > 0)
     y = body.select("ticker", "date", "session_idx", F.col("ret").alias("y"))
     j = sector_proxy_frame(t, panel=y).select("ticker", "date", "session_idx", "y", F.col("etf_ret").alias("r"))
     mkt = market_returns(t).select("date", F.col("ret").alias("m"))
@@ -195,7 +205,7 @@ def asset_style_exposures(spark: SparkSession, tables_dir: str, k: float = 3.0)
     """Per held asset: sector-neutral returns regressed on the five styles
     after a second outlier trim."""
     t = TableSet(spark, tables_dir)
-    rows = regression_rows(t).join(held_tickers(t), "ticker", "left_semi")
+    rows = regression_rows(t, held_symbols(t).withColumnRenamed("symbol", "ticker"))
     res = sector_residuals_frame(t, rows, k).select("ticker", "date", "resid")
     res = res.withColumn("_keep", sigma_keep("resid", ["ticker"], k)).where("_keep")
     sr = style_returns_frame(t)
@@ -209,11 +219,15 @@ def signal_style_exposures(spark: SparkSession, tables_dir: str, k: float = 3.0,
                            signal: Signal = rsi_signal) -> DataFrame:
     """A signal's long-short returns regressed on the five styles after trimming."""
     t = TableSet(spark, tables_dir)
-    j = signal_returns_frame(t, signal=signal).select("date", F.col("ret").alias("y")).join(style_returns_frame(t), "date")
-    j = j.withColumn("_g", F.lit(0))
-    j = j.withColumn("_keep", sigma_keep("y", ["_g"], k)).where("_keep")
-    fit = _grouped_ols(j, "y", list(STYLES), ["_g"])
-    return fit.select("const", *STYLES, "rsquared")
+    rets = signal_returns_frame(t, signal=signal).withColumn("signal", F.lit("signal"))
+    return style_fit(rets, style_returns_frame(t), k).select("const", *STYLES, "rsquared")
+
+
+def style_fit(rets: DataFrame, styles: DataFrame, k: float = 3.0) -> DataFrame:
+    """Per ``signal``: its returns (signal, date, ret) regressed on the style returns,
+    without those beyond ``k`` sample deviations of their mean."""
+    j = rets.join(styles, "date").withColumn("_keep", sigma_keep("ret", ["signal"], k)).where("_keep")
+    return _grouped_ols(j, "ret", list(STYLES), ["signal"])
 
 
 def style_covariance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,7 +259,7 @@ def rolling_loadings_wide(t: TableSet, start="2012-01-04", end="2016-12-30", loo
     """
     cal = t.calendar
     held = held_tickers(t)
-    rows = regression_rows(t).join(held, "ticker", "left_semi")
+    rows = regression_rows(t, held)
     sr = style_returns_frame(t)
     rows = rows.join(small_side(sr, known_rows=t.n_sessions), "date", "left").select(
         "ticker", "session_idx", "y", "r", *STYLES)

@@ -189,11 +189,10 @@ def universe_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- portfolio
 def target_weights_frame(t: TableSet, n: int = 3, window: int = 15) -> DataFrame:
-    p = rsi(t.panel(), "rsi", window=window)
-    flags = cs.top_bottom(p.select("ticker", "date", "session_idx", "rsi"), "rsi", n, "_long", "_short")
-    w = (F.when(F.col("_long"), F.lit(1.0 / n)).otherwise(F.lit(0.0))
-         - F.when(F.col("_short"), F.lit(1.0 / n)).otherwise(F.lit(0.0)))
-    return flags.where(F.col("_long") | F.col("_short")).select("ticker", "date", "session_idx", w.alias("weight"))
+    p = rsi(t.panel(), "rsi", window=window).select("ticker", "date", "session_idx", "rsi")
+    long, short = [cs.keep_extreme(p, "rsi", n, largest=largest).withColumn("weight", F.lit(weight))
+                   for largest, weight in ((True, 1.0 / n), (False, -1.0 / n))]
+    return long.unionByName(short).groupBy("ticker", "date", "session_idx").agg(F.sum("weight").alias("weight"))
 
 
 def target_weights(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:

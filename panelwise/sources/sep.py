@@ -126,13 +126,16 @@ def sep_on_calendar(prices: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def sep_panel(prices: DataFrame, calendar: Calendar, start=None, end=None,
-              extra_fields: tuple[str, ...] = ()) -> DataFrame:
+              extra_fields: tuple[str, ...] = (), tickers: DataFrame | None = None) -> DataFrame:
     """The filled daily panel: ticker, date, session_idx, open, high, low,
     close, volume (one row per ticker and session of its life).
 
-    ``start`` / ``end`` restrict the sessions kept after filling.
+    ``start`` / ``end`` restrict the sessions kept after filling, ``tickers``
+    (a column ``ticker``) the assets, before any gap is filled.
     """
     on_cal = sep_on_calendar(prices, calendar)
+    if tickers is not None:
+        on_cal = on_cal.join(tickers, "ticker", "left_semi")
     fields = (*BAR_FIELDS, *extra_fields)
     panel = align_ffill(on_cal.select("ticker", "session_idx", *fields), ["ticker"], fields, calendar)
     if start is not None:
