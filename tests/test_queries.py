@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelwise.plans import ingest, market, risk, signals
+from panelwise.plans import ingest, market, research, risk, signals
 from tests.oracle import duck, mismatch
 
 JOBS = [
@@ -51,6 +51,7 @@ JOBS = [
     (signals.momentum_factor, signals.MOMENTUM_SQL),
     (ingest.nasdaq_sector_codes, ingest.NASDAQ_SECTOR_CODES_SQL),
     (signals.point_in_time_fundamentals, signals.POINT_IN_TIME_FUNDAMENTALS_SQL),
+    (research.quality_uptrend_screen, research.QUALITY_UPTREND_SCREEN_SQL),
     (signals.rsi_factor, signals.RSI_SQL),
     (signals.rsi_rebalance_with_revenue, signals.RSI_REBALANCE_WITH_REVENUE_SQL),
     (signals.scalar_formula_signal, signals.SCALAR_FORMULA_SQL),
@@ -60,11 +61,13 @@ JOBS = [
     (risk.sector_residuals, risk.SECTOR_RESIDUALS_SQL),
     (ingest.select_quarterly_filings, ingest.SELECT_QUARTERLY_FILINGS_SQL),
     (ingest.sep_asset_master, ingest.SEP_ASSET_MASTER_SQL),
+    (research.sep_delivery_report, research.SEP_DELIVERY_REPORT_SQL),
     (ingest.sep_prices_stream_merge, ingest.SEP_PRICES_STREAM_MERGE_SQL),
     (ingest.sep_revision_upsert, ingest.SEP_REVISION_UPSERT_SQL),
     (market.session_offset, market.SESSION_OFFSET_SQL),
     (market.sessions_between, market.SESSIONS_BETWEEN_SQL),
     (risk.sigma_filter, risk.SIGMA_FILTER_SQL),
+    (research.signal_forecast_power, research.SIGNAL_FORECAST_POWER_SQL),
     (risk.signal_returns, risk.SIGNAL_RETURNS_SQL),
     (risk.style_covariance, risk.STYLE_COVARIANCE_SQL),
     (risk.style_legs, risk.STYLE_LEGS_SQL),
