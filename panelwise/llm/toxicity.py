@@ -54,7 +54,9 @@ def text_features(text: str, lexicon: frozenset[str], known: dict[str, bool]) ->
     n, size = max(1, len(words)), max(1, len(text))
     near = 0.0
     if hits and you:
-        near = float(np.exp(-np.abs(np.subtract.outer(hits, you)).min(axis=1) / 5).max())
+        after = np.searchsorted(you, hits)
+        gaps = [np.abs(np.take(you, np.clip(after + side, 0, len(you) - 1)) - hits).min() for side in (-1, 0)]
+        near = float(np.exp(-min(gaps) / 5))
     return (float(len(hits)), len(hits) / n, float(len({words[i] for i in hits})), near,
             sum(map(str.isupper, text)) / size, text.count("!") / n, obfuscated / n)
 
