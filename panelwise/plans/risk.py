@@ -24,6 +24,7 @@ from panelwise.plans.common import TableSet
 from panelwise.plans.market import (EQUITY_RETURNS_CTE, SECTOR_PROXY_CTE, equity_returns_body, equity_returns_frame,
                                     sector_proxy_frame)
 from panelwise.plans.signals import ARQ_CTE, RSI_CTE, cap_frame, market_returns
+from panelwise.session import materialize, new_work_dir
 
 STYLES = ("smb", "hml", "momentum", "vol", "streversal")
 # (long leg, short leg) of each style, with the factor that ranks them.
@@ -249,18 +250,19 @@ def style_covariance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rolling loadings
 def rolling_loadings_wide(t: TableSet, start="2012-01-04", end="2016-12-30", lookback: int = 504,
-                          k: float = 3.0, block: int = 126, wanted: DataFrame | None = None) -> DataFrame:
+                          k: float = 3.0, block: int = 126, wanted: DataFrame | None = None,
+                          styles: DataFrame | None = None) -> DataFrame:
     """Per held ticker and session in ``[start, end]``: the five style
     loadings (columns) from the trailing window.
 
     ``wanted`` (ticker, date) limits the result to those pairs; each
     loading depends only on its own window, so the values are the same as
-    in the full table.
+    in the full table. ``styles`` replaces the default style returns.
     """
     cal = t.calendar
     held = held_tickers(t)
     rows = regression_rows(t, held)
-    sr = style_returns_frame(t)
+    sr = style_returns_frame(t) if styles is None else styles
     rows = rows.join(small_side(sr, known_rows=t.n_sessions), "date", "left").select(
         "ticker", "session_idx", "y", "r", *STYLES)
     in_range = cal.between(start, end)
@@ -291,8 +293,6 @@ def rolling_factor_loadings(spark: SparkSession, tables_dir: str, start="2012-01
 
 def write_loadings_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the loadings cube partitioned by factor and report its shape."""
-    from panelwise.session import new_work_dir
-
     cube = rolling_factor_loadings(spark, tables_dir)
     folder = new_work_dir(spark, "loadings")
     cube.write.partitionBy("factor").parquet(folder)
@@ -304,24 +304,62 @@ def write_loadings_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
                     .alias("n_unknown"))
 
 
+# ---------------------------------------------------------------- portfolios
+def held_positions(t: TableSet) -> DataFrame:
+    """Positions other than cash that have a value, repeated rows once."""
+    # Repeated rows collapse in a partial aggregate before any shuffle, so a
+    # large group of copies never reaches one task whole.
+    return t.table("backtest_positions").where((F.col("symbol") != "cash") & F.col("value").isNotNull()).distinct()
+
+
+def over_gross(positions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per run and date: the value-weighted sum of each column over gross exposure.
+
+    A missing entry counts as 0; runs without any exposure get nulls.
+    """
+    gross = F.sum(F.abs("value"))
+    return positions.groupBy("run_id", "date").agg(*[
+        F.when(gross != 0, F.sum(F.col("value") * F.coalesce(F.col(c), F.lit(0.0))) / gross).alias(c) for c in columns])
+
+
+def with_loadings(t: TableSet, positions: DataFrame, styles: DataFrame | None = None) -> DataFrame:
+    """Positions with their style loadings, worked out only where some run holds the symbol."""
+    wide = rolling_loadings_wide(t, wanted=positions.select(F.col("symbol").alias("ticker"), "date"), styles=styles)
+    return positions.join(wide.withColumnRenamed("ticker", "symbol"), ["symbol", "date"], "left")
+
+
 def portfolio_style_exposures(spark: SparkSession, tables_dir: str, styles: Sequence[str] = STYLES) -> DataFrame:
     """Per backtest run, session and style: value-weighted loadings of the
     holdings over gross exposure (cash excluded, a missing loading is 0)."""
     t = TableSet(spark, tables_dir)
-    pos = t.table("backtest_positions")
-    # Repeated rows collapse in a partial aggregate before any shuffle, so a
-    # large group of copies never reaches one task whole.
-    pos = pos.where((F.col("symbol") != "cash") & F.col("value").isNotNull()).distinct()
-    # loadings only where some run holds the symbol on that date
-    lw = rolling_loadings_wide(t, wanted=pos.select(F.col("symbol").alias("ticker"), "date"))
-    lw = lw.withColumnRenamed("ticker", "symbol")
-    j = pos.join(lw, ["symbol", "date"], "left")
-    g = j.groupBy("run_id", "date").agg(
-        F.sum(F.abs("value")).alias("_gross"),
-        *[F.sum(F.col("value") * F.coalesce(F.col(s), F.lit(0.0))).alias(s) for s in styles])
-    long = g.unpivot(["run_id", "date", "_gross"], list(styles), "factor", "_num")
-    return long.select("run_id", "date", "factor",
-                       F.when(F.col("_gross") != 0, F.col("_num") / F.col("_gross")).alias("exposure"))
+    wide = over_gross(with_loadings(t, held_positions(t)), styles)
+    return wide.unpivot(["run_id", "date"], list(styles), "factor", "exposure")
+
+
+def next_session_returns(t: TableSet) -> DataFrame:
+    """Per held symbol and session: its return on the session after (``total``)."""
+    rets = equity_returns_body(t, held_tickers(t)).select(
+        F.col("ticker").alias("symbol"), (F.col("session_idx") - 1).alias("_before"), F.col("ret").alias("total"))
+    return t.calendar.attach_date(rets, "_before").select("symbol", "date", "total")
+
+
+def performance_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each backtest run's daily return, split into what its style exposures explain and the rest.
+
+    Holdings of a session earn the return of the next one. Each style adds its
+    exposure times its return (``common`` is their sum), and ``specific`` is what
+    remains; these are null on days without style returns. Each style leg holds
+    half of the date's liquid assets.
+    """
+    t = TableSet(spark, tables_dir)
+    styles = materialize(style_returns_frame(t, n=None), "style-returns")
+    positions = with_loadings(t, held_positions(t), styles).join(next_session_returns(t), ["symbol", "date"], "left")
+    runs = t.calendar.attach_idx(over_gross(positions, ["total", *STYLES]).where("total IS NOT NULL"))
+    runs = runs.select("run_id", "total", *[F.col(s).alias(f"_{s}") for s in STYLES], (F.col("session_idx") + 1).alias("_next"))
+    runs = t.calendar.attach_date(runs, "_next").join(small_side(styles, known_rows=t.n_sessions), "date", "left")
+    runs = runs.withColumns({s: F.col(f"_{s}") * F.col(s) for s in STYLES})
+    common = sum((F.col(s) for s in STYLES[1:]), F.col(STYLES[0]))
+    return runs.select("run_id", "date", "total", *STYLES, common.alias("common"), (F.col("total") - common).alias("specific"))
 
 
 # ---------------------------------------------------------------- reference SQL
