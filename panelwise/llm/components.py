@@ -44,7 +44,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     around hubs. Rounds are stored, so a lost executor repeats one at most.
     """
     ship_package(edges.sparkSession)
-    edges, members, turn = _sparse(edges.select("a", "b").where("a <> b")), None, 0
+    # Edges often come from a Python step; stored first, no task runs two Python workers at once.
+    edges, members, turn = _sparse(materialize(edges.select("a", "b").where("a <> b"), "links")), None, 0
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
         joined = materialize(both.groupBy("a").agg(F.min(_order("b", turn)).alias("near")).select(
