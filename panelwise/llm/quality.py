@@ -23,8 +23,8 @@ DIGITS, STOPS, SPACES = b"0123456789", b".,;:?'\"()-", b" \t\r\x0b\x0c"
 SIGNS = bytes(c for c in range(33, 127) if c not in UPPER + LOWER + DIGITS + STOPS)
 #: Features of one line; those of the lines before and after follow them.
 FEATURES = ("upper", "signs", "digits", "stops", "repeated words", "repeated pairs", "word length", "short", "repeated line")
-#: Documents whose chains are worked out together.
-CHAINS = 256
+#: Documents whose chains are worked out together, and their lines when scoring; a longer chain goes alone.
+CHAINS, LINES = 256, 1 << 18
 
 
 def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -90,8 +90,9 @@ class LineModel:
         parts = [line_features(t or "") for t in texts]
         scores = np.zeros(len(texts))
         order = [i for i in np.argsort([len(p[0]) for p in parts], kind="stable") if len(parts[i][0])]
-        for at in range(0, len(order), CHAINS):
-            some = order[at:at + CHAINS]
+        while order:
+            together = max(1, min(CHAINS, LINES // len(parts[order[-1]][0])))
+            some, order = order[-together:], order[:-together]
             sizes = np.array([len(parts[i][0]) for i in some])
             node = np.zeros((len(some), sizes.max()))
             for row, i in enumerate(some):
