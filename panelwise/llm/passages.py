@@ -1,14 +1,16 @@
-"""Passages that repeat across documents, by content-defined chunking.
-
-A gear hash rolls over the bytes of each text and a chunk ends wherever it is
-small, so boundaries depend on the last few bytes only: text inserted before a
-passage shifts its chunks but does not change them. Chunks are matched by
-digest, and neighbouring repeated chunks of a document form a passage.
+"""Passages that repeat across documents, by the hashes of all windows of words.
+
+A stretch of ``min_words`` words repeats when another document has the same
+words in a row. Most stretches do not, so a first pass over all documents keeps
+only a sample: of the short word groups in a stretch, the one with the smallest
+hash. Equal stretches have equal samples, so comparing samples misses no
+repeated stretch, and the second pass compares whole stretches only where the
+sample occurs in several documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,73 +20,105 @@ from pyspark.sql import functions as F
 from panelwise.llm.shingles import range_hashes, word_ranges
 from panelwise.session import materialize, ship_package
 
-#: Random values of the gear hash, one per byte.
-GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype="u4")
-#: The hash covers this many bytes, a power of two.
-GEAR_BYTES = 16
+#: Rows that are handed to Spark at once.
+BATCH_ROWS = 100_000
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def chunk_ends(data: np.ndarray, mean_bytes: int) -> np.ndarray:
-    """Ends of the chunks of one text, the end of the text included."""
-    rolled, n = GEAR[data], 1
-    while n < GEAR_BYTES:
-        rolled[n:] += rolled[:-n] << np.uint32(n)
-        n *= 2
-    ends = np.flatnonzero(rolled[:-1] < (1 << 32) // mean_bytes) + 1
-    return np.append(ends, len(data))
+def _group_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each ``width`` consecutive words."""
+    n = max(0, len(words) - width + 1)
+    hashes = np.zeros(n, "u8")
+    for k in range(width):
+        hashes = hashes * _STEP + words[k:k + n]
+    return hashes
 
 
-def text_chunks(text: str, mean_bytes: int) -> tuple[np.ndarray, ...]:
-    """Digest, start, end (in characters) and number of words begun of each chunk."""
+def text_windows(text: str, min_words: int) -> tuple[np.ndarray, ...]:
+    """Hash, sample, start and end (in characters) of each ``min_words`` consecutive words."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-    ends = chunk_ends(data, mean_bytes)
-    starts = np.append(0, ends[:-1])
+    starts, ends = word_ranges(data)
+    words = range_hashes(data, starts, ends)
+    windows = _group_hashes(words, min_words)
+    width = (min_words + 1) // 2
+    groups = _group_hashes(words, width)
+    samples = groups[:len(windows)]
+    for k in range(1, min_words - width + 1):
+        samples = np.minimum(samples, groups[k:k + len(windows)])
     characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
-    words = np.searchsorted(word_ranges(data)[0], np.append(0, ends))
-    return range_hashes(data, starts, ends).view("i8"), characters[starts], characters[ends], np.diff(words)
+    return (windows.view("i8"), samples.view("i8"), characters[starts[:len(windows)]],
+            characters[ends[len(ends) - len(windows):]])
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 12, mean_bytes: int = 32) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = 12) -> DataFrame:
     """Passages of ``docs`` that other documents also have.
 
     Returns a row per passage and document: ``doc_id``, ``start`` and ``end``
-    (characters, end exclusive), ``n_words``, ``first_doc_id`` (smallest id
-    with its first chunk) and ``is_first`` (whether that is this document, so
-    that its copy stays). The ends of a passage lie up to a chunk inside the
-    text that is shared, so ``min_words`` should be well below the shortest
-    passage to find. Null and empty texts have no passages.
+    (characters, end exclusive), ``n_words``, ``first_doc_id`` and ``is_first``
+    (whether that is this document, so that its copy stays). Any ``min_words``
+    consecutive words of a passage occur in a row in ``first_doc_id``, and in no
+    document with a smaller id. Where the first document changes, a new passage
+    begins, which can overlap the one before. When all passages that are not
+    first are removed, each removed word still stands in some document.
+
+    Words are separated by ASCII white space. Null and empty texts have no passages.
     """
     ship_package(docs.sparkSession)
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows, size = [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                if text:
-                    parts = text_chunks(text, mean_bytes)
-                    rows.append((np.full(len(parts[0]), doc_id), *parts))
-                    size += len(parts[0])
-                if size > 100_000:
-                    yield _table(rows)
-                    rows, size = [], 0
-            if rows:
-                yield _table(rows)
-
-    chunks = materialize(docs.select("doc_id", "text").mapInPandas(
-        cut, "doc_id long, digest long, start int, end int, words int"), "chunks")
-    shared = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-              .where("first_doc_id < last").drop("last"))
-    in_text = Window.partitionBy("doc_id").orderBy("start")
-    return (chunks.join(shared, "digest")
-            .withColumn("breaks", F.coalesce(F.lag("end").over(in_text) != F.col("start"), F.lit(True)).cast("int"))
+    texts = docs.select("doc_id", "text").where("text != ''")
+
+    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _tables(("doc_id", "sample"), (
+            (doc_id, np.unique(text_windows(text, min_words)[1]))
+            for batch in batches for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _tables(("doc_id", "digest", "at", "start", "end"), (
+            (doc_id, *_sampled(text_windows(text, min_words), shared))
+            for batch in batches
+            for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["samples"], strict=True)))
+
+    samples = texts.mapInPandas(sample, "doc_id long, sample long")
+    found = samples.join(_in_several(samples, "sample"), "sample").groupBy("doc_id").agg(
+        F.collect_list("sample").alias("samples"))
+    windows = materialize(texts.join(found, "doc_id").select("doc_id", "text", "samples").mapInPandas(
+        compare, "doc_id long, digest long, at int, start int, end int"), "windows")
+    in_text = Window.partitionBy("doc_id").orderBy("at")
+    follows = (F.lag("at").over(in_text) == F.col("at") - 1) & (F.lag("first_doc_id").over(in_text) == F.col("first_doc_id"))
+    return (windows.join(_in_several(windows, "digest"), "digest")
+            .withColumn("breaks", (~F.coalesce(follows, F.lit(False))).cast("int"))
             .withColumn("passage", F.sum("breaks").over(in_text))
             .groupBy("doc_id", "passage").agg(
-                F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
-                F.min_by("first_doc_id", "start").alias("first_doc_id"))
-            .where(F.col("n_words") >= min_words).drop("passage")
+                F.min("start").alias("start"), F.max("end").alias("end"),
+                (F.count("*") + (min_words - 1)).alias("n_words"), F.first("first_doc_id").alias("first_doc_id"))
+            .drop("passage")
             .withColumn("is_first", F.col("doc_id") == F.col("first_doc_id")))
 
 
-def _table(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(dict(zip(("doc_id", "digest", "start", "end", "words"),
-                                 map(np.concatenate, zip(*rows, strict=True)), strict=True)))
+def _in_several(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that several documents have, each with the smallest id of these."""
+    return (rows.groupBy(key).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+            .where("first_doc_id < last").drop("last"))
+
+
+def _sampled(windows: tuple[np.ndarray, ...], shared: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hash, number, start and end of the windows whose sample is ``shared``."""
+    digests, samples, starts, ends = windows
+    at = np.flatnonzero(np.isin(samples, shared))
+    return digests[at], at, starts[at], ends[at]
+
+
+def _tables(names: tuple[str, ...], texts: Iterable[tuple]) -> Iterator[pd.DataFrame]:
+    """Tables of about ``BATCH_ROWS`` rows from a document id and columns for each text."""
+    parts, size = [], 0
+    for doc_id, *columns in texts:
+        parts.append((np.full(len(columns[0]), doc_id), *columns))
+        size += len(columns[0])
+        if size >= BATCH_ROWS:
+            yield _table(names, parts)
+            parts, size = [], 0
+    if size:
+        yield _table(names, parts)
+
+
+def _table(names: tuple[str, ...], parts: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*parts, strict=True)), strict=True)))

@@ -101,6 +101,30 @@ def test_repeated_passages_resist_shifts(spark):
     assert found.groupby("doc_id")["n_words"].sum().min() >= 50
 
 
+def some_words(rng, n):
+    return ["".join(chr(97 + c) for c in rng.integers(0, 26, rng.integers(1, 9))) for _ in range(n)]
+
+
+def test_first_copy_of_a_passage_is_one_that_holds_it(spark):
+    # Documents 0 to 39 have five neighbouring words each of the passage that documents 50 and 51 share.
+    rng = np.random.default_rng(3)
+    shared = some_words(rng, 44)
+    pieces = [some_words(rng, 20) + shared[i:i + 5] + some_words(rng, 20) for i in range(40)]
+    copies = [some_words(rng, 9) + shared + some_words(rng, 9) for _ in range(2)]
+    texts = {**dict(enumerate(map(" ".join, pieces))), 50: " ".join(copies[0]), 51: " ".join(copies[1])}
+    found = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).toPandas()
+    assert {(r.doc_id, texts[r.doc_id][r.start:r.end], r.n_words, r.first_doc_id, r.is_first) for r in found.itertuples()} == {
+        (50, " ".join(shared), 44, 50, True), (51, " ".join(shared), 44, 50, False)}
+
+
+def test_pieces_shared_with_different_documents_are_no_passage(spark):
+    rng = np.random.default_rng(4)
+    whole = some_words(rng, 200)
+    texts = [" ".join(some_words(rng, 5) + whole[i:i + 11] + some_words(rng, 5)) for i in range(190)]
+    rows = spark.createDataFrame(list(enumerate([*texts, " ".join(whole)])), "doc_id long, text string")
+    assert passages.repeated_passages(rows).count() == 0
+
+
 def test_empty_tables(spark):
     assert embedding_dedup.link_vectors(spark.createDataFrame([], VECTORS)).count() == 0
     none = spark.createDataFrame([], "doc_id long, text string")
