@@ -125,6 +125,15 @@ def test_pieces_shared_with_different_documents_are_no_passage(spark):
     assert passages.repeated_passages(rows).count() == 0
 
 
+def test_short_and_periodic_passages_are_found_whole(spark):
+    rng = np.random.default_rng(5)
+    shared = [some_words(rng, 12) for _ in range(60)] + [["again", "and", f"again{i}"] * 8 for i in range(20)]
+    texts = [" ".join(some_words(rng, 6) + words + some_words(rng, 6)) for words in shared for _ in range(2)]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).toPandas()
+    assert {(r.doc_id, texts[r.doc_id][r.start:r.end], r.first_doc_id) for r in found.itertuples()} == {
+        (i, " ".join(shared[i // 2]), i // 2 * 2) for i in range(len(texts))}
+
+
 def test_empty_tables(spark):
     assert embedding_dedup.link_vectors(spark.createDataFrame([], VECTORS)).count() == 0
     none = spark.createDataFrame([], "doc_id long, text string")
