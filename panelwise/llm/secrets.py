@@ -1,14 +1,16 @@
 """Credentials in texts: known forms, and random strings by token efficiency.
 
 A vocabulary learned from ordinary text needs few tokens for words and many for
-random strings. Strings with few characters per token are reported, unless they
-are digests, numbers or identifiers made of words.
+random strings. Strings with few characters per token are reported, also where
+signs join them to words as in paths and queries, unless they are digests,
+numbers or identifiers made of words.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
+import math
 import re
 from collections.abc import Iterator
 
@@ -35,9 +37,13 @@ ASSIGN = re.compile("(" + "|".join(map(_any_case, NAMES)) + r""")["']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-#: Digests and UUIDs, and identifiers: words and short numbers joined by signs or capitals.
-ORDINARY = re.compile(
-    r"[0-9a-fA-F]{32,128}|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|([A-Z]?[a-z]{3,}|[A-Z]{3,}|[0-9]{1,4}|[+/_=-])+")
+#: Digests and UUIDs.
+DIGEST = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9a-fA-F]{32,128}")
+#: What signs join in such a string, and the signs.
+PART = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])|[A-Za-z0-9]+|[+/_=-]+")
+#: The form of identifiers: words and short numbers joined by signs or capitals.
+IDENTIFIER = re.compile(r"([A-Z]?[a-z]{3,}|[A-Z]{3,}|[0-9]{1,4}|[+/_=-])+")
+LETTERS = re.compile(r"[A-Za-z]+")
 
 
 @functools.lru_cache(maxsize=1)
@@ -56,13 +62,58 @@ def find_spans(text: str, vocabulary: tiktoken.Encoding, max_ratio: float) -> li
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
     known = list(spans)
     for m in STRING.finditer(text):
-        mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-        if (mixed and not ORDINARY.fullmatch(m[0]) and not any(a < m.end() and m.start() < b for a, b, _ in known)
-                and len(m[0]) / len(vocabulary.encode_ordinary(m[0])) <= max_ratio):
-            spans.append((*m.span(), "random"))
+        at = m.start()
+        for start, end in [*(k[:2] for k in sorted(known) if k[0] < m.end() and at < k[1]), (m.end(), m.end())]:
+            spans += [(at + a, at + b, "random") for a, b in random_parts(text[at:start], vocabulary, max_ratio)]
+            at = max(at, end)
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def is_random(string: str, vocabulary: tiktoken.Encoding, max_ratio: float) -> bool:
+    """Whether a string takes many tokens, and its letters too if it could be an identifier."""
+    def dense(part: str) -> bool:
+        return len(part) <= max_ratio * len(vocabulary.encode_ordinary(part))
+
+    if len(string) < 20 or DIGEST.fullmatch(string) or not LETTERS.search(string) or not dense(string):
+        return False
+    if any(c.isdigit() for c in string) and not IDENTIFIER.fullmatch(string):
+        return True
+    words = LETTERS.findall(string)
+    letters = sum(map(len, words))
+    return 2 * letters >= len(string) and letters <= max_ratio * sum(len(vocabulary.encode_ordinary(w)) for w in words)
+
+
+def random_parts(string: str, vocabulary: tiktoken.Encoding, max_ratio: float) -> list[tuple[int, int]]:
+    """Where a string is random: all of it, or else stretches of the parts that signs join.
+
+    A part counts by how many tokens it takes beyond those of ordinary text, and
+    a stretch ends where its sum is largest, so words around it are left out.
+    """
+    if len(string) < 20:
+        return []
+    if is_random(string, vocabulary, max_ratio):
+        return [(0, len(string))]
+    parts = [m.span() for m in PART.finditer(string)]
+    excess = [-math.inf if DIGEST.fullmatch(string, a, b) else max_ratio * len(vocabulary.encode_ordinary(string[a:b])) - (b - a)
+              for a, b in parts]
+    found, first = [], 0
+    while first < len(parts):
+        last, most, total = first, -1, 0
+        for i in range(first, len(parts) if string[parts[first][0]].isalnum() else first):
+            total += excess[i]
+            if total < 0:
+                break
+            if total > most and string[parts[i][0]].isalnum():
+                last, most = i, total
+        if most >= 0:
+            start, end = parts[first][0], parts[last][1]
+            with_signs = (max(0, start - 1), min(len(string), end + 1))  # a key can begin or end with a sign
+            whole = [(a, b) for a, b in ((start, end), with_signs) if is_random(string[a:b], vocabulary, max_ratio)]
+            found += whole[:1] or [(a, b) for a, b in parts[first:last + 1] if is_random(string[a:b], vocabulary, max_ratio)]
+        first = last + 1
+    return found
+
+
 def scan(docs: DataFrame, vocabulary_file: str, max_ratio: float = 1.9, mask: str = "[secret]") -> DataFrame:
     """Find secrets in ``text`` and mask them.
 
