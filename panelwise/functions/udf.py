@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise.session import ship_package
@@ -65,7 +65,14 @@ def custom_multi_factor(df: DataFrame, fn: Callable[..., dict], inputs: Sequence
         return pd.concat(results) if results else pd.DataFrame(columns=["_key", "_session", *[f"_out_{i}" for i in range(len(outputs))]])
 
     schema = f"_key {key_type}, _session long, " + ", ".join(f"_out_{i} double" for i in range(len(outputs)))
-    found = cells.withColumn("block", F.explode(reach)).groupBy("block").applyInPandas(run, schema)
+    rows = wanted_rows(cells.withColumn("block", F.explode(reach)), block)
+    found = rows.groupBy("block").applyInPandas(run, schema)
     joined = df.join(found, (F.col(key) == F.col("_key")) & (F.col(session) == F.col("_session")), "left")
     finite = [F.when(F.abs(f"_out_{i}") < float("inf"), F.col(f"_out_{i}")).alias(o) for i, o in enumerate(outputs)]
     return joined.select(*[df[c] for c in df.columns if c not in outputs], *finite)
+
+
+def wanted_rows(rows: DataFrame, block: int) -> DataFrame:
+    """The rows of assets that are ``seen`` in a session of their block itself, not only in the window before it."""
+    own = F.col("seen") & (F.floor(F.col("session") / block) == F.col("block"))
+    return rows.withColumn("wanted", F.max(own).over(Window.partitionBy("block", "key"))).where("wanted").drop("wanted")

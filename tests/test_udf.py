@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from panelwise.functions.udf import custom_factor, custom_multi_factor
+from panelwise.functions.udf import custom_factor, custom_multi_factor, wanted_rows
 
 
 def panel(spark):
@@ -69,3 +69,12 @@ def test_function_sees_all_assets_of_a_session(spark):
             mean = np.mean(list(sums.values())) if sums else None
             for t in closes:
                 assert (got[t, s] is None) if t not in sums else np.isclose(got[t, s], sums[t] - mean)
+
+
+def test_only_assets_seen_in_a_block_are_grouped(spark):
+    # Blocks of ten sessions; "b" is seen only before block 1 and "c" never.
+    rows = [(key, session, key == "a" or (key == "b" and session < 10), session // 10 + later)
+            for key in "abc" for session in range(5, 20) for later in (0, 1)]
+    kept = wanted_rows(spark.createDataFrame(rows, "key string, session long, seen boolean, block long"), 10).collect()
+    assert sorted({(r["block"], r["key"]) for r in kept}) == [(0, "a"), (0, "b"), (1, "a")]
+    assert len(kept) == 5 + 5 + 15
