@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.llm import (
     embedding_dedup,
+    fill_middle,
+    licenses,
     minhash_dedup,
     mixing,
     packing,
@@ -17,9 +20,11 @@ from panelwise.llm import (
     secrets,
     token_files,
     toxicity,
+    vector_codes,
     vector_search,
 )
 from panelwise.llm.labels import held_out
+from panelwise.operators.joins import small_side
 
 
 def _tokenizer(name: str) -> str:
@@ -91,3 +96,41 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return toxicity.score(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def fill_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text rearranged to fill its middle: cuts, form, and digests of the new text and of the one rebuilt from it."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return fill_middle.restore(fill_middle.fill_in_middle(docs), hashed=True).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.col("restored").alias("restored_sha256"))
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as four bytes, with its squared error and that of its label."""
+    done = vector_codes.compress(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    rows = done.rows.select("vec_id", "label", F.lower(F.hex("codes")).alias("code"),
+                            F.aggregate("distances", F.lit(0).cast("long"), lambda a, b: a + b).alias("error"))
+    by_label = rows.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(map(str, done.codebooks.ravel().tolist()))
+    return rows.join(small_side(by_label), F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def license_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document names a public licence, and all licences whose notices it holds."""
+    return license_rows(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def license_rows(docs: DataFrame) -> DataFrame:
+    """Counts, places and labels of licence phrases, and the labels of all notices found."""
+    found = licenses.find_licenses(docs).withColumn(
+        "base", F.filter("found", lambda f: f["template"] < len(licenses.PHRASES)))
+    places = F.flatten("base.places")
+    return found.select(
+        "doc_id", "n_words", F.size(places).cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), _labels("base").alias("base_labels"), _labels("found").alias("labels"),
+        F.coalesce(F.array_max("found.share"), F.lit(0.0)).alias("score"))
+
+
+def _labels(found: str) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(F.col(found)["label"])), ",")

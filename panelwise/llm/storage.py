@@ -33,3 +33,9 @@ def broadcast_file(spark: SparkSession, path: str):
     """The bytes of a small local file (a vocabulary), sent to every executor."""
     with open(path, "rb") as source:
         return spark.sparkContext.broadcast(source.read())
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the same run has written and no longer reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
