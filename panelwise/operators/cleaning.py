@@ -3,7 +3,8 @@
 Each rule is a DataFrame -> DataFrame function. Rules that look at an
 asset's history use windows partitioned by the asset, so a chain of them
 shares one shuffle. Where a vendor loader would print a warning, rules here
-return the offending rows as a table instead.
+return the offending rows as a table instead, and rows ``under_review`` are
+tagged with the rule that rejects them instead of dropped.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from panelwise.operators.calendar import Calendar
 
@@ -31,11 +33,49 @@ def keep_best(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return out.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
-def dedupe_bars(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the first row per asset and date by an explicit order
-    (``row_number() == 1``; ``dropDuplicates`` would not be deterministic)."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+#: Column of rows under review: the rule that rejected a row, null while it is kept.
+REJECTED = "rejected"
+
+
+def under_review(df: DataFrame) -> DataFrame:
+    """Rows that the rules below tag with their name instead of dropping them.
+
+    Each rule judges only what earlier ones left, so the rows kept are the same
+    as without a review, and every other row names the rule that rejected it.
+    """
+    return df.withColumn(REJECTED, F.lit(None).cast("string"))
+
+
+def kept_rows(df: DataFrame) -> DataFrame:
+    """The rows that passed a review."""
+    return df.where(F.col(REJECTED).isNull()).drop(REJECTED)
+
+
+def rejected_rows(df: DataFrame, key: str, date_col: str) -> DataFrame:
+    """The rows that failed a review: ``asset``, ``date`` and ``reason``."""
+    return df.where(F.col(REJECTED).isNotNull()).select(
+        F.col(key).cast("string").alias("asset"), F.col(date_col).alias("date"), F.col(REJECTED).alias("reason"))
+
+
+def _asset(df: DataFrame, key: str) -> WindowSpec:
+    """The rows of an asset that no rule has rejected yet."""
+    return Window.partitionBy(key, F.col(REJECTED).isNull()) if REJECTED in df.columns else Window.partitionBy(key)
+
+
+def _keep(df: DataFrame, rule: str, keep: Column) -> DataFrame:
+    if REJECTED not in df.columns:
+        return df.where(keep)
+    failed = F.when(~F.coalesce(keep, F.lit(False)), F.lit(rule))
+    return df.withColumn(REJECTED, F.coalesce(REJECTED, failed))
+
+
+def between_days(df: DataFrame, date_col: str, start=None, end=None) -> DataFrame:
+    """The rows dated from ``start`` to ``end``, both inclusive and optional."""
+    if start is not None:
+        df = df.where(F.col(date_col) >= F.lit(start).cast("date"))
+    if end is not None:
+        df = df.where(F.col(date_col) <= F.lit(end).cast("date"))
+    return df
 
 
 def abnormal_returns(df: DataFrame, key: str, date_col: str, price: str, thresh: float = 3.0) -> DataFrame:
@@ -55,17 +95,16 @@ def abnormal_returns(df: DataFrame, key: str, date_col: str, price: str, thresh:
 def trim_unnamed_head(df: DataFrame, key: str, date_col: str, name_col: str) -> DataFrame:
     """Drop rows before the asset's first non-null name, and assets that
     never have one. Later null names stay."""
-    upto = Window.partitionBy(key).orderBy(date_col).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn("_named", F.count(name_col).over(upto)).where(F.col("_named") > 0).drop("_named")
+    upto = _asset(df, key).orderBy(date_col).rowsBetween(Window.unboundedPreceding, 0)
+    return _keep(df.withColumn("_named", F.count(name_col).over(upto)), "unnamed", F.col("_named") > 0).drop("_named")
 
 
 def exclude_exchanges(df: DataFrame, key: str, date_col: str, exch_col: str,
                       excluded: Sequence[str]) -> DataFrame:
     """Drop a whole asset when its earliest row's exchange is in ``excluded``."""
-    first_exch = F.min_by(F.col(exch_col), F.col(date_col)).over(Window.partitionBy(key))
-    return (df.withColumn("_first_exch", first_exch)
-            .where(F.col("_first_exch").isNull() | ~F.col("_first_exch").isin(list(excluded)))
-            .drop("_first_exch"))
+    first_exch = F.min_by(F.col(exch_col), F.col(date_col)).over(_asset(df, key))
+    wanted = F.col("_first_exch").isNull() | ~F.col("_first_exch").isin(list(excluded))
+    return _keep(df.withColumn("_first_exch", first_exch), "exchange", wanted).drop("_first_exch")
 
 
 def relocate_closed_day(df: DataFrame, key: str, date_col: str, moves: Mapping,
@@ -76,11 +115,12 @@ def relocate_closed_day(df: DataFrame, key: str, date_col: str, moves: Mapping,
     for frm, to in moves.items():
         frm_c, to_c = F.lit(frm).cast("date"), F.lit(to).cast("date")
         src = F.max(F.when(F.col(date_col) == frm_c, F.struct(*[F.col(c) for c in cols]))) \
-            .over(Window.partitionBy(key))
+            .over(_asset(out, key))
         out = out.withColumn("_moved", src)
         hit = (F.col(date_col) == to_c) & F.col("_moved").isNotNull()
         out = out.select(*[F.when(hit, F.col(f"_moved.{c}")).otherwise(F.col(c)).alias(c) if c in cols
-                           else F.col(c) for c in df.columns]).where(F.col(date_col) != frm_c)
+                           else F.col(c) for c in df.columns])
+        out = _keep(out, "closed_day", F.col(date_col) != frm_c)
     return out
 
 
@@ -97,41 +137,42 @@ def coverage_filter(df: DataFrame, key: str, date_col: str, calendar: Calendar,
                     min_ratio: float = 0.5) -> DataFrame:
     """Drop assets whose row count is below ``min_ratio`` times the number of
     sessions between their first and last date (inclusive)."""
-    asset = Window.partitionBy(key)
+    asset = _asset(df, key)
     b = with_session_bounds(df, date_col, calendar)
     n_rows = F.count(F.lit(1)).over(asset)
     # sessions in [first, last] = fl(last) - lt(first)
     n_sess = F.max("_fl").over(asset) - F.min("_lt").over(asset)
     b = b.withColumn("_n_rows", n_rows).withColumn("_n_sess", n_sess)
-    return b.where(F.col("_n_rows") >= F.lit(min_ratio) * F.col("_n_sess")).drop("_fl", "_lt", "_n_rows", "_n_sess")
+    covered = F.col("_n_rows") >= F.lit(min_ratio) * F.col("_n_sess")
+    return _keep(b, "coverage", covered).drop("_fl", "_lt", "_n_rows", "_n_sess")
 
 
 def day_gap_filter(df: DataFrame, key: str, date_col: str, max_missing: int = 20) -> DataFrame:
     """Drop assets whose calendar days from first to last date, inclusive,
     exceed their row count by more than ``max_missing`` (every-day calendars)."""
-    asset = Window.partitionBy(key)
+    asset = _asset(df, key)
     days = F.datediff(F.max(date_col).over(asset), F.min(date_col).over(asset)) + 1
     out = df.withColumn("_missing", days - F.count(F.lit(1)).over(asset))
-    return out.where(F.col("_missing") <= max_missing).drop("_missing")
+    return _keep(out, "coverage", F.col("_missing") <= max_missing).drop("_missing")
 
 
 def trim_delisting_tail(df: DataFrame, key: str, date_col: str, calendar: Calendar) -> DataFrame:
     """If the asset's missing sessions form exactly one run that ends just
     before its last row, drop its last two rows."""
     b = with_session_bounds(df, date_col, calendar)
-    w = Window.partitionBy(key).orderBy(date_col)
-    asset = Window.partitionBy(key)
+    asset = _asset(df, key)
+    w = asset.orderBy(date_col)
     # Sessions strictly between this row and the last one that is itself a session; a row
     # dated off the calendar doesn't cut a run of missing sessions in two.
     on_session = F.col("_fl") > F.col("_lt")
     before = F.last(F.when(on_session, F.col("_fl")), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     b = b.withColumn("_gap", F.coalesce(F.col("_lt") - before, F.lit(0))).withColumn("_on", on_session)
     b = b.withColumn("_runs", F.sum(F.when((F.col("_gap") > 0) & F.col("_on"), 1).otherwise(0)).over(asset))
-    b = b.withColumn("_rn_desc", F.row_number().over(Window.partitionBy(key).orderBy(F.col(date_col).desc())))
+    b = b.withColumn("_rn_desc", F.row_number().over(asset.orderBy(F.col(date_col).desc())))
     last_gap = F.max(F.when(F.col("_rn_desc") == 1, F.col("_gap"))).over(asset)
     b = b.withColumn("_last_gap", last_gap)
     tail = (F.col("_runs") == 1) & (F.col("_last_gap") > 0)
-    return (b.where(~(tail & (F.col("_rn_desc") <= 2)))
+    return (_keep(b, "delisting_tail", ~(tail & (F.col("_rn_desc") <= 2)))
             .drop("_fl", "_lt", "_gap", "_runs", "_rn_desc", "_last_gap", "_on"))
 
 
@@ -262,12 +303,7 @@ def trim_true_start(df: DataFrame, key: str, date_col: str, starts: Mapping,
     spark = spark or df.sparkSession
     st = spark.createDataFrame([(k, v) for k, v in starts.items()], f"{key} string, _start date")
     j = df.join(F.broadcast(st), key, "left")  # a parameter map: bounded by what the caller passes
-    return j.where(F.col("_start").isNull() | (F.col(date_col) >= F.col("_start"))).drop("_start")
-
-
-def normalize_bars(df: DataFrame, mapping: Mapping[str, Column | str], keep: Sequence[str] = ()) -> DataFrame:
-    """Vendor columns to the bar layout: ``mapping`` is output name -> column."""
-    return df.select(*keep, *[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
+    return _keep(j, "before_start", F.col("_start").isNull() | (F.col(date_col) >= F.col("_start"))).drop("_start")
 
 
 def filter_listings(df: DataFrame, min_rows: int, table: str = "SEP",

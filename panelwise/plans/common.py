@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.operators.calendar import Calendar
+from panelwise.sources.intake import take_in
 from panelwise.sources.sep import sep_panel, sep_panel_since
 from panelwise.sources.tables import read_table
 
@@ -16,14 +18,19 @@ class TableSet:
     """The tables of one folder (``<name>.parquet``) and derived frames.
 
     The exchange calendar is the ordered distinct dates of ``index_quotes``.
+    ``files`` maps table names to vendors' text files that take their place;
+    their malformed records are in ``malformed``, by table name.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, files: Mapping[str, str] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        delivered = {name: take_in(spark, name, path) for name, path in (files or {}).items()}
+        self.delivered = {name: d.accepted for name, d in delivered.items()}
+        self.malformed = {f"malformed_{name}": d.rejected for name, d in delivered.items()}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        return self.delivered[name] if name in self.delivered else read_table(self.spark, self.tables_dir, name)
 
     @cached_property
     def calendar(self) -> Calendar:

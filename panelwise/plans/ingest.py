@@ -8,7 +8,7 @@ returned frame has the lineage of a table scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +31,16 @@ SEP_BAR_COLUMNS = ["sid", "ticker", "date", *BAR_FIELDS]
 
 
 # ---------------------------------------------------------------- SEP
-def ingest_sep_bundle(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    """Ingest the SEP dump into a bundle folder and return its bars."""
-    t = TableSet(spark, tables_dir)
+def ingest_sep_bundle(spark: SparkSession, tables_dir: str, start=None, end=None,
+                      files: Mapping[str, str] | None = None) -> DataFrame:
+    """Ingest the SEP dump into a bundle folder and return its bars.
+
+    ``files`` gives the path of the vendor's CSV dump (``{"sep_prices": path}``)
+    to read instead of the table; its malformed records go into the bundle's reports.
+    """
+    t = TableSet(spark, tables_dir, files)
     bundle = sep_bundle(t.table("sep_prices"), t.calendar, start, end, reuse=materialize)
+    bundle.reports.update(t.malformed)
     folder = write_bundle(bundle, new_work_dir(spark, "sep-bundle"))
     return read_bundle(spark, folder, SEP_BAR_COLUMNS)["bars"]
 
@@ -72,8 +78,10 @@ def sep_revision_upsert(spark: SparkSession, tables_dir: str, cutoff="2017-01-10
 
 
 # ---------------------------------------------------------------- CRSP
-def _crsp(t: TableSet, reuse=as_is):
-    return crsp.crsp_bundle(t.table("crsp_daily"), t.calendar, reuse)
+def _crsp(t: TableSet, reuse=as_is, start=None, end=None):
+    bundle = crsp.crsp_bundle(t.table("crsp_daily"), t.calendar, reuse, start, end)
+    bundle.reports.update(t.malformed)
+    return bundle
 
 
 def calendar_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,14 +90,19 @@ def calendar_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _calendar_audit(crsp.crsp_rows(t.table("crsp_daily")), "permno", "date", t.calendar)
 
 
-def ingest_crsp_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the security file into a bundle folder and return its bars."""
-    bundle = _crsp(TableSet(spark, tables_dir), reuse=materialize)
-    folder = write_bundle(bundle, new_work_dir(spark, "crsp-bundle"))
+def ingest_crsp_bundle(spark: SparkSession, tables_dir: str, start=None, end=None,
+                       files: Mapping[str, str] | None = None) -> DataFrame:
+    """Clean the security file (the table, or a CSV dump in ``files``) into a
+    bundle folder and return its bars."""
+    folder = _crsp_folder(TableSet(spark, tables_dir, files), start, end)
     cols = ["sid", "permno", "date", *BAR_FIELDS]
     return read_bundle(spark, folder, cols)["bars"]
 
 
+def _crsp_folder(t: TableSet, start=None, end=None) -> str:
+    return write_bundle(_crsp(t, materialize, start, end), new_work_dir(t.spark, "crsp-bundle"))
+
+
 def crsp_dividends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cash dividends of the securities that survive ingestion."""
     return _crsp(TableSet(spark, tables_dir)).dividends
@@ -122,28 +135,48 @@ def every_day_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crypto.every_day_sessions(TableSet(spark, tables_dir).table("coin_prices"))
 
 
-def _coin_bundle(t: TableSet, reuse=as_is, starts=None):
-    return crypto.crypto_bundle(t.table("coin_prices"), starts, reuse=reuse)
+def _coin_bundle(t: TableSet, reuse=as_is, starts=None, start=None, end=None):
+    bundle = crypto.crypto_bundle(t.table("coin_prices"), starts, reuse=reuse, start=start, end=end)
+    bundle.reports.update(t.malformed)
+    return bundle
 
 
-def ingest_crypto_bundle(spark: SparkSession, tables_dir: str, starts: dict | None = None) -> DataFrame:
+def ingest_crypto_bundle(spark: SparkSession, tables_dir: str, starts: dict | None = None, start=None, end=None,
+                         files: Mapping[str, str] | None = None) -> DataFrame:
     """Coin prices into a bundle folder on an every-day grid; returns the bars.
 
-    ``starts`` maps symbols to the dates from which their prices are real.
+    ``starts`` maps symbols to the dates from which their prices are real;
+    ``files`` can name a folder with one CSV per coin to read instead of the table.
     """
-    bundle = _coin_bundle(TableSet(spark, tables_dir), reuse=materialize, starts=starts)
-    folder = write_bundle(bundle, new_work_dir(spark, "crypto-bundle"))
+    folder = _coin_folder(TableSet(spark, tables_dir, files), starts, start, end)
     return read_bundle(spark, folder, ["sid", "symbol", "date", *crypto.COIN_FIELDS])["bars"]
 
 
+def _coin_folder(t: TableSet, starts: dict | None = None, start=None, end=None) -> str:
+    return write_bundle(_coin_bundle(t, materialize, starts, start, end), new_work_dir(t.spark, "crypto-bundle"))
+
+
+def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every security and coin row that ingestion leaves out, and the rule that rejected it.
+
+    Both bundles are written, each with the table of its rejects beside the bars;
+    the bars' source rows and the rejects make up the whole price table.
+    """
+    t = TableSet(spark, tables_dir)
+    parts = [spark.read.parquet(f"{folder}/reports/rejects").select(F.lit(source).alias("source"), "asset", "date", "reason")
+             for source, folder in (("crsp", _crsp_folder(t)), ("coin", _coin_folder(t)))]
+    return parts[0].unionByName(parts[1])
+
+
 def _metrics(t: TableSet) -> DataFrame:
     return crypto.coin_metrics(t.table("coin_metrics"), crypto.known_symbols(t.table("coin_prices")))
 
 
-def ingest_coin_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-coin metric files into one stored metric table (read back)."""
+def ingest_coin_metrics(spark: SparkSession, tables_dir: str, files: Mapping[str, str] | None = None) -> DataFrame:
+    """Per-coin metrics (the table, or a folder of CSV files in ``files``) into
+    one stored metric table, read back."""
     folder = new_work_dir(spark, "coin-metrics")
-    _metrics(TableSet(spark, tables_dir)).write.parquet(folder)
+    _metrics(TableSet(spark, tables_dir, files)).write.parquet(folder)
     return spark.read.parquet(folder).select("symbol", "ts", "marketcap_dominance")
 
 
@@ -177,11 +210,11 @@ def nasdaq_sector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fundamentals
 def ingest_sf1_filings(spark: SparkSession, tables_dir: str, fields: Sequence[str] = SF1_FIELDS,
-                       dimensions: Sequence[str] = SF1_DIMENSIONS) -> DataFrame:
-    """Stage quarterly fundamentals into the filings table (stored, with the
-    list of dropped tickers) and return the stored filings, with a column per
-    field and dimension."""
-    t = TableSet(spark, tables_dir)
+                       dimensions: Sequence[str] = SF1_DIMENSIONS, files: Mapping[str, str] | None = None) -> DataFrame:
+    """Stage quarterly fundamentals (the table, or a CSV dump in ``files``) into
+    the filings table (stored, with the list of dropped tickers) and return the
+    stored filings, with a column per field and dimension."""
+    t = TableSet(spark, tables_dir, files)
     filings, dropped = stage_filings(t.table("sf1_fundamentals"), t.table("sep_prices").select("ticker"),
                                       fields, dimensions)
     folder = new_work_dir(spark, "filings")

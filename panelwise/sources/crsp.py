@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from panelwise.operators.calendar import Calendar
-from panelwise.operators.cleaning import (calendar_audit, coverage_filter, exclude_exchanges, extract_splits,
-                                          extreme_splits, keep_best, relocate_closed_day, trim_delisting_tail,
-                                          trim_unnamed_head)
+from panelwise.operators.cleaning import (between_days, calendar_audit, coverage_filter, exclude_exchanges, extract_splits,
+                                          extreme_splits, keep_best, kept_rows, rejected_rows, relocate_closed_day,
+                                          trim_delisting_tail, trim_unnamed_head, under_review)
 from panelwise.session import as_is
 from panelwise.sources.sep import PriceBundle, assign_sids, exchanges_table
-from panelwise.sources.tables import read_csv
 
 CRSP_SCHEMA = StructType([
     StructField("date", DateType()),
@@ -61,15 +60,6 @@ EXCLUDED_EXCHANGES = ("X",)
 CRSP_EXCHANGES = [("N", "NYSE", "US"), ("Q", "NASDAQ", "US"), ("A", "AMEX", "US"), ("X", "OTHER", "US")]
 
 
-def read_crsp_dump(spark: SparkSession, path: str) -> DataFrame:
-    """The vendor CSV (upper-case headers such as ``PERMNO``) with its declared schema."""
-    raw = spark.read.option("header", True).option("nullValue", "NA").csv(path)
-    renamed = raw.select(*[F.col(f"`{c}`").alias(c.lower()) for c in raw.columns])
-    cols = [F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in renamed.columns
-            else F.lit(None).cast(f.dataType).alias(f.name) for f in CRSP_SCHEMA.fields]
-    return renamed.select(*cols)
-
-
 def crsp_rows(raw: DataFrame, by_permno: bool = True) -> DataFrame:
     """One row per (permno, date): exact repeats count once.
 
@@ -90,7 +80,8 @@ def moved_rows(rows: DataFrame) -> DataFrame:
 
 
 def clean_rows(rows: DataFrame, calendar: Calendar) -> DataFrame:
-    """The ordered cleaning rules; returns the kept rows with all columns."""
+    """The ordered cleaning rules; returns the kept rows with all columns (of
+    rows ``under_review`` all, tagged)."""
     r = trim_unnamed_head(rows, "permno", "date", "tsymbol")
     r = exclude_exchanges(r, "permno", "date", "primexch", EXCLUDED_EXCHANGES)
     r = moved_rows(r)
@@ -116,14 +107,16 @@ def crsp_dividends(actions: DataFrame) -> DataFrame:
         F.col("rcrddt").alias("record_date"), F.col("paydt").alias("pay_date"), F.col("divamt").alias("amount"))
 
 
-def crsp_bundle(raw: DataFrame, calendar: Calendar,
-                reuse: Callable[[DataFrame], DataFrame] = as_is) -> PriceBundle:
+def crsp_bundle(raw: DataFrame, calendar: Calendar, reuse: Callable[[DataFrame], DataFrame] = as_is,
+                start=None, end=None) -> PriceBundle:
     """Bars (sid, permno, date, OHLCV), assets, dividends, splits and the
-    calendar-audit and extreme-split reports. ``reuse`` is applied to the
-    de-duplicated rows and to the cleaned rows, which several outputs read
-    (``session.materialize`` computes each once)."""
-    rows = reuse(crsp_rows(raw, by_permno=False))
-    kept = reuse(clean_rows(rows, calendar))
+    calendar-audit, extreme-split and reject reports. Only rows from ``start``
+    to ``end`` are ingested. ``reuse`` is applied to the de-duplicated rows and
+    to the judged rows, which several outputs read (``session.materialize``
+    computes each once)."""
+    rows = reuse(between_days(crsp_rows(raw, by_permno=False), "date", start, end))
+    judged = reuse(clean_rows(under_review(rows), calendar))
+    kept = kept_rows(judged)
     sids = assign_sids(kept, "permno")
     bars = kept.join(sids, "permno").select(
         "sid", "permno", "date", F.col("openprc").alias("open"), F.col("askhi").alias("high"),
@@ -135,4 +128,5 @@ def crsp_bundle(raw: DataFrame, calendar: Calendar,
         bars=bars, assets=crsp_assets(kept, sids), dividends=crsp_dividends(actions), splits=splits,
         exchanges=exchanges_table(raw.sparkSession, CRSP_EXCHANGES),
         reports={"calendar_audit": calendar_audit(rows, "permno", "date", calendar),
-                 "extreme_splits": extreme_splits(splits)})
+                 "extreme_splits": extreme_splits(splits),
+                 "rejects": rejected_rows(judged, "permno", "date")})

@@ -8,31 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from panelwise.operators.align import align_null
 from panelwise.operators.calendar import utc_date, utc_midnight
-from panelwise.operators.cleaning import day_gap_filter, keep_best, rescale_prices, trim_true_start
+from panelwise.operators.cleaning import (between_days, day_gap_filter, keep_best, kept_rows, rejected_rows, rescale_prices,
+                                          trim_true_start, under_review)
 from panelwise.operators.joins import densify
 from panelwise.session import as_is
 from panelwise.sources.sep import PriceBundle, assign_sids, exchanges_table
 
 COIN_FIELDS = ("open", "high", "low", "close", "volume")
-COIN_SCHEMA = StructType([StructField("timestamp", TimestampType()),
-                          *[StructField(f, DoubleType()) for f in COIN_FIELDS]])
-METRIC_SCHEMA = StructType([StructField("timestamp", TimestampType()),
-                            StructField("marketcap_dominance", DoubleType())])
-
-
-def read_coin_dir(spark: SparkSession, folder: str) -> DataFrame:
-    """One CSV per coin (``<SYMBOL>.csv``) -> file_name, ts, OHLCV. Empty
-    files contribute no rows."""
-    raw = (spark.read.option("header", True).option("nullValue", "NA").option("pathGlobFilter", "*.csv")
-           .csv(folder).select("*", F.col("_metadata.file_name").alias("file_name")))
-    return raw.select("file_name", F.col("timestamp").try_cast("timestamp").alias("ts"),
-                      *[F.col(c).try_cast("double").alias(c) for c in COIN_FIELDS])
 
 
 def symbol_of(file_name: str = "file_name"):
@@ -49,13 +36,17 @@ def coin_rows(raw: DataFrame) -> DataFrame:
 
 
 def crypto_bundle(raw: DataFrame, starts: Mapping | None = None, max_missing: int = 20,
-                  floor: float = 10.0, reuse: Callable[[DataFrame], DataFrame] = as_is) -> PriceBundle:
+                  floor: float = 10.0, reuse: Callable[[DataFrame], DataFrame] = as_is,
+                  start=None, end=None) -> PriceBundle:
     """Bars on an every-day grid from each coin's first to last day (gaps
     null), gappy coins dropped, tiny prices rescaled by powers of two.
-    ``reuse`` is applied to the kept rows, which bars, ids and assets read."""
-    rows = coin_rows(raw)
-    rows = trim_true_start(rows, "symbol", "date", starts or {})
-    rows = reuse(day_gap_filter(rows, "symbol", "date", max_missing))
+    Only days from ``start`` to ``end`` are ingested; ``starts`` does the same
+    for single symbols. ``reuse`` is applied to the judged rows, which bars, ids,
+    assets and the report of rejects read."""
+    rows = between_days(coin_rows(raw), "date", start, end)
+    rows = trim_true_start(under_review(rows), "symbol", "date", starts or {})
+    judged = reuse(day_gap_filter(rows, "symbol", "date", max_missing))
+    rows = kept_rows(judged)
     rows = rows.withColumn("day_idx", F.unix_date("date"))
     grid = align_null(rows.select("symbol", "day_idx", *COIN_FIELDS), ["symbol"], COIN_FIELDS,
                       calendar=None, idx_col="day_idx", date_col="date")
@@ -69,7 +60,8 @@ def crypto_bundle(raw: DataFrame, starts: Mapping | None = None, max_missing: in
     empty_div = raw.sparkSession.createDataFrame(
         [], "sid long, ex_date date, declared_date date, record_date date, pay_date date, amount double")
     return PriceBundle(bars=bars, assets=assets, dividends=empty_div,
-                       exchanges=exchanges_table(raw.sparkSession, [("CRYPTO", "CRYPTO", "US")]))
+                       exchanges=exchanges_table(raw.sparkSession, [("CRYPTO", "CRYPTO", "US")]),
+                       reports={"rejects": rejected_rows(judged, "symbol", "date")})
 
 
 def every_day_sessions(raw: DataFrame) -> DataFrame:

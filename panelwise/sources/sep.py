@@ -21,7 +21,6 @@ from panelwise.operators.calendar import Calendar
 from panelwise.operators.ids import dense_ids
 from panelwise.operators.cleaning import abnormal_returns, keep_best
 from panelwise.session import as_is
-from panelwise.sources.tables import read_csv
 
 SEP_SCHEMA = StructType([
     StructField("ticker", StringType()),
@@ -78,11 +77,6 @@ panel AS (
 )"""
 
 
-def read_sep_dump(spark: SparkSession, path: str) -> DataFrame:
-    """The vendor CSV with its declared schema; ``closeunadj`` is optional."""
-    return read_csv(spark, path, SEP_SCHEMA, optional=("closeunadj",))
-
-
 def latest_prices(prices: DataFrame, by_ticker: bool = True) -> DataFrame:
     """One row per (ticker, date): the latest delivered revision.
 
@@ -114,12 +108,6 @@ def assign_sids(keys: DataFrame, key: str, sid_col: str = "sid") -> DataFrame:
     return dense_ids(keys, key, sid_col)
 
 
-def with_sids(df: DataFrame, key: str, keys_from: DataFrame | None = None, sid_col: str = "sid") -> DataFrame:
-    """Attach dense ids; the id table is broadcast when its counted size allows."""
-    sids = assign_sids(keys_from if keys_from is not None else df, key, sid_col)
-    return df.join(sids, key, "inner")
-
-
 def sep_on_calendar(prices: DataFrame, calendar: Calendar) -> DataFrame:
     """Latest revisions dated on a session, with ``session_idx``."""
     return calendar.attach_idx(latest_prices(prices), "date", how="inner")

@@ -9,11 +9,15 @@ header cannot shift values into the wrong field. ``NA`` is null.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelwise.operators.joins import small_side
+from panelwise.session import materialize
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``<tables_dir>/<name>.parquet``."""
@@ -56,6 +60,39 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).option("nullValue", "NA").csv(path)
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """What a vendor's text files hold.
+
+    ``accepted`` has ``file_name`` and the declared columns; ``rejected`` these
+    and ``record`` (the source text) and ``faults`` (columns whose value is not
+    of their type, or ``separators`` where the record has too few or too many);
+    ``skipped`` names the files whose header lacks a column, with what is ``missing``.
+    """
+
+    accepted: DataFrame
+    rejected: DataFrame
+    skipped: DataFrame
+
+
+def read_delivery(spark: SparkSession, path: str, schema: StructType, required: Sequence[str] | None = None,
+                  names: Sequence[str] = (), glob: str = "*", null_value: str = "NA") -> Delivery:
+    """Read one CSV dump, or a folder of files whose headers may differ, by the declared ``schema``.
+
+    Columns are matched with each file's header by name, whatever their order
+    and case; those not ``required`` (by default all are) may be absent. A
+    ``null_value`` is null, but text in the columns ``names``, whose values stay
+    as they are. Records are lines: quoted values may hold separators, not line
+    breaks. Files without lines give no rows. A line that repeats the header is
+    a header.
+    """
+    fields = {f.name: f.dataType.simpleString() for f in schema.fields}
+    required = list(fields if required is None else required)
+    records, skipped = _records(spark, path, fields, required[0], required, glob, null_value, names, any_case=True)
+    bad = F.size("faults") > 0
+    return Delivery(records.where(~bad).drop("faults", "record"), records.where(bad), skipped)
+
+
 def read_csv_by_header(spark: SparkSession, path: str, fields: dict, marker: str,
                        required: Sequence[str] | None = None, glob: str = "*.csv",
                        null_value: str = "NA") -> tuple[DataFrame, DataFrame]:
@@ -63,41 +100,65 @@ def read_csv_by_header(spark: SparkSession, path: str, fields: dict, marker: str
 
     Each file's header is the line holding the column name ``marker`` and, where
     more are wanted, another wanted column's name; every other non-empty line
-    is a record. Files may have any number of columns. Records are parsed with ``from_csv``
-    (quotes and embedded commas respected), then each wanted field is taken
+    is a record. Files may have any number of columns. Each wanted field is taken
     from the position of its **first** occurrence in that file's header, so
     reordered or repeated columns are harmless. Files whose header lacks a
-    ``required`` column are set aside; empty files contribute nothing.
+    ``required`` column are set aside; empty files contribute nothing. A value
+    that is not of its field's type is null.
 
     Returns (rows: ``file_name`` plus ``fields`` cast to their types,
     bad_files: ``file_name`` and ``missing`` columns).
     """
     required = list(required if required is not None else fields)
+    records, bad = _records(spark, path, fields, marker, required, glob, null_value)
+    return records.drop("faults", "record"), bad
+
+
+def _records(spark: SparkSession, path: str, fields: dict, marker: str, required: Sequence[str], glob: str,
+             null_value: str, names: Sequence[str] = (), any_case: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Every record with its typed fields, ``record`` (its text) and ``faults``, and the files set aside."""
+    def separators(line: str) -> Column:
+        return F.length(line) - F.length(F.replace(line, F.lit(",")))
+
+    def header_name(name: Column) -> Column:
+        return F.lower(name) if any_case else name
+
     lines = (spark.read.option("pathGlobFilter", glob).text(path)
              .select("value", F.col("_metadata.file_path").alias("_path"),
                      F.col("_metadata.file_name").alias("file_name"))
              .where(F.length(F.trim("value")) > 0))
-    # No record has more fields than separators and one; the widest line bounds them all.
-    width = (lines.agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0) + 1
+    # Few lines but the headers hold the marker's text; the widest of them bounds all records.
+    wanted = [n.lower() if any_case else n for n in sorted({marker, *fields, *required})]
+    marker = marker.lower() if any_case else marker
+    marked = materialize(lines.where(header_name(F.col("value")).contains(marker)), "csv-headers")
+    width = (marked.agg(F.max(separators("value"))).first()[0] or 0) + 1
     raw_schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = lines.select("_path", "file_name", F.from_csv("value", raw_schema).alias("_p"))
-    parsed = parsed.select("_path", "file_name",
-                           F.array(*[F.col(f"_p.c{i}") for i in range(width)]).alias("_f"))
-    # array_contains is null when the value is absent and the array holds nulls
-    names = sorted({marker, *fields, *required})
-    named = F.size(F.array_intersect(F.col("_f"), F.array(*[F.lit(n) for n in names]))) >= min(2, len(names))
-    is_header = F.coalesce(F.array_contains(F.col("_f"), marker) & named, F.lit(False))
-    headers = parsed.where(is_header).groupBy("_path", "file_name").agg(F.first("_f").alias("_h"))
+
+    def parsed(some: DataFrame) -> DataFrame:
+        values = some.withColumn("_p", F.from_csv("value", raw_schema)).withColumn(
+            "_f", F.array(*[F.col(f"_p.c{i}") for i in range(width)])).drop("_p")
+        own_names = F.transform("_f", header_name)
+        # array_contains is null when the value is absent and the array holds nulls
+        named = F.when(F.array_contains(own_names, marker), F.size(F.array_intersect(own_names, F.array(*map(F.lit, wanted)))))
+        return values.withColumn("_named", F.coalesce(named, F.lit(0)))
+
+    # The line with most of the wanted names is a file's header, even if it lacks some.
+    header = F.struct(F.transform("_f", header_name).alias("names"), separators("value").alias("separators"))
+    headers = parsed(marked).where("_named > 0").groupBy("_path", "file_name").agg(F.max_by(header, "_named").alias("_h"))
     missing = F.filter(F.array(*[F.lit(c) for c in required]),
-                       lambda c: ~F.coalesce(F.array_contains(F.col("_h"), c), F.lit(False)))
+                       lambda c: ~F.coalesce(F.array_contains(F.col("_h.names"), header_name(c)), F.lit(False)))
     headers = headers.withColumn("missing", missing)
     good = headers.where(F.size("missing") == 0).select("_path", "_h")
     bad = headers.where(F.size("missing") > 0).select("file_name", "missing")
-    records = parsed.where(~is_header).join(good, "_path", "inner")
-    cols = []
+
+    records = parsed(lines).where(F.col("_named") < min(2, len(wanted))).join(small_side(good), "_path", "inner")
+    columns, faults = [], []
     for name, dtype in fields.items():
-        pos = F.array_position(F.col("_h"), name)
-        v = F.when(pos > 0, F.element_at(F.col("_f"), F.greatest(pos, F.lit(1)).cast("int")))
-        v = F.when(v != null_value, v)
-        cols.append(v.try_cast(dtype).alias(name))
-    return records.select("file_name", *cols), bad
+        at = F.array_position(F.col("_h.names"), name.lower() if any_case else name)
+        value = F.when(at > 0, F.element_at(F.col("_f"), F.greatest(at, F.lit(1)).cast("int")))
+        value = value if name in names else F.when(value != null_value, value)
+        columns.append(value.try_cast(dtype).alias(name))
+        faults.append(F.when(value.isNotNull() & value.try_cast(dtype).isNull(), F.lit(name)))
+    more = separators("value") - F.col("_h.separators")
+    faults.append(F.when((more < 0) | (more > 0) & ~F.col("value").contains('"'), F.lit("separators")))
+    return records.select("file_name", *columns, F.col("value").alias("record"), F.array_compact(F.array(*faults)).alias("faults")), bad

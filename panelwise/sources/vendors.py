@@ -22,7 +22,8 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 
 from panelwise.operators.align import align_null
 from panelwise.operators.calendar import Calendar
-from panelwise.operators.cleaning import drop_incomplete, exclude_exchanges, keep_best
+from panelwise.operators.cleaning import (between_days, drop_incomplete, exclude_exchanges, keep_best, kept_rows, rejected_rows,
+                                          under_review)
 from panelwise.sources.sep import BAR_FIELDS, PriceBundle, assign_sids, exchanges_table
 from panelwise.sources.tables import read_csv, read_csv_by_header
 
@@ -59,10 +60,12 @@ def read_zacks_dividends(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, ZACKS_DIVIDEND_SCHEMA)
 
 
-def zacks_bundle(prices: DataFrame, dividends: DataFrame | None = None, start=ZACKS_START) -> PriceBundle:
-    """Bars (sid, m_ticker, date, OHLCV), assets and dividends of the dump."""
+def zacks_bundle(prices: DataFrame, dividends: DataFrame | None = None, start=ZACKS_START, end=None) -> PriceBundle:
+    """Bars (sid, m_ticker, date, OHLCV), assets and dividends of the dump from
+    ``start`` to ``end``, and the rows of excluded listings as a report."""
     rows = drop_incomplete(prices, ZACKS_UNUSED, start)
-    rows = exclude_exchanges(rows, "m_ticker", "date", "exchange", ZACKS_EXCLUDED)
+    judged = exclude_exchanges(under_review(between_days(rows, "date", end=end)), "m_ticker", "date", "exchange", ZACKS_EXCLUDED)
+    rows = kept_rows(judged)
     rows = keep_best(rows, ["m_ticker", "date"], ["close", "open", "high", "low", "volume"])
     sids = assign_sids(rows, "m_ticker")
     bars = rows.join(sids, "m_ticker").select("sid", "m_ticker", "date", *BAR_FIELDS)
@@ -84,19 +87,20 @@ def zacks_bundle(prices: DataFrame, dividends: DataFrame | None = None, start=ZA
                         F.col("div_amt").alias("amount"))
     exch = rows.select("exchange").distinct().select("exchange", F.col("exchange").alias("canonical_name"),
                                                      F.lit("US").alias("country_code"))
-    return PriceBundle(bars=bars, assets=assets, dividends=divs, exchanges=exch)
+    return PriceBundle(bars=bars, assets=assets, dividends=divs, exchanges=exch,
+                       reports={"rejects": rejected_rows(judged, "m_ticker", "date").distinct()})
 
 
-def iex_bundle(spark: SparkSession, folder: str, calendar: Calendar) -> PriceBundle:
-    """Per-symbol price files on the session grid (gaps null, off-calendar
-    rows dropped). Reports the skipped files."""
+def iex_bundle(spark: SparkSession, folder: str, calendar: Calendar, start=None, end=None) -> PriceBundle:
+    """Per-symbol price files from ``start`` to ``end`` on the session grid (gaps
+    null, off-calendar rows dropped). Reports the skipped files."""
     rows, bad = read_csv_by_header(spark, folder, IEX_FIELDS, marker="date", required=IEX_REQUIRED)
     sym = F.coalesce(F.col("symbol"), F.upper(F.substring_index("file_name", ".", 1)))
     bars = rows.select(sym.alias("symbol"), "date", F.col("fOpen").alias("open"), F.col("fHigh").alias("high"),
                        F.col("fLow").alias("low"), F.col("fClose").alias("close"), F.col("fVolume").alias("volume"))
     bars = keep_best(bars.where(F.col("date").isNotNull()), ["symbol", "date"], ["close", "open", "high", "low",
                                                                                   "volume"])
-    on_cal = calendar.attach_idx(bars, "date")
+    on_cal = calendar.attach_idx(between_days(bars, "date", start, end), "date")
     grid = align_null(on_cal.select("symbol", "session_idx", *BAR_FIELDS), ["symbol"], BAR_FIELDS, calendar)
     sids = assign_sids(on_cal, "symbol")
     out = grid.join(sids, "symbol").select("sid", "symbol", "date", *BAR_FIELDS)
