@@ -10,6 +10,7 @@ are counted. Short phrases must also stand word by word in the block.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from panelwise.session import materialize
 
-#: A word: ASCII letters and digits and all other signs beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: What separates words, which are of ASCII letters and digits and all signs beyond ASCII.
+GAPS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+#: The only sign beyond ASCII whose lower case is an ASCII letter, and one to put in its place.
+KELVIN, OTHER = "\u212a", "\u0138"
 
 
 @dataclass(frozen=True)
@@ -79,8 +81,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
     the same result. ``templates`` travel with the plan: some hundreds at most.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    n_words = F.regexp_count("text", F.lit(WORD)).cast("long")
-    words = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(WORD), F.lit(0))
+    words = F.array_remove(F.split(F.lower(F.replace("text", F.lit(KELVIN), F.lit(OTHER))), f"[{GAPS}]+"), "")
     digest = F.xxhash64("text")
 
     order = _rarest_first(texts.select(words.alias("words")), sorted({w for t in templates for w in t.words.split()}))
@@ -91,8 +92,9 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
 
     vocabulary = F.array(*map(F.lit, order))
     starts = F.sequence(F.lit(0), F.floor((F.size("words") - 1) / step).cast("int"))
-    blocks = (texts.select("doc_id", digest.alias("digest"), words.alias("words"))
-              .where(F.arrays_overlap("words", F.array(*map(F.lit, first_words))))
+    # Most texts hold none of the first words, which is seen without cutting them into words.
+    blocks = (texts.where(F.col("text").rlike(f"(?i)(?<![^{GAPS}])({'|'.join(map(re.escape, first_words))})(?![^{GAPS}])"))
+              .select("doc_id", digest.alias("digest"), words.alias("words")).where(F.size("words") > 0)
               .select("doc_id", "digest", "words", F.explode(starts).alias("block"))
               .select("doc_id", "digest", "block", F.slice("words", F.col("block") * step + 1, step + longest - 1).alias("words"))
               .withColumn("ranks", F.array_sort(F.filter(F.transform(
@@ -114,7 +116,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
              .select("doc_id", "digest", "block", F.struct(
                  "template", "label", (F.size("shared") / F.col("size")).alias("share"), "places").alias("one")))
     by_text = materialize(found.distinct().groupBy("doc_id", "digest").agg(F.sort_array(F.collect_list("one")).alias("found")), "licenses")
-    sized = texts.select("doc_id", digest.alias("digest"), n_words.alias("n_words"))
+    sized = texts.select("doc_id", digest.alias("digest"), F.size(words).cast("long").alias("n_words"))
     by_text = by_text.withColumnsRenamed({"doc_id": "_id", "digest": "_digest"})
     return (sized.join(by_text, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left")
             .select("doc_id", "n_words", F.coalesce("found", F.array().cast(by_text.schema["found"].dataType)).alias("found")))
