@@ -61,7 +61,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 12) -> DataFrame:
     begins, which can overlap the one before. When all passages that are not
     first are removed, each removed word still stands in some document.
 
-    Words are separated by ASCII white space. Null and empty texts have no passages.
+    Words are separated by ASCII white space. Null and empty texts have no
+    passages. A row given twice counts once; other rows need ids of their own.
     """
     ship_package(docs.sparkSession)
     texts = docs.select("doc_id", "text").where("text != ''")
@@ -83,13 +84,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 12) -> DataFrame:
     windows = materialize(texts.join(found, "doc_id").select("doc_id", "text", "samples").mapInPandas(
         compare, "doc_id long, digest long, at int, start int, end int"), "windows")
     in_text = Window.partitionBy("doc_id").orderBy("at")
-    follows = (F.lag("at").over(in_text) == F.col("at") - 1) & (F.lag("first_doc_id").over(in_text) == F.col("first_doc_id"))
+    # A row given twice has each place twice, which is no gap.
+    follows = (F.lag("at").over(in_text) >= F.col("at") - 1) & (F.lag("first_doc_id").over(in_text) == F.col("first_doc_id"))
     return (windows.join(_in_several(windows, "digest"), "digest")
             .withColumn("breaks", (~F.coalesce(follows, F.lit(False))).cast("int"))
             .withColumn("passage", F.sum("breaks").over(in_text))
             .groupBy("doc_id", "passage").agg(
                 F.min("start").alias("start"), F.max("end").alias("end"),
-                (F.count("*") + (min_words - 1)).alias("n_words"), F.first("first_doc_id").alias("first_doc_id"))
+                (F.max("at") - F.min("at") + min_words).cast("long").alias("n_words"), F.first("first_doc_id").alias("first_doc_id"))
             .drop("passage")
             .withColumn("is_first", F.col("doc_id") == F.col("first_doc_id")))
 

@@ -134,6 +134,16 @@ def test_short_and_periodic_passages_are_found_whole(spark):
         (i, " ".join(shared[i // 2]), i // 2 * 2) for i in range(len(texts))}
 
 
+def test_repeated_rows_have_the_passages_of_one(spark):
+    rng = np.random.default_rng(9)
+    shared = some_words(rng, 30)
+    texts = [" ".join(some_words(rng, 9) + shared + some_words(rng, 9)) for _ in range(3)]
+    rows = list(enumerate(texts))
+    once, twice = (passages.repeated_passages(spark.createDataFrame(r, "doc_id long, text string")) for r in (rows, [*rows, rows[0], rows[2]]))
+    assert sorted(once.collect()) == sorted(twice.collect())
+    assert [r["n_words"] for r in once.collect()] == [30] * 3
+
+
 def test_empty_tables(spark):
     assert embedding_dedup.link_vectors(spark.createDataFrame([], VECTORS)).count() == 0
     none = spark.createDataFrame([], "doc_id long, text string")
