@@ -21,6 +21,11 @@ from pyspark.sql import functions as F
 from panelwise.session import ship_package
 
 
+def block_length(window: int) -> int:
+    """Sessions that one group handles by default."""
+    return max(21, -(-window // 4))
+
+
 def custom_factor(df: DataFrame, fn: Callable[..., np.ndarray], inputs: Sequence[str], window: int,
                   out: str, mask: Column | str | None = None, key: str = "ticker", session: str = "session_idx") -> DataFrame:
     """Add ``out = fn(*window_matrices)``; null before the asset has ``window``
@@ -35,11 +40,13 @@ def custom_multi_factor(df: DataFrame, fn: Callable[..., dict], inputs: Sequence
     mapping from each name in ``outputs`` to one value per asset.
 
     ``df`` has one row per ``key`` and ``session`` (consecutive integers).
-    ``block`` is the number of sessions handled together. With ``gaps``, assets
+    ``block`` is the number of sessions handled together (one group of rows);
+    by default a quarter of the window, so that long windows still give many
+    groups, while a row travels to five or six of them. With ``gaps``, assets
     lacking rows in the window take part too, with NaN in their place.
     """
     ship_package(df.sparkSession)
-    outputs, n_inputs, block = list(outputs), len(inputs), block or max(21, window)
+    outputs, n_inputs, block = list(outputs), len(inputs), block or block_length(window)
     seen = F.lit(True) if mask is None else F.coalesce(F.col(mask) if isinstance(mask, str) else mask, F.lit(False))
     cells = df.select(F.col(key).alias("key"), F.col(session).cast("long").alias("session"), seen.alias("seen"),
                       *[F.col(c).cast("double").alias(f"in_{i}") for i, c in enumerate(inputs)])

@@ -202,14 +202,15 @@ def held_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_runs"))
 
 
-def asset_style_exposures(spark: SparkSession, tables_dir: str, k: float = 3.0) -> DataFrame:
+def asset_style_exposures(spark: SparkSession, tables_dir: str, k: float = 3.0,
+                          styles: DataFrame | None = None) -> DataFrame:
     """Per held asset: sector-neutral returns regressed on the five styles
-    after a second outlier trim."""
+    (``styles``, or those of the price table) after a second outlier trim."""
     t = TableSet(spark, tables_dir)
     rows = regression_rows(t, held_symbols(t).withColumnRenamed("symbol", "ticker"))
     res = sector_residuals_frame(t, rows, k).select("ticker", "date", "resid")
     res = res.withColumn("_keep", sigma_keep("resid", ["ticker"], k)).where("_keep")
-    sr = style_returns_frame(t)
+    sr = styles if styles is not None else style_returns_frame(t)
     j = res.join(small_side(sr, known_rows=t.n_sessions), "date", "inner")
     fit = _grouped_ols(j, "resid", list(STYLES), ["ticker"])
     out = held_tickers(t).join(fit, "ticker", "left")
@@ -217,11 +218,12 @@ def asset_style_exposures(spark: SparkSession, tables_dir: str, k: float = 3.0)
 
 
 def signal_style_exposures(spark: SparkSession, tables_dir: str, k: float = 3.0,
-                           signal: Signal = rsi_signal) -> DataFrame:
-    """A signal's long-short returns regressed on the five styles after trimming."""
+                           signal: Signal = rsi_signal, styles: DataFrame | None = None, **options) -> DataFrame:
+    """A signal's long-short returns regressed on the five styles (``styles``, or
+    those of the price table) after trimming. ``options`` go to ``signal_returns_frame``."""
     t = TableSet(spark, tables_dir)
-    rets = signal_returns_frame(t, signal=signal).withColumn("signal", F.lit("signal"))
-    return style_fit(rets, style_returns_frame(t), k).select("const", *STYLES, "rsquared")
+    rets = signal_returns_frame(t, signal=signal, **options).withColumn("signal", F.lit("signal"))
+    return style_fit(rets, styles if styles is not None else style_returns_frame(t), k).select("const", *STYLES, "rsquared")
 
 
 def style_fit(rets: DataFrame, styles: DataFrame, k: float = 3.0) -> DataFrame:

@@ -72,3 +72,35 @@ def test_attribution_adds_up_to_the_holdings_return(spark, inputs):
     assert set(want) == set(got.index) and len(got) > 20
     assert got["common"].abs().max() > 0
     np.testing.assert_allclose(got, np.array([want[key] for key in got.index]), rtol=1e-6, atol=1e-10)
+
+
+def regression(y: pd.Series, styles: pd.DataFrame) -> np.ndarray:
+    rows = pd.DataFrame({"y": y}).join(styles).dropna()
+    rows = rows[inliers(rows["y"].to_numpy())]
+    return np.linalg.lstsq(np.column_stack([np.ones(len(rows)), rows[STYLES]]), rows["y"], rcond=None)[0]
+
+
+def test_signal_exposures_equal_a_regression_of_its_returns(spark, inputs):
+    folder, _, _, styles, *_ = inputs
+    rets = risk.signal_returns(spark, folder, n=2).toPandas().set_index("date")["ret"].astype(float)
+    given = spark.createDataFrame(styles.reset_index())
+    got = risk.signal_style_exposures(spark, folder, styles=given, n=2).toPandas()[["const", *STYLES]].astype(float)
+    np.testing.assert_allclose(got.iloc[0], regression(rets, styles[STYLES]), rtol=1e-6, atol=1e-9)
+
+
+def test_asset_exposures_equal_regressions_of_sector_neutral_returns(spark, inputs):
+    folder, _, _, styles, rets, _ = inputs
+    funds = market.sector_proxy_returns(spark, folder).toPandas().set_index(["ticker", "date"])["etf_ret"].astype(float)
+    given = spark.createDataFrame(styles.reset_index())
+    got = risk.asset_style_exposures(spark, folder, styles=given).toPandas().set_index("ticker")[STYLES].astype(float).dropna()
+    assert len(got) > 3
+    for ticker, row in got.iterrows():
+        window = pd.DataFrame({"y": rets[ticker], "r": funds[ticker]}).join(styles)
+        np.testing.assert_allclose(row, window_loadings(window), rtol=1e-5, atol=1e-8)
+
+
+def test_loadings_cube_holds_every_loading(spark, inputs):
+    folder = inputs[0]
+    loadings = risk.rolling_factor_loadings(spark, folder).toPandas()
+    shape = risk.write_loadings_cube(spark, folder).first()
+    assert tuple(shape) == (loadings["date"].nunique(), loadings["ticker"].nunique(), len(STYLES), 0)

@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from panelwise.functions.udf import custom_factor, custom_multi_factor, wanted_rows
+from panelwise.functions.udf import block_length, custom_factor, custom_multi_factor, wanted_rows
 
 
 def panel(spark):
@@ -78,3 +78,14 @@ def test_only_assets_seen_in_a_block_are_grouped(spark):
     kept = wanted_rows(spark.createDataFrame(rows, "key string, session long, seen boolean, block long"), 10).collect()
     assert sorted({(r["block"], r["key"]) for r in kept}) == [(0, "a"), (0, "b"), (1, "a")]
     assert len(kept) == 5 + 5 + 15
+
+
+def test_long_windows_give_many_groups_with_the_same_result(spark):
+    rng = np.random.default_rng(2)
+    rows = [(t, i, float(rng.normal())) for t in "ABC" for i in range(400)]
+    df = spark.createDataFrame(rows, "ticker string, session_idx int, close double")
+    assert 1760 / block_length(252) > 24
+    results = [{(r.ticker, r.session_idx): r.f for r in custom_multi_factor(
+        df, lambda close: {"f": close[0] + close.max(axis=0)}, ["close"], 252, ["f"], block=block).collect()} for block in (None, 252)]
+    assert results[0] == results[1]
+    assert sum(v is not None for v in results[0].values()) == 3 * (400 - 251)
