@@ -4,17 +4,30 @@ from __future__ import annotations
 
 import functools
 import json
+import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words whose ids one Python worker remembers.
-REMEMBERED_WORDS = 300_000
+#: Distinct words after which a Python worker forgets those that it has not met since the last time.
+REMEMBERED_WORDS = 750_000
 #: Characters of text that are cut into words at once.
 CHUNK = 1 << 20
-_WIDE_GAP = re.compile(r"\s\s|[^\S \n]")
+_WIDE_GAPS = ("  ", "\n\n", " \n", "\n ")
+_OTHER_SPACE = re.compile(r"[^\S \n]")
+_OTHER_ASCII_SPACES = b"\t\r\x0b\x0c\x1c\x1d\x1e\x1f"
+
+
+def has_wide_gap(text: str) -> bool:
+    """Whether a text has two white spaces in a row, or one that is no space or line break."""
+    if any(gap in text for gap in _WIDE_GAPS):
+        return True
+    if text.isascii():
+        return len(text.encode().translate(None, _OTHER_ASCII_SPACES)) < len(text)
+    return _OTHER_SPACE.search(text) is not None
 
 
 class TextEncoder:
@@ -28,6 +41,7 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_json: bytes):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
         spec = json.loads(tokenizer_json)
         self.tokenizer = Tokenizer.from_str(tokenizer_json.decode())
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 65536 else "<u4")
@@ -38,9 +52,11 @@ class TextEncoder:
         self.line_break = self._whole("\n")
         self.by_word &= len(self.line_break) == self.dtype.itemsize
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        encoded = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]  # without places in the text
+        return np.array(encoded.ids, self.dtype).tobytes()
 
     def _learn(self, words: list[str], lead: str, before: bytes) -> None:
         """Encode words, each after ``lead``, many in one text with line breaks between."""
@@ -54,6 +70,13 @@ class TextEncoder:
                 self.words[word if lead else "\n" + word] = before + raw[start:end]
                 start = end + size
 
+    def _unknown(self, words: Iterable[str]) -> set[str]:
+        """Those of ``words`` that are to be learnt; older ones that occur again stay known."""
+        new = set(filterfalse(self.words.__contains__, words))
+        back = [w for w in new if w in self.older]
+        self.words.update(zip(back, map(self.older.__getitem__, back), strict=True))
+        return new.difference(back)
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian integers of ``dtype``; a null is empty."""
         some, size = [], 0
@@ -68,14 +91,14 @@ class TextEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return [self._whole(t) for t in texts]
-        cut = [None if _WIDE_GAP.search(t) or any(a in t for a in self.added)
+        cut = [None if has_wide_gap(t) or any(a in t for a in self.added)
                else ("\n" + t).replace("\n", " \n").split(" ")[1:] for t in texts]
         if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        new = set().union(*filter(None, cut)).difference(self.words)
+            self.older, self.words = self.words, {}
+        new = self._unknown(chain.from_iterable(filter(None, cut)))
         # A full stop or comma after a letter is always cut off, so the word without it serves both.
         tails = {w for w in new if w[-1:] in (".", ",") and w[-2:-1].isalpha()}
-        new = (new - tails | {w[:-1] for w in tails}).difference(self.words)
+        new = self._unknown(new - tails | {w[:-1] for w in tails})
         self._learn([w for w in new if w and w[0] != "\n"], " ", b"")
         self._learn([w[1:] for w in new if w[:1] == "\n"], "", self.line_break)
         self.words[""], self.words["\n"] = self._whole(" "), self.line_break

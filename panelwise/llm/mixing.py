@@ -13,14 +13,20 @@ meet by source, only small tables of sources and blocks do.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise.operators.joins import small_side
 from panelwise.session import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+#: What separates words.
+GAP = r"[\x20\x09-\x0D]+"
+#: Blocks (with up to a handful of shards each) that a join may broadcast.
+MOST_BROADCAST_BLOCKS = 200_000
+#: Hashes are cut into two to this power ranges.
+HASH_RANGE_BITS = 12
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most_repeats: int) -> DataFrame:
@@ -49,22 +55,40 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most_repeats: int
             .select("source_no", "source", "source_size", "target"))
 
 
-def mix_plan(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: int = 3,
-             block_words: int = 1 << 18, shard_blocks: int = 16, seed: int = 0) -> DataFrame:
-    """Which shards take each document: one row per row of ``docs``.
+@dataclass(frozen=True)
+class Mix:
+    """What a mix takes: ``sizes`` (a row per document with its words), ``sources`` with their
+    targets, and ``takes``, the shards that take each block and up to which place in it."""
 
-    Returns ``doc_id``, ``size`` (words; 0 for a null text), ``source_size``,
-    ``target`` and ``shards``, an array with an entry per time the document is
-    taken, empty if it is not. The same rows and seed give the same mix.
+    sizes: DataFrame
+    sources: DataFrame
+    takes: DataFrame
+    block_words: int
+    seed: int
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """Add source, block and place in the block to rows that have ``doc_id`` and ``source``."""
+        blocks = F.greatest(F.lit(1), F.ceil(F.col("source_size") / self.block_words))
+        return (rows.withColumnRenamed("source", "name")
+                .join(small_side(self.sources), F.col("name").eqNullSafe(F.col("source"))).drop("name")
+                .withColumn("block", F.pmod(F.xxhash64(F.lit(self.seed), "doc_id"), blocks))
+                .withColumn("place", F.xxhash64(F.lit(self.seed + 1), "doc_id")))
+
+
+def n_words(text: str) -> Column:
+    """Words of a text, separated by ASCII white space; 0 for a null."""
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")).cast("long")
+
+
+def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: int = 3,
+             block_words: int = 1 << 18, shard_blocks: int = 16, seed: int = 0) -> Mix:
+    """Decide how often each document of ``docs`` is taken, and by which output shards.
+
+    The same rows and seed give the same mix. Rows with one id and source are taken together.
     """
-    sized = materialize(docs.select("doc_id", "source", F.coalesce(
-        F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mix-sizes")
-    sources = materialize(source_targets(sized, weights, most_repeats), "mix-sources")
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("source_size") / block_words))
-    named = (sized.withColumnRenamed("source", "name")
-             .join(small_side(sources), F.col("name").eqNullSafe(F.col("source")))
-             .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), blocks))
-             .withColumn("place", F.xxhash64(F.lit(seed + 1), "doc_id")).drop("name", "source"))
+    sizes = materialize(docs.select("doc_id", "source", n_words("text").alias("size")), "mix-sizes")
+    sources = materialize(source_targets(sizes, weights, most_repeats), "mix-sources")
+    named = Mix(sizes, sources, sources, block_words, seed).placed(sizes)
 
     # Full passes, and the blocks and the part of a block that the last pass takes.
     passes = F.floor(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0))
@@ -88,34 +112,58 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats
              .withColumn("upto", F.when((F.col("pass") < F.col("passes")) | (F.col("part") == 1), F.lit((1 << 63) - 1))
                          .otherwise(F.coalesce("last_place", F.lit(-(1 << 63)))))
              .select("source_no", "block", "pass", "upto"))
-    dealt = (deal_to_shards(materialize(taken, "mix-taken"), shard_blocks, seed)
+    takes = (deal_to_shards(materialize(taken, "mix-taken"), shard_blocks, seed)
              .groupBy("source_no", "block").agg(F.sort_array(F.collect_list(F.struct("pass", "upto", "shard"))).alias("takes")))
-    return named.join(small_side(materialize(dealt, "mix-dealt")), ["source_no", "block"], "left").select(
-        "doc_id", "size", "source_size", "target",
-        F.expr("coalesce(transform(filter(takes, t -> place <= t.upto), t -> t.shard), array())").alias("shards"))
+    return Mix(sizes, sources, materialize(takes, "mix-takes"), block_words, seed)
 
 
 def deal_to_shards(blocks: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """Deal each row of ``blocks`` to a ``shard`` by a splitting tree.
 
-    The table has a row per taken block, about ``shard_blocks`` of which make
-    a shard. Each level halves every node at random without replacement.
+    The table has a row per taken block, about ``shard_blocks`` of which make a
+    shard. Each level halves every node at random without replacement: its left
+    half are the blocks with the smallest hashes. How many of them lie in each
+    range of hashes follows from counts, so only blocks of one range are sorted
+    together, however many a node has.
     """
     levels = max(0, (blocks.count() // shard_blocks).bit_length() - 1)
     dealt = blocks.withColumn("shard", F.lit(0))
     for level in range(levels):
+        draw = F.xxhash64(F.lit(seed + level), "source_no", "block", "pass")
+        drawn = dealt.withColumn("draw", draw).withColumn("range", F.shiftright("draw", 64 - HASH_RANGE_BITS))
         node = Window.partitionBy("shard")
-        order = node.orderBy(F.xxhash64(F.lit(seed + level), "source_no", "block", "pass"), "source_no", "block", "pass")
-        left = F.row_number().over(order) * 2 <= F.count("*").over(node)
-        dealt = dealt.withColumn("shard", F.col("shard") * 2 + F.when(left, 0).otherwise(1))
+        upto = F.sum("count").over(node.orderBy("range"))
+        counts = drawn.groupBy("shard", "range").count().select(
+            "shard", "range", (F.floor(F.sum("count").over(node) / 2) - upto + F.col("count")).alias("to_left"))
+        place = F.row_number().over(Window.partitionBy("shard", "range").orderBy("draw", "source_no", "block", "pass"))
+        right = F.when(F.col("place") > F.col("to_left"), 1).otherwise(0)
+        dealt = materialize(drawn.withColumn("place", place).join(counts, ["shard", "range"]).select(
+            *blocks.columns, (F.col("shard") * 2 + right).alias("shard")), "mix-level")
     return dealt
 
 
-def mixed_documents(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it is taken, shard by
-    shard and shuffled inside each shard. Document ids must be distinct."""
-    plan = mix_plan(docs, seed=seed, **options).where(F.size("shards") > 0)
-    copies = plan.select(F.col("doc_id").alias("_taken"), F.posexplode("shards").alias("_copy", "_shard"))
-    return (docs.join(copies, docs["doc_id"] == copies["_taken"]).repartition("_shard")
-            .sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "_taken", "_copy"))
-            .select(*[docs[c] for c in docs.columns]))
+def mixed_documents(docs: DataFrame, mix: Mix | None = None, **options) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as ``mix`` takes it, shard by
+    shard and shuffled inside each shard. Repeated rows are taken like any others."""
+    mix = mix or plan_mix(docs, **options)
+    rows = mix.placed(docs.select("doc_id", "source", F.struct("*").alias("row")))
+    shards = F.expr("transform(filter(takes, t -> place <= t.upto), t -> t.shard)")
+    return (rows.join(small_side(mix.takes, MOST_BROADCAST_BLOCKS), ["source_no", "block"])
+            .select("doc_id", "row", F.posexplode(shards).alias("copy", "shard")).repartition("shard")
+            .sortWithinPartitions("shard", F.xxhash64(F.lit(mix.seed), "doc_id", "copy")).select("row.*"))
+
+
+def taken_words(docs: DataFrame, **options) -> DataFrame:
+    """How many words of each document its mix holds, counted in the mixed texts.
+
+    Returns per row of ``docs``: ``doc_id``, ``size`` (words), ``source_size``,
+    ``target`` (of its source) and ``taken``.
+    """
+    mix = plan_mix(docs, **options)
+    drawn = mixed_documents(docs, mix).groupBy(F.col("doc_id").alias("id"), F.col("source").alias("of")).agg(
+        F.sum(n_words("text")).alias("drawn"))
+    own = F.sum("size").over(Window.partitionBy("doc_id", "source"))  # rows that share an id share its words
+    return (mix.placed(mix.sizes).withColumn("own", own)
+            .join(drawn, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of")), "left")
+            .select("doc_id", "size", "source_size", "target",
+                    F.when(F.col("own") > 0, F.expr("coalesce(drawn, 0L) * size div own")).otherwise(F.lit(0).cast("long")).alias("taken")))

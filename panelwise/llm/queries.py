@@ -40,8 +40,7 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of all sources to target weights takes."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return mixing.mix_plan(docs).select(
-        "doc_id", "size", "source_size", "target", (F.size("shards") * F.col("size")).alias("taken"))
+    return mixing.taken_words(docs)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
