@@ -22,5 +22,6 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     """
     usable = labels.where(F.col(label).isNotNull() & ~held_out()).select("doc_id", F.col(label).cast("int").alias("label"))
     share = min(1.0, most / max(1, usable.count()))
-    picked = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    highest = min(int(share * (1 << 64)), (1 << 64) - 1) - (1 << 63)
+    picked = usable.where(F.xxhash64("doc_id") <= highest)
     return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id")

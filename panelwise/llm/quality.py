@@ -7,12 +7,12 @@ good given the whole document; weighted by length these make the score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.llm.labels import training_sample
@@ -25,6 +25,8 @@ SIGNS = bytes(c for c in range(33, 127) if c not in UPPER + LOWER + DIGITS + STO
 FEATURES = ("upper", "signs", "digits", "stops", "repeated words", "repeated pairs", "word length", "short", "repeated line")
 #: Documents whose chains are worked out together, and their lines when scoring; a longer chain goes alone.
 CHAINS, LINES = 256, 1 << 18
+#: Lines of a chain when learning; a longer document teaches by several.
+STRETCH = 400
 
 
 def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +111,8 @@ def fit(docs: list[np.ndarray], labels: np.ndarray, rounds: int = 300, rate: flo
     ``docs`` has each document's line features. Without both labels the model
     gives every line the label that there is.
     """
-    rows = [with_neighbours(d) for d in docs]
+    parts = [np.split(x, range(STRETCH, len(x), STRETCH)) for x in map(with_neighbours, docs)]
+    rows, labels = [x for some in parts for x in some], np.repeat(labels, [len(some) for some in parts])
     every = np.vstack([*rows, np.zeros((0, 3 * len(FEATURES) + 1))])
     mean, scale = (every.mean(axis=0), every.std(axis=0) + 1e-6) if len(every) else (np.zeros(every.shape[1]), np.ones(every.shape[1]))
     mean[-1], scale[-1] = 0, 1
@@ -142,17 +145,16 @@ def fit(docs: list[np.ndarray], labels: np.ndarray, rounds: int = 300, rate: flo
     return LineModel(mean, scale, weights, moves)
 
 
-def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", most_docs: int = 4000, most_lines: int = 400) -> LineModel:
+def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", most_docs: int = 4000) -> LineModel:
     """Fit the model on a sample of about ``most_docs`` labelled documents that are not held out.
 
-    Only line features reach the driver, at most ``most_lines`` of a document;
-    both bounds concern learning, not scoring.
+    Every line of these counts, but only its features reach the driver.
     """
     ship_package(docs.sparkSession)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [line_features(t)[1][:most_lines] for t in batch["text"]]
+            found = [line_features(t)[1] for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "features": [f.ravel() for f in found]})
 
     rows = training_sample(docs, labels, label, most_docs).mapInPandas(
@@ -161,13 +163,18 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", most_docs:
     return fit([np.reshape(f, (-1, len(FEATURES))) for f in rows["features"]], rows["label"].to_numpy("i8"))
 
 
-def score(docs: DataFrame, model: LineModel) -> DataFrame:
-    """Add ``score`` (0 to 1, higher is better) to every row; null and empty texts score 0."""
-    ship_package(docs.sparkSession)
-    known = docs.sparkSession.sparkContext.broadcast(model)
+def scorer(spark: SparkSession, model: LineModel) -> Callable[[str], Column]:
+    """A function of a text column: its quality from 0 to 1, and 0 for null and empty texts."""
+    ship_package(spark)
+    known = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
         return pd.Series(known.value.score(list(texts)))
 
-    return docs.withColumn("score", scored("text"))
+    return scored
+
+
+def score(docs: DataFrame, model: LineModel) -> DataFrame:
+    """Add ``score`` (0 to 1, higher is better) to every row, in place of a column of that name."""
+    return docs.withColumn("score", scorer(docs.sparkSession, model)("text"))

@@ -12,11 +12,11 @@ import base64
 import functools
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.llm.storage import broadcast_file
@@ -114,15 +114,10 @@ def random_parts(string: str, vocabulary: tiktoken.Encoding, max_ratio: float) -
     return found
 
 
-def scan(docs: DataFrame, vocabulary_file: str, max_ratio: float = 1.9, mask: str = "[secret]") -> DataFrame:
-    """Find secrets in ``text`` and mask them.
-
-    Adds ``spans``, an array of (start, end, kind) in characters with the end
-    exclusive, and replaces ``text`` by the text with each span masked. Other
-    columns stay as they are. A null text stays null and has no spans.
-    """
-    ship_package(docs.sparkSession)
-    ranks = broadcast_file(docs.sparkSession, vocabulary_file)
+def scanner(spark: SparkSession, vocabulary_file: str, max_ratio: float = 1.9, mask: str = "[secret]") -> Callable[[str], Column]:
+    """A function of a text column: a struct of the masked ``text`` and the ``spans`` of its secrets."""
+    ship_package(spark)
+    ranks = broadcast_file(spark, vocabulary_file)
 
     @F.pandas_udf("text string, spans array<struct<start: int, end: int, kind: string>>")
     def scanned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -133,8 +128,20 @@ def scan(docs: DataFrame, vocabulary_file: str, max_ratio: float = 1.9, mask: st
                 "text": [masked(t, s, mask) if s else t for t, s in zip(texts, found, strict=True)],
                 "spans": [[{"start": a, "end": b, "kind": k} for a, b, k in s] for s in found]})
 
+    return scanned
+
+
+def scan(docs: DataFrame, vocabulary_file: str, **options) -> DataFrame:
+    """Find secrets in ``text`` and mask them.
+
+    Adds ``spans``, an array of (start, end, kind) in characters with the end
+    exclusive, in place of a column of that name, and replaces ``text`` by the
+    text with each span masked. Other columns stay as they are. A null text
+    stays null and has no spans; repeated rows each have theirs.
+    """
+    found = scanner(docs.sparkSession, vocabulary_file, **options)("text")
     columns = [F.col("_scan.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "spans"]
-    return docs.withColumn("_scan", scanned("text")).select(*columns, F.col("_scan.spans").alias("spans"))
+    return docs.withColumn("_scan", found).select(*columns, F.col("_scan.spans").alias("spans"))
 
 
 def masked(text: str, spans: list[tuple[int, int, str]], mask: str) -> str:

@@ -1,4 +1,6 @@
-"""All stages in a row over a small folder of tables."""
+"""All stages in a row over a small folder of tables, and each over odd rows."""
+
+import pytest
 
 import corpus_pipeline
 
@@ -15,3 +17,32 @@ def test_stages_pass_on_documents(spark, data_dir):
     assert sizes[0] > sizes[1] > sizes[2] == sizes[3]
     pieces = corpus_pipeline.pack_sequences(spark, docs, folder)
     assert pieces.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_stage_on_odd_rows(spark, data_dir, name, stage):
+    # Made-up texts; the extra columns have names that stages use themselves.
+    good = [f"The {w} committee met on Monday and agreed that the old bridge needs new {w} lamps." for w in ("town", "village", "school")]
+    texts = [None, "", " \n", *good, good[0], good[1], "A calm sentence about the weather in spring. " * 20_000]
+    rows = [(i, t, None if i % 4 == 0 else "s", 7.0, "kept", "row", 1) for i, t in enumerate(texts)]
+    rows += [rows[4], rows[4]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, score double, spans string, row string, shard int")
+    out = stage(spark, docs, f"{data_dir}/sf0.001")
+    if name == "packing":
+        sizes = out.groupBy("doc_id").agg({"length": "sum", "doc_tokens": "max"}).toPandas().set_index("doc_id")
+        assert len(sizes) == len(texts)
+        assert sizes.loc[4, "sum(length)"] == 3 * sizes.loc[4, "max(doc_tokens)"]
+    else:
+        assert out.columns == docs.columns
+        found = out.toPandas()
+        assert set(found["score"]) == {7.0} and set(found["spans"]) == {"kept"} and set(found["shard"]) == {1}
+        ids = found["doc_id"].tolist()
+        if name == "quality":
+            assert ids.count(4) == 3 and not {0, 1, 2} & set(ids)
+        elif name == "near duplicates":
+            assert sorted(ids) == [0, 1, 2, 3, 4, 5, 8]
+        elif name == "secrets":
+            assert len(ids) == len(rows)
+        else:
+            assert len(ids) <= 4 * len(rows)
+    assert stage(spark, docs.where("false"), f"{data_dir}/sf0.001").count() == 0
