@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwise.llm import minhash_dedup, mixing, packing, quality, secrets
@@ -22,21 +22,28 @@ LEAST_QUALITY = 0.3
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject documents of low quality, texts without words included; the labels in ``folder`` teach which."""
     model = quality.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.score(docs, model).where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
+    return docs.where(quality.scorer(spark, model)("text") >= LEAST_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    kept = minhash_dedup.link_documents(docs, width=5, percent=80).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group that shares four fifths of its five-word shingles,
+    and of several rows with one id the one whose text is first by code point."""
+    found = minhash_dedup.link_documents(docs, width=5, percent=80)
+    kept = materialize(found.where("kept").groupBy("doc_id").count(), "kept-documents")
+    once = docs.join(kept.where("count = 1"), "doc_id", "left_semi")
+    copies = Window.partitionBy("doc_id").orderBy("text")
+    again = docs.join(kept.where("count > 1"), "doc_id", "left_semi").select(F.struct("*").alias("row"), "doc_id", "text")
+    first = again.withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("row.*")
+    return once.select(docs.columns).unionByName(first)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials in the texts by a mask; every document stays."""
-    found = secrets.scan(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    scanned = secrets.scanner(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    masked = docs.withColumn("text", scanned("text")["text"])
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return found.select(docs.columns)
+        masked = masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return masked
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
