@@ -1,5 +1,8 @@
 """Links between vectors and documents, and vector search, against brute force."""
 
+import itertools
+import re
+
 import numpy as np
 import pytest
 
@@ -134,6 +137,51 @@ def test_short_and_periodic_passages_are_found_whole(spark):
         (i, " ".join(shared[i // 2]), i // 2 * 2) for i in range(len(texts))}
 
 
+def passages_by_comparison(texts, n):
+    """Runs of n-word stretches that another text has, with the smallest id that has them."""
+    spans = {i: [m.span() for m in re.finditer("[^ \\t-\\r]+", t or "")] for i, t in texts.items()}
+    stretches = {i: [tuple(texts[i][a:b] for a, b in s[k:k + n]) for k in range(len(s) - n + 1)] for i, s in spans.items()}
+    holders = {}
+    for i, own in stretches.items():
+        for stretch in own:
+            holders.setdefault(stretch, set()).add(i)
+    found = set()
+    for i, own in stretches.items():
+        first = [min(holders[s]) if len(holders[s]) > 1 else None for s in own]
+        for f, run in itertools.groupby(range(len(own)), key=first.__getitem__):
+            run = list(run)
+            if f is not None:
+                found.add((i, spans[i][run[0]][0], spans[i][run[-1] + n - 1][1], len(run) + n - 1, f, i == f))
+    return found
+
+
+def test_passages_equal_those_found_by_comparison(spark):
+    rng = np.random.default_rng(12)
+    pool = [some_words(rng, 400) for _ in range(4)]
+    texts = {0: None, 1: "", 2: " ".join(["same"] * 3000)}
+    for i in range(3, 60):
+        words = []
+        for _ in range(rng.integers(1, 6)):
+            source, at = pool[rng.integers(0, 4)], rng.integers(0, 380)
+            words += some_words(rng, rng.integers(0, 9)) + source[at:at + rng.integers(5, 150)]
+        texts[i] = "".join(w + ("\n" if rng.random() < 0.02 else " ") for w in words)
+    texts[60] = "é " * 5 + " ".join(texts[i] for i in range(3, 60)) + " same" * 2000
+    rows = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, chunk string")
+    found = passages.repeated_passages(rows, 12).select("doc_id", "start", "end", "n_words", "first_doc_id", "is_first")
+    found = [tuple(r) for r in found.collect()]
+    assert len(found) == len(set(found))
+    assert set(found) == passages_by_comparison(texts, 12)
+
+
+def test_inserted_text_moves_no_other_cut():
+    rng = np.random.default_rng(13)
+    words = some_words(rng, 2000)
+    before = passages.Stretches(" ".join(words), 12).chunks()[1]
+    after = passages.Stretches(" ".join(words[:700] + ["inserted"] + words[700:]), 12).chunks()[1]
+    assert 30 < len(before) < 130
+    assert len(set(before) - set(after)) <= 4
+
+
 def test_repeated_rows_have_the_passages_of_one(spark):
     rng = np.random.default_rng(9)
     shared = some_words(rng, 30)
