@@ -114,25 +114,26 @@ def repeated_passages(docs: DataFrame, min_words: int = 12) -> DataFrame:
             for batch in batches for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)))
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _tables(("doc_id", "sample"), (
-            (doc_id, np.unique(Stretches(text, min_words).hashes()[1]))
-            for batch in batches for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)))
+        return _tables(("doc_id", "last_doc_id", "sample"), (
+            (row.doc_id, *_samples(Stretches(row.text, min_words), row.chunks, row.last_doc_ids))
+            for batch in batches for row in batch.itertuples()))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _tables(("doc_id", "last_doc_id", "chunk", "digest", "at", "start", "end"), (
-            (row.doc_id, *_sampled(Stretches(row.text, min_words), row.samples, row.chunks, row.last_doc_ids))
+            (row.doc_id, *_sampled(Stretches(row.text, min_words), row.chunks, row.last_doc_ids, row.samples))
             for batch in batches for row in batch.itertuples()))
 
     places = materialize(texts.mapInPandas(cut, "doc_id long, at int, start int, chunk long"), "chunk-places")
     # The first document with a chunk has it compared for all others.
     owned = places.groupBy("chunk").agg(F.min(F.struct("doc_id", "at")).alias("own"), F.max("doc_id").alias("last_doc_id"))
     owned = owned.groupBy("own.doc_id").agg(F.collect_list("own.at").alias("chunks"), F.collect_list("last_doc_id").alias("last_doc_ids"))
-    samples = texts.mapInPandas(sample, "doc_id long, sample long")
-    shared = _in_several(samples.withColumn("last_doc_id", F.col("doc_id")), "sample")
-    found = samples.join(shared, "sample").groupBy("doc_id").agg(F.collect_list("sample").alias("samples"))
-    stretches = materialize(
-        texts.join(found.join(owned, "doc_id"), "doc_id").select("doc_id", "text", "samples", "chunks", "last_doc_ids").mapInPandas(
-            compare, "doc_id long, last_doc_id long, chunk long, digest long, at int, start int, end int"), "stretches")
+    # Spark shuffles the texts once for all three uses.
+    owners = texts.join(owned, "doc_id")
+    samples = owners.mapInPandas(sample, "doc_id long, last_doc_id long, sample long")
+    found = samples.drop("last_doc_id").join(_in_several(samples, "sample").select("sample"), "sample").groupBy("doc_id").agg(
+        F.collect_list("sample").alias("samples"))
+    stretches = materialize(owners.join(found, "doc_id").mapInPandas(
+        compare, "doc_id long, last_doc_id long, chunk long, digest long, at int, start int, end int"), "stretches")
     repeated = stretches.drop("doc_id", "last_doc_id").join(_in_several(stretches, "digest"), "digest").withColumn("to", F.col("at"))
     in_chunks = _joined_runs(repeated, "chunk")
     in_texts = places.withColumnsRenamed({"at": "chunk_at", "start": "chunk_start"}).join(in_chunks, "chunk").select(
@@ -170,25 +171,41 @@ def _placed_chunks(text: Stretches) -> tuple[np.ndarray, ...]:
     return first, text.characters()[0][first], digests
 
 
-def _sampled(text: Stretches, shared: np.ndarray, owned: np.ndarray, last_doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The stretches whose sample is ``shared`` in the chunks that begin at the stretches ``owned``.
+def _owned(text: Stretches, owned: np.ndarray, last_doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The stretches in the chunks that begin at the stretches ``owned``, and for each of them
+    the first stretch and digest of its chunk and the last document that has it."""
+    first, digests = text.chunks()
+    last, is_owned = np.zeros(len(first), "i8"), np.zeros(len(first), bool)
+    known = np.searchsorted(first, owned)
+    last[known], is_owned[known] = last_doc_ids, True
+    chunk = np.repeat(np.arange(len(first)), np.diff(first, append=text.n))
+    at = np.flatnonzero(is_owned[chunk])
+    chunk = chunk[at]
+    return at, first[chunk], digests[chunk], last[chunk]
+
+
+def _samples(text: Stretches, owned: np.ndarray, last_doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each sample of the owned chunks once, after the last document that has a chunk with it."""
+    at, _, _, last = _owned(text, owned, last_doc_ids)
+    samples = text.hashes()[1][at]
+    order = np.lexsort((last, samples))
+    samples, last = samples[order], last[order]
+    keep = np.append(samples[1:] != samples[:-1], [True] * len(samples[:1]))
+    return last[keep], samples[keep]
+
+
+def _sampled(text: Stretches, owned: np.ndarray, last_doc_ids: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The stretches of the owned chunks whose sample is ``shared``.
 
     Returns the last document with their chunk, the chunk's digest, their own
     hash, and number, start and end counted from the chunk's beginning.
     """
+    at, begin, digests, last = _owned(text, owned, last_doc_ids)
     hashes, samples = text.hashes()
     starts, ends = text.characters()
-    first, digests = text.chunks()
-    last = np.full(text.n, -1, "i8")
-    last[owned] = last_doc_ids
-    is_owned = np.zeros(text.n, bool)
-    is_owned[owned] = True
-    at = np.flatnonzero(np.isin(samples, shared))
-    chunk = np.searchsorted(first, at, side="right") - 1
-    keep = is_owned[first[chunk]]
-    at, chunk = at[keep], chunk[keep]
-    begin = first[chunk]
-    return last[begin], digests[chunk], hashes[at], at - begin, starts[at] - starts[begin], ends[at] - starts[begin]
+    keep = np.isin(samples[at], shared)
+    at, begin = at[keep], begin[keep]
+    return last[keep], digests[keep], hashes[at], at - begin, starts[at] - starts[begin], ends[at] - starts[begin]
 
 
 def _tables(names: tuple[str, ...], texts: Iterable[tuple]) -> Iterator[pd.DataFrame]:
