@@ -192,6 +192,11 @@ def dense_metric_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crypto.dense_metric_lookup(_coin_bundle(t).bars, _metrics(t))
 
 
+def coin_dominance_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The coin market as one index: each day's return over all coins, weighted by the dominance of the day before."""
+    return crypto.dominance_index(dense_metric_lookup(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- listings
 def listing_static_codes(spark: SparkSession, tables_dir: str, min_rows: int = 0) -> DataFrame:
     """Sector, exchange and category codes per SEP ticker, stored as the static table."""
@@ -405,6 +410,14 @@ DENSE_METRIC_LOOKUP_SQL = "WITH " + _COINS + """
 SELECT b.symbol, b.date, b.close, m.marketcap_dominance
 FROM coin_bars b LEFT JOIN metrics m ON m.symbol = b.symbol AND m.ts = CAST(b.date AS TIMESTAMPTZ)"""
 
+COIN_DOMINANCE_INDEX_SQL = "WITH d AS (" + DENSE_METRIC_LOOKUP_SQL + """),
+p AS (SELECT a.date, a.close / b.close - 1 AS r, b.marketcap_dominance AS m,
+        sum(b.marketcap_dominance) OVER (PARTITION BY a.date) AS total
+      FROM d a JOIN d b ON a.symbol = b.symbol AND a.date = b.date + 1
+      WHERE a.close IS NOT NULL AND b.close > 0 AND b.marketcap_dominance > 0),
+i AS (SELECT date, count(*) AS n_coins, sum(m / total * r) AS ret, sum((m / total) ** 2) AS concentration FROM p GROUP BY date)
+SELECT date, n_coins, ret, product(1 + ret) OVER (ORDER BY date) AS level, concentration FROM i"""
+
 LISTING_STATIC_CODES_SQL = """
 WITH kept AS (SELECT * FROM ticker_listing WHERE vendor_table = 'SEP' AND exchange IS NOT NULL AND exchange <> 'INDEX'),
 c AS (

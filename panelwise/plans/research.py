@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +20,9 @@ from panelwise.functions.factors import adv, inverse_volatility, liquid_universe
 from panelwise.functions.udf import custom_multi_factor
 from panelwise.operators.cleaning import abnormal_returns
 from panelwise.plans.common import TableSet
-from panelwise.plans.risk import STYLES, long_short_returns, style_fit, style_returns_frame
+from panelwise.plans.risk import LEG_FACTORS, STYLES, Signal, long_short_returns, style_fit, style_inputs, style_returns_frame
 from panelwise.plans.signals import ARQ_CTE, RSI_CTE, cap_frame
-from panelwise.session import materialize, new_work_dir
+from panelwise.session import materialize, new_work_dir, ship_package
 from panelwise.sources.fundamentals import point_in_time
 from panelwise.sources.listings import listing_static_codes
 from panelwise.sources.sep import BAR_FIELDS, REVISION_ORDER, SEP_PANEL_SQL
@@ -84,6 +85,51 @@ def signal_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signal_risk(signals, FORMULAS, style_returns_frame(t, n=None))
 
 
+# ---------------------------------------------------------------- neutral signals
+def drift_signal(panel: DataFrame) -> DataFrame:
+    """The default signal: recent returns, weighted towards the last, over their deviation."""
+    p = panel.withColumns({"_decay": ts.decay_linear("ret", 10), "_sd": ts.stddev("ret", 10)})
+    return p.withColumn("signal", F.try_divide("_decay", "_sd")).drop("_decay", "_sd")
+
+
+def unexplained(y: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """What a least-squares fit of ``y`` on the columns of ``x`` and a constant leaves, also where columns coincide."""
+    if not len(y):
+        return y
+    x, y = x - x.mean(axis=0), y - y.mean()
+    return y - x @ np.linalg.lstsq(x, y, rcond=1e-10)[0]
+
+
+def neutral_signal(rows: DataFrame, signal: str, styles: Sequence[str]) -> DataFrame:
+    """Per date the rank of ``signal`` less what the ranks of ``styles`` explain: ticker, date, own.
+
+    ``rows`` has ticker, date and these columns, and a bounded number of assets a
+    date: each date is fitted in one task. Rows with a null do not take part, nor
+    do dates on which no more rows are left than the fit has coefficients.
+    """
+    ship_package(rows.sparkSession)
+    names = [signal, *styles]
+    full = rows.select("ticker", "date", *names).dropna(subset=names)
+    ranked = full.select("ticker", "date", *[cs.rank(c).alias(c) for c in names])
+
+    def fit(day: pd.DataFrame) -> pd.DataFrame:
+        if len(day) <= len(names):
+            day = day[:0]
+        own = unexplained(day[signal].to_numpy(float), day[list(styles)].to_numpy(float))
+        return day[["ticker", "date"]].assign(own=own.round(9) + 0.0)
+
+    return ranked.groupBy("date").applyInPandas(fit, "ticker string, date date, own double")
+
+
+def style_neutral_signal(spark: SparkSession, tables_dir: str, signal: Signal = drift_signal, universe: int = 1000) -> DataFrame:
+    """What a user signal says beyond size, value, momentum, volatility and RSI, in each session's liquid universe.
+
+    ``signal`` takes the price panel with returns and adds the column ``signal``.
+    """
+    rows = style_inputs(TableSet(spark, tables_dir), universe, signal=signal)
+    return neutral_signal(rows, "signal", list(LEG_FACTORS))
+
+
 # ---------------------------------------------------------------- forecasts
 def forecast_power(rows: DataFrame, signals: Sequence[str], horizons: Sequence[int]) -> DataFrame:
     """Rank correlation of each signal with the returns of the next ``horizons`` rows.

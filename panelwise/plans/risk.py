@@ -47,14 +47,19 @@ LEG_FACTORS = {
 }
 
 
+#: A user signal: adds the column ``signal`` to the price panel.
+Signal = Callable[[DataFrame], DataFrame]
+
+
 # ---------------------------------------------------------------- style legs
 def style_inputs(t: TableSet, universe: int = 1000, window: int = 252, rsi_window: int = 15,
-                 formation_lag: int = 0) -> DataFrame:
+                 formation_lag: int = 0, signal: Signal | None = None) -> DataFrame:
     """Panel rows of the ``universe`` most liquid assets per session, with ret, cap, btp,
-    momentum, inv_vol, rsi and adv; with ``formation_lag`` also ``held``, the asset's
-    date and return that many panel rows later."""
+    momentum, inv_vol, rsi and adv, and what ``signal`` adds; with ``formation_lag`` also
+    ``held``, the asset's date and return that many panel rows later."""
     p = t.panel()
     p = returns(p, "ret")
+    p = signal(p) if signal else p
     p = rsi(p, "rsi", window=rsi_window)
     p = momentum(p, "momentum", window=window)
     p = inverse_volatility(p, "inv_vol", window=window)
@@ -74,9 +79,6 @@ def leg_flags(p: DataFrame, n: int | None = 500) -> DataFrame:
     return p
 
 
-#: A user signal: adds the column ``signal`` to the price panel.
-Signal = Callable[[DataFrame], DataFrame]
-
 SCREEN = ("small", "big", "value_high", "value_low", "mom_high", "mom_low")
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise.operators.align import align_null
@@ -99,3 +99,23 @@ def dense_metric_lookup(bars: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each bar with the metric stamped 00:00 UTC of its date (no carry-forward)."""
     b = bars.select("symbol", "date", "close", utc_midnight("date").alias("ts"))
     return b.join(metrics, ["symbol", "ts"], "left").select("symbol", "date", "close", "marketcap_dominance")
+
+
+def dominance_index(coins: DataFrame) -> DataFrame:
+    """Daily return, level and concentration of all coins together.
+
+    ``coins`` has symbol, date, close and marketcap_dominance. A coin weighs its
+    dominance of the calendar day before, and takes part where it had a price
+    and a dominance above 0 then and has a close now.
+    """
+    by_coin = Window.partitionBy("symbol").orderBy("date")
+    before = F.lag(F.struct("date", "close", "marketcap_dominance")).over(by_coin)
+    p = coins.withColumn("before", before).where(
+        "date_add(before.date, 1) = date AND close IS NOT NULL AND before.close > 0 AND before.marketcap_dominance > 0")
+    p = p.select("date", F.col("before.marketcap_dominance").alias("m"), (F.col("close") / F.col("before.close") - 1).alias("r"))
+    days = p.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_coins"), (F.sum(F.col("m") * F.col("r")) / F.sum("m")).alias("ret"),
+        (F.sum(F.col("m") * F.col("m")) / (F.sum("m") * F.sum("m"))).alias("concentration"))
+    # one row per calendar day: one ordered partition
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("date", "n_coins", "ret", F.product(1 + F.col("ret")).over(so_far).alias("level"), "concentration")

@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import pytest
 
-from panelwise.plans import ingest, market, research, risk, signals
+from panelwise.plans import backtests, ingest, market, research, risk, signals
 from tests.oracle import duck, mismatch
 
 JOBS = [
     (ingest.abnormal_returns, ingest.ABNORMAL_RETURNS_SQL),
     (ingest.adjusted_prices, ingest.ADJUSTED_PRICES_SQL),
     (signals.adv_signal, signals.ADV_SQL),
+    (backtests.backtest_integrity_report, backtests.BACKTEST_INTEGRITY_REPORT_SQL),
+    (backtests.backtest_run_report, backtests.BACKTEST_RUN_REPORT_SQL),
     (market.benchmark_returns, market.BENCHMARK_RETURNS_SQL),
     (signals.book_to_price, signals.BOOK_TO_PRICE_SQL),
     (ingest.bundle_roundtrip, ingest.BUNDLE_ROUNDTRIP_SQL),
     (ingest.calendar_audit, ingest.CALENDAR_AUDIT_SQL),
+    (ingest.coin_dominance_index, ingest.COIN_DOMINANCE_INDEX_SQL),
     (ingest.crsp_asset_master, ingest.CRSP_ASSET_MASTER_SQL),
     (ingest.crsp_dividends, ingest.CRSP_DIVIDENDS_SQL),
     (ingest.crsp_splits, ingest.CRSP_SPLITS_SQL),
@@ -52,6 +55,7 @@ JOBS = [
     (ingest.nasdaq_sector_codes, ingest.NASDAQ_SECTOR_CODES_SQL),
     (signals.point_in_time_fundamentals, signals.POINT_IN_TIME_FUNDAMENTALS_SQL),
     (research.quality_uptrend_screen, research.QUALITY_UPTREND_SCREEN_SQL),
+    (backtests.revision_trade_impact, backtests.REVISION_TRADE_IMPACT_SQL),
     (signals.rsi_factor, signals.RSI_SQL),
     (signals.rsi_rebalance_with_revenue, signals.RSI_REBALANCE_WITH_REVENUE_SQL),
     (signals.scalar_formula_signal, signals.SCALAR_FORMULA_SQL),

@@ -99,3 +99,32 @@ def test_style_legs_formed_the_session_before(spark, data_dir):
     want = pd.DataFrame({s: legs[a] - legs[b] for s, (a, b) in risk.LEGS.items()}).dropna().sort_index()
     assert len(want) == len(got) > 100
     np.testing.assert_allclose(got[list(want)].astype(float), want.astype(float), atol=1e-9)
+
+
+def test_neutral_signal_equals_a_fit_by_date(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"  # smaller tables have no session with enough assets
+    got = research.style_neutral_signal(spark, folder).toPandas().set_index(["date", "ticker"])["own"].sort_index()
+    names = ["f_drift", "cap", "btp", "momentum", "inv_vol", "rsi"]
+    t = TableSet(spark, folder)
+    rows = research.formula_frame(t).select("ticker", "date", "f_drift").join(risk.style_inputs(t), ["ticker", "date"])
+    rows = rows.select("ticker", "date", *names).toPandas().dropna()
+    want = {}
+    for date, day in rows.groupby("date"):
+        if len(day) > 6:
+            r = day[names].astype(float).rank(pct=True).to_numpy()
+            x = np.column_stack([np.ones(len(r)), r[:, 1:]])
+            want |= dict(zip(((date, k) for k in day["ticker"]), r[:, 0] - x @ (np.linalg.pinv(x) @ r[:, 0]), strict=True))
+    want = pd.Series(want, dtype=float).sort_index()
+    assert len(got) and list(got.index) == list(want.index)
+    np.testing.assert_allclose(got, want, atol=2e-9)
+
+
+def test_neutral_signal_of_few_assets_and_coinciding_styles(spark):
+    day, rng = dt.date(2020, 1, 1), np.random.default_rng(4)
+    rows = [(f"T{i}", day, float(rng.random()), float(i), float(i)) for i in range(9)]
+    rows += [("A", dt.date(2020, 1, 2), 1.0, 2.0, 3.0), ("B", day, None, 1.0, 1.0)]
+    got = research.neutral_signal(spark.createDataFrame(rows, "ticker string, date date, s double, a double, b double"), "s", ["a", "b"]).toPandas()
+    ranks = pd.Series([r[2] for r in rows[:9]]).rank(pct=True)
+    slope, constant = np.polyfit(np.arange(9), ranks, 1)
+    want = dict(zip((r[0] for r in rows[:9]), ranks - constant - slope * np.arange(9), strict=True))
+    assert got.set_index("ticker")["own"].to_dict() == pytest.approx(want, abs=1e-8)
