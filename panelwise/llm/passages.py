@@ -87,8 +87,11 @@ class Stretches:
         piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         first = np.repeat(first, pieces) + piece * LONGEST_CHUNK
         last = np.append(first[1:], self.n) - 1
-        digests = range_hashes(self.data, self.starts[first], self.ends[last + self.min_words - 1])
-        return first.astype("i4"), digests.view("i8")
+        return first.astype("i4"), self.digests(first, last)
+
+    def digests(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """A digest of all bytes from each ``first`` stretch to the end of the ``last`` one."""
+        return range_hashes(self.data, self.starts[first], self.ends[last + self.min_words - 1]).view("i8")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 12) -> DataFrame:
@@ -109,24 +112,25 @@ def repeated_passages(docs: DataFrame, min_words: int = 12) -> DataFrame:
     texts = docs.select("doc_id", "text").where("text != ''")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _tables(("doc_id", "at", "start", "chunk"), (
+        return _tables(("doc_id", "at", "size", "start", "chunk"), (
             (doc_id, *_placed_chunks(Stretches(text, min_words)))
             for batch in batches for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)))
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _tables(("doc_id", "last_doc_id", "sample"), (
-            (row.doc_id, *_samples(Stretches(row.text, min_words), row.chunks, row.last_doc_ids))
+            (row.doc_id, *_samples(Stretches(row.text, min_words), row.chunks, row.sizes, row.last_doc_ids))
             for batch in batches for row in batch.itertuples()))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _tables(("doc_id", "last_doc_id", "chunk", "digest", "at", "start", "end"), (
-            (row.doc_id, *_sampled(Stretches(row.text, min_words), row.chunks, row.last_doc_ids, row.samples))
+            (row.doc_id, *_sampled(Stretches(row.text, min_words), row.chunks, row.sizes, row.last_doc_ids, row.samples))
             for batch in batches for row in batch.itertuples()))
 
-    places = materialize(texts.mapInPandas(cut, "doc_id long, at int, start int, chunk long"), "chunk-places")
+    places = materialize(texts.mapInPandas(cut, "doc_id long, at int, size int, start int, chunk long"), "chunk-places")
     # The first document with a chunk has it compared for all others.
-    owned = places.groupBy("chunk").agg(F.min(F.struct("doc_id", "at")).alias("own"), F.max("doc_id").alias("last_doc_id"))
-    owned = owned.groupBy("own.doc_id").agg(F.collect_list("own.at").alias("chunks"), F.collect_list("last_doc_id").alias("last_doc_ids"))
+    owned = places.groupBy("chunk").agg(F.min(F.struct("doc_id", "at", "size")).alias("own"), F.max("doc_id").alias("last_doc_id"))
+    owned = owned.groupBy("own.doc_id").agg(
+        F.collect_list("own.at").alias("chunks"), F.collect_list("own.size").alias("sizes"), F.collect_list("last_doc_id").alias("last_doc_ids"))
     # Spark shuffles the texts once for all three uses.
     owners = texts.join(owned, "doc_id")
     samples = owners.mapInPandas(sample, "doc_id long, last_doc_id long, sample long")
@@ -166,46 +170,41 @@ def _in_several(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _placed_chunks(text: Stretches) -> tuple[np.ndarray, ...]:
-    """First stretch, first character and digest of each chunk."""
+    """First stretch, number of stretches, first character and digest of each chunk."""
     first, digests = text.chunks()
-    return first, text.characters()[0][first], digests
+    return first, np.diff(first, append=np.int32(text.n)), text.characters()[0][first], digests
 
 
-def _owned(text: Stretches, owned: np.ndarray, last_doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The stretches in the chunks that begin at the stretches ``owned``, and for each of them
-    the first stretch and digest of its chunk and the last document that has it."""
-    first, digests = text.chunks()
-    last, is_owned = np.zeros(len(first), "i8"), np.zeros(len(first), bool)
-    known = np.searchsorted(first, owned)
-    last[known], is_owned[known] = last_doc_ids, True
-    chunk = np.repeat(np.arange(len(first)), np.diff(first, append=text.n))
-    at = np.flatnonzero(is_owned[chunk])
-    chunk = chunk[at]
-    return at, first[chunk], digests[chunk], last[chunk]
+def _owned(chunks: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches in the chunks that begin at the stretches ``chunks``, and the number of the chunk of each."""
+    chunk = np.repeat(np.arange(len(chunks)), sizes)
+    return np.arange(len(chunk)) + (chunks - np.cumsum(sizes) + sizes)[chunk], chunk
 
 
-def _samples(text: Stretches, owned: np.ndarray, last_doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+def _samples(text: Stretches, chunks: np.ndarray, sizes: np.ndarray, last_doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each sample of the owned chunks once, after the last document that has a chunk with it."""
-    at, _, _, last = _owned(text, owned, last_doc_ids)
-    samples = text.hashes()[1][at]
+    at, chunk = _owned(chunks, sizes)
+    samples, last = text.hashes()[1][at], last_doc_ids[chunk]
     order = np.lexsort((last, samples))
     samples, last = samples[order], last[order]
     keep = np.append(samples[1:] != samples[:-1], [True] * len(samples[:1]))
     return last[keep], samples[keep]
 
 
-def _sampled(text: Stretches, owned: np.ndarray, last_doc_ids: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, ...]:
+def _sampled(text: Stretches, chunks: np.ndarray, sizes: np.ndarray, last_doc_ids: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, ...]:
     """The stretches of the owned chunks whose sample is ``shared``.
 
     Returns the last document with their chunk, the chunk's digest, their own
     hash, and number, start and end counted from the chunk's beginning.
     """
-    at, begin, digests, last = _owned(text, owned, last_doc_ids)
+    at, chunk = _owned(chunks, sizes)
     hashes, samples = text.hashes()
     starts, ends = text.characters()
     keep = np.isin(samples[at], shared)
-    at, begin = at[keep], begin[keep]
-    return last[keep], digests[keep], hashes[at], at - begin, starts[at] - starts[begin], ends[at] - starts[begin]
+    at, chunk = at[keep], chunk[keep]
+    begin = chunks[chunk]
+    digests = text.digests(chunks, chunks + sizes - 1)
+    return last_doc_ids[chunk], digests[chunk], hashes[at], at - begin, starts[at] - starts[begin], ends[at] - starts[begin]
 
 
 def _tables(names: tuple[str, ...], texts: Iterable[tuple]) -> Iterator[pd.DataFrame]:
