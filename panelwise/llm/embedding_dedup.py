@@ -36,7 +36,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, window: int = 512,
                  miss: float = 1e-9, passes_at_once: int = 4, seed: int = 0) -> DataFrame:
     """Link vectors of one ``label`` whose cosine is at least ``threshold``.
 
-    ``vectors`` has ``vec_id``, ``embedding`` and ``label``. Returns per row
+    ``vectors`` has ``vec_id``, ``embedding`` and ``label``. Of several rows with
+    one ``vec_id`` the one with the greatest vector counts. Returns per id
     ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id``
     (smallest id reachable) and ``kept`` (whether that is its own). A row whose
     label is null, or whose vector is null, empty, zero or not finite, links
@@ -48,7 +49,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, window: int = 512,
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    rows = vectors.select("vec_id", "embedding", "label")
+    # Copies collapse before the shuffle by id.
+    rows = vectors.groupBy("vec_id").agg(F.max(F.struct("embedding", "label")).alias("row")).select("vec_id", "row.*")
     usable = rows.where(F.col("label").isNotNull() & is_finite("embedding")).where(
         F.exists("embedding", lambda x: x != 0))
     digest = [F.xxhash64(F.lit(k), "label", "embedding").alias(f"digest_{k}") for k in range(2)]

@@ -48,6 +48,12 @@ def test_vector_links(spark, vectors, block):
     assert (found["kept"] == (found.index == found["component_id"])).all()
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(1, [1.0, 0.0], 0, "x"), (2, [1.0, 0.01], 0, "x"), (3, [0.0, 1.0], 0, "x")]
+    once, twice = (embedding_dedup.link_vectors(spark.createDataFrame(r, VECTORS)) for r in (rows, [*rows, rows[0], rows[2], (2, None, 0, "x")]))
+    assert sorted(once.collect()) == sorted(twice.collect()) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_nearest_vectors(spark, vectors):
     rows = spark.createDataFrame(vectors, VECTORS)
     found = vector_search.nearest(rows, rows["vec_id"] % 10 == 0, k=5, shard_rows=50, query_rows=9, leaf=8).toPandas()
