@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelwise.llm import embedding_dedup, minhash_dedup, passages, vector_search
 from panelwise.llm.components import connected_components
@@ -65,6 +66,31 @@ def test_nearest_vectors(spark, vectors):
         assert own["rank"].tolist() == list(range(1, len(best) + 1))
 
 
+def test_a_search_skips_shards_of_other_clusters(spark):
+    rng = np.random.default_rng(11)
+    centres = 4 * rng.standard_normal((8, 12))
+    rows = [(i, (centres[i % 8] + 0.1 * rng.standard_normal(12)).tolist(), 0, "x") for i in range(1600)]
+    table = spark.createDataFrame(rows, VECTORS)
+    index = vector_search.index_vectors(table, table["vec_id"] % 40 == 0, shard_rows=100)
+    whole = np.floor(np.float32([r[1] for r in rows]).astype("f8") * 1024)
+    fifth = {i: float(np.sort(np.delete(whole @ whole[i], i))[-5]) for i in range(0, 1600, 40)}
+    queries = spark.createDataFrame([(i, rows[i][1], f) for i, f in fifth.items()], "vec_id long, embedding array<float>, floor double")
+    shards = index.rows.select(*vector_search.SHARD).distinct().count()
+    assert shards >= 16
+    assert index.visits(queries).count() < len(fifth) * shards / 3
+    found = vector_search.nearest(table, table["vec_id"] % 40 == 0, k=5, shard_rows=100, query_rows=7, leaf=16).toPandas()
+    assert found[found["rank"] == 5].set_index("query_id")["score"].to_dict() == fifth
+
+
+def test_repeated_rows_and_rows_without_id_in_a_search(spark):
+    rows = [(1, [1.0, 0.0], 0, "x"), (2, [1.0, 0.5], 0, "x"), (3, [0.5, 1.0], 0, "x")]
+    odd = [*rows, rows[0], rows[1], (None, [9.0, 9.0], 0, "x"), (3, None, 0, "x")]
+    once, twice = (vector_search.nearest(t, t["vec_id"] == 1) for t in (spark.createDataFrame(r, VECTORS) for r in (rows, odd)))
+    expected = [(1, 1, 2, 1024 * 1024), (1, 2, 3, 512 * 1024)]
+    assert sorted(once.collect()) == sorted(twice.collect()) == expected
+    assert vector_search.nearest(once.select("vec_id", F.array(F.lit(1.0)).alias("embedding")).where("false"), F.lit(True)).count() == 0
+
+
 def test_components_of_chains_and_hubs(spark):
     edges = [(i, i + 1) for i in range(300)] + [(1000, 1000 + i) for i in range(1, 200)] + [(5, 5), (2000, 1999)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long").repartition(8)).toPandas()
