@@ -172,8 +172,8 @@ def equity_returns_body(t: TableSet, tickers: DataFrame | None = None) -> DataFr
     return p.withColumn("ret", F.try_divide(F.col("_f"), F.col("_prev")) - 1)
 
 
-def equity_returns_frame(t: TableSet) -> DataFrame:
-    """Returns of every panel ticker on every session: closes filled forward
+def equity_returns_frame(t: TableSet, tickers: DataFrame | None = None) -> DataFrame:
+    """Returns of every panel ticker (or of ``tickers``) on every session: closes filled forward
     then backward, so returns are 0 outside the ticker's life.
 
     Instead of a ticker x session grid joined to the panel, the panel rows
@@ -182,7 +182,7 @@ def equity_returns_frame(t: TableSet) -> DataFrame:
     """
     cal = t.calendar
     n = cal.count
-    p = equity_returns_body(t)
+    p = equity_returns_body(t, tickers)
     body = p.where(F.col("session_idx") > 0).select("ticker", "session_idx", "ret")
     ends = p.where((F.col("session_idx") == F.col("_lo")) | (F.col("session_idx") == F.col("_hi")))
     head = ends.where((F.col("session_idx") == F.col("_lo")) & (F.col("_lo") > 1)).select(

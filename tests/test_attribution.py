@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelwise.plans import market, risk
+from panelwise.plans import forecast, market, risk
 from panelwise.plans.common import TableSet
 
 STYLES = list(risk.STYLES)
@@ -104,3 +104,30 @@ def test_loadings_cube_holds_every_loading(spark, inputs):
     loadings = risk.rolling_factor_loadings(spark, folder).toPandas()
     shape = risk.write_loadings_cube(spark, folder).first()
     assert tuple(shape) == (loadings["date"].nunique(), loadings["ticker"].nunique(), len(STYLES), 0)
+
+
+def test_risk_forecast_equals_covariances_of_past_returns(spark, inputs):
+    folder, t, sessions, styles, rets, pos = inputs
+    got = forecast.run_risk_forecast(spark, folder).toPandas().set_index(["run_id", "date"]).astype(float)
+    loadings = risk.rolling_loadings_wide(t, styles=spark.createDataFrame(styles.reset_index())).toPandas()
+    loadings = loadings.set_index(["ticker", "date"])[STYLES].astype(float).fillna(0).T.to_dict("list")
+    groups = {key: held for key, held in pos.groupby(["run_id", "date"]) if key[1] in set(sessions) and held["value"].abs().sum() > 0}
+    assert set(groups) == set(got.index) and got["smb"].notna().any()
+    for run, day in list(groups)[:: max(1, len(groups) // 60)]:
+        at = sessions.index(day)
+        past = styles[STYLES].reindex(sessions[max(0, at - 503):at]).dropna()
+        if len(past) < 2:
+            assert got.loc[(run, day)].isna().all()
+            continue
+        held = groups[run, day]
+        weights = held.groupby("symbol")["value"].sum() / held["value"].abs().sum()
+        exposure, rest = np.zeros(5), 0.0
+        for symbol, weight in weights.items():
+            loading = np.array(loadings.get((symbol, day), [0.0] * 5))
+            exposure += weight * loading
+            if symbol in rets:
+                rest += weight ** 2 * (rets[symbol].reindex(past.index) - past @ loading).var()
+        parts = exposure * (past.cov().to_numpy() @ exposure)
+        total = parts.sum() + rest
+        want = [*np.sqrt(252 * np.array([total, parts.sum(), rest])), *(parts / total if total > 0 else np.full(5, np.nan))]
+        np.testing.assert_allclose(got.loc[(run, day)], want, rtol=1e-6, atol=1e-9)
