@@ -25,7 +25,7 @@ from panelwise.session import materialize, ship_package
 
 
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, depths: tuple[int, int] = (3, 4),
-                   crowd: int = 64, block: int = 1000, miss: float = 1e-6, seed: int = 0) -> DataFrame:
+                   crowd: int = 64, block: int = 1000, usual_bytes: int = 1 << 14, miss: float = 1e-6, seed: int = 0) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     ``docs`` has ``doc_id`` and ``text``. Returns per row ``doc_id``,
@@ -36,7 +36,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, depths: t
     The number of trees follows from ``miss``, the highest probability that a
     pair just similar enough shares no region of the longer depth. Equal sets
     are compared once. Groups of more than ``block`` documents are compared
-    block by block in separate tasks.
+    block by block in separate tasks; a text of more than ``usual_bytes`` takes
+    the room of several, so the bytes of a block are bounded too.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -64,7 +65,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, depths: t
     groups = materialize(connected_components(near), "candidate-groups")
 
     texts = docs.select("doc_id", "text").join(groups.select(F.col("id").alias("doc_id"), F.col("component").alias("group")), "doc_id")
-    links = compare_groups(texts, ["group"], "doc_id", block, _similar(width, percent), "a long, b long")
+    room = F.greatest(F.lit(1.0), F.octet_length("text") / usual_bytes)
+    links = compare_groups(texts, ["group"], "doc_id", block, _similar(width, percent), "a long, b long", room)
     linked = connected_components(links).withColumnRenamed("id", "first_id")
     firsts = distinct.drop("signature").join(linked, "first_id", "left").select(
         *same_set, F.coalesce("component", "first_id").alias("component"))

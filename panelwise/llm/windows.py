@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.operators.joins import small_side
@@ -21,21 +21,27 @@ from panelwise.session import materialize
 Columns = dict[str, np.ndarray]
 
 
-def long_groups(rows: DataFrame, key: Sequence[str], most: int) -> DataFrame:
-    """The groups of more than ``most`` rows, with their ``count``; stored, as few are."""
-    return materialize(rows.groupBy(*key).count().where(F.col("count") > most), "long-groups")
+def long_groups(rows: DataFrame, key: Sequence[str], most: int, load: Column | None = None) -> DataFrame:
+    """The groups of more than ``most`` rows, with their ``count``; stored, as few are.
+
+    With ``load``, a row counts as that many.
+    """
+    count = F.sum(F.lit(1) if load is None else load).alias("count")
+    return materialize(rows.groupBy(*key).agg(count).where(F.col("count") > most), "long-groups")
 
 
 def compare_groups(rows: DataFrame, key: Sequence[str], row_id: str, block: int,
-                   compare: Callable[[Columns, np.ndarray | None], Columns], schema: str) -> DataFrame:
+                   compare: Callable[[Columns, np.ndarray | None], Columns], schema: str,
+                   load: Column | None = None) -> DataFrame:
     """Call ``compare(group, side)`` for every group of two rows or more and union what it returns.
 
     ``side`` is null when all pairs of the rows are to be compared; otherwise it
     tells the two blocks of a tile apart and only pairs across them are.
-    ``row_id`` is an integer that no two rows of a group share.
+    ``row_id`` is an integer that no two rows of a group share. With ``load``, a
+    row takes the room of that many, so blocks of large rows hold fewer.
     """
     key = list(key)
-    long = long_groups(rows, key, block).withColumn("blocks", F.ceil(F.col("count") / block).cast("int")).drop("count")
+    long = long_groups(rows, key, block, load).withColumn("blocks", F.ceil(F.col("count") / block).cast("int")).drop("count")
     tiled = (rows.join(small_side(long), key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
              .withColumn("own_block", F.pmod(F.xxhash64(row_id), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelwise.llm import embedding_dedup, minhash_dedup, passages, vector_search
 from panelwise.llm.components import connected_components
+from panelwise.llm.windows import compare_groups
 
 VECTORS = "vec_id long, embedding array<float>, label int, keys string"
 
@@ -115,7 +116,7 @@ def test_document_links(spark, block):
                 words[at] = "new"
             texts.append(" ".join(words))
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, region string")
-    found = minhash_dedup.link_documents(rows, width=3, percent=85, block=block, crowd=4).toPandas().set_index("doc_id")
+    found = minhash_dedup.link_documents(rows, width=3, percent=85, block=block, usual_bytes=20 * block, crowd=4).toPandas().set_index("doc_id")
     sets = [shingles(t, 3) for t in texts]
     links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if i < j and a and 100 * len(a & b) >= 85 * len(a | b)]
     assert found["component_id"].to_dict() == components(range(len(texts)), links)
@@ -224,6 +225,18 @@ def test_repeated_rows_have_the_passages_of_one(spark):
     assert [r["n_words"] for r in once.collect()] == [30] * 3
 
 
+def test_long_texts_make_smaller_blocks(spark):
+    rows = spark.createDataFrame([(i, 0, "x" * 1000) for i in range(60)], "id long, g long, text string")
+
+    def size(group, side):
+        return {"a": group["id"][:1], "b": np.array([len(group["id"])])}
+
+    usual, long = (compare_groups(rows, ["g"], "id", 60, size, "a long, b long", load).toPandas()["b"]
+                   for load in (None, F.octet_length("text") / 100))
+    assert usual.tolist() == [60]
+    assert long.max() <= 30 and len(long) > 10
+
+
 def test_empty_tables(spark):
     assert embedding_dedup.link_vectors(spark.createDataFrame([], VECTORS)).count() == 0
     none = spark.createDataFrame([], "doc_id long, text string")
