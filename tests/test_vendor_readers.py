@@ -43,3 +43,12 @@ def test_risk_model_takes_a_user_signal(spark, data_dir):
     assert usual.keys() == turned.keys()
     opposite = sum(abs(usual[d] + turned[d]) < 1e-12 for d in usual)
     assert opposite > 0.8 * len(usual)  # ties go to the smaller ticker on either side
+
+
+def test_records_are_cut_apart_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("symbol,day,price\nA,2020-01-02,1.5\nB,day off,2.5\n")
+    rows, _ = read_csv_by_header(spark, str(tmp_path), {"symbol": "string", "day": "date", "price": "double"}, marker="day")
+    dated = rows.where("day IS NOT NULL AND price > 1")
+    # Otherwise each condition would read and cut every line again.
+    assert "from_csv" not in dated._jdf.queryExecution().executedPlan().toString()
+    assert [(r.symbol, r.price) for r in dated.collect()] == [("A", 1.5)]
