@@ -122,3 +122,11 @@ def test_two_panel_branches_share_one_price_shuffle(spark, no_adaptive):
     assert any("hashpartitioning(ticker" in line and "date" in line for line in reused), plan
     got = {(r.date, r.close, r.vol) for r in out.collect()}
     assert (dt.date(2020, 1, 3), 28.0, 110.0) in got
+
+
+def test_asset_partitions_are_not_merged(spark):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(5)]
+    rows = [(f"T{i}", day, 1.0, 1.0, 1.0, 1.0, 1.0, 0.0, 1.0, day) for i in range(40) for day in days]
+    latest = latest_prices(spark.createDataFrame(rows, SEP_SCHEMA))
+    # Merged by their packed size, all of them would be one here.
+    assert latest.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
