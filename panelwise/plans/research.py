@@ -22,7 +22,7 @@ from panelwise.operators.cleaning import abnormal_returns
 from panelwise.plans.common import TableSet
 from panelwise.plans.risk import LEG_FACTORS, STYLES, Signal, long_short_returns, style_fit, style_inputs, style_returns_frame
 from panelwise.plans.signals import ARQ_CTE, RSI_CTE, cap_frame
-from panelwise.session import materialize, new_work_dir, ship_package
+from panelwise.session import materialize, new_work_dir, ship_package, shuffle_partitions
 from panelwise.sources.fundamentals import point_in_time
 from panelwise.sources.listings import listing_static_codes
 from panelwise.sources.sep import BAR_FIELDS, REVISION_ORDER, SEP_PANEL_SQL
@@ -135,14 +135,15 @@ def forecast_power(rows: DataFrame, signals: Sequence[str], horizons: Sequence[i
     """Rank correlation of each signal with the returns of the next ``horizons`` rows.
 
     ``rows`` has ticker, date, close and the signals. Rows are shuffled by date
-    once; every pair of signal and horizon is ranked within its date there.
+    once; every pair of signal and horizon is ranked within its date there. That
+    makes many rows of one, so the partitions keep their set number.
     """
     w = Window.partitionBy("ticker").orderBy("date")
     later = {h: F.when(F.col("close") != 0, F.try_divide(F.lead("close", h).over(w), F.col("close")) - 1) for h in horizons}
     pairs = F.array(*[F.struct(F.lit(s).alias("signal"), F.lit(h).cast("int").alias("horizon"), F.col(s).alias("s"),
                                F.col(f"_next_{h}").alias("later")) for s in signals for h in horizons])
     wide = rows.withColumns({f"_next_{h}": c for h, c in later.items()}).select(
-        "date", *signals, *[f"_next_{h}" for h in horizons]).repartition("date")
+        "date", *signals, *[f"_next_{h}" for h in horizons]).repartition(shuffle_partitions(rows.sparkSession), "date")
     each = wide.select("date", F.inline(pairs)).where("s IS NOT NULL AND later IS NOT NULL")
     by = ["date", "signal", "horizon"]
     ranked = each.withColumns({"s": cs.rank("s", by), "later": cs.rank("later", by)})

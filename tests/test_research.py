@@ -128,3 +128,11 @@ def test_neutral_signal_of_few_assets_and_coinciding_styles(spark):
     slope, constant = np.polyfit(np.arange(9), ranks, 1)
     want = dict(zip((r[0] for r in rows[:9]), ranks - constant - slope * np.arange(9), strict=True))
     assert got.set_index("ticker")["own"].to_dict() == pytest.approx(want, abs=1e-8)
+
+
+def test_forecast_ranks_in_the_set_number_of_partitions(spark):
+    rows = spark.createDataFrame([("A", dt.date(2020, 1, 1), 1.0, 2.0)], "ticker string, date date, close double, s double")
+    plan = research.forecast_power(rows, ["s"], [1])._jdf.queryExecution().executedPlan().toString()
+    # Each row becomes one per signal and horizon after this shuffle, which its packed size doesn't show.
+    by_date = [line for line in plan.splitlines() if "Exchange hashpartitioning(date" in line]
+    assert any("REPARTITION_BY_NUM" in line for line in by_date)
