@@ -12,6 +12,7 @@ import datetime as dt
 
 import pytest
 
+from panelwise.plans import risk
 from panelwise.sources.crsp import CRSP_SCHEMA, crsp_rows
 from panelwise.sources.crypto import coin_rows
 from panelwise.sources.sep import REVISION_ORDER, SEP_SCHEMA, latest_prices
@@ -130,3 +131,13 @@ def test_asset_partitions_are_not_merged(spark):
     latest = latest_prices(spark.createDataFrame(rows, SEP_SCHEMA))
     # Merged by their packed size, all of them would be one here.
     assert latest.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_outliers_are_sought_in_the_panel_partitions(spark, tmp_path):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(5)]
+    rows = [(f"T{i}", day, 1.0, 1.0, 1.0, 1.0 + day.day, 1.0, 0.0, 1.0, day) for i in range(40) for day in days]
+    spark.createDataFrame(rows, SEP_SCHEMA).write.parquet(f"{tmp_path}/sep_prices.parquet")
+    spark.createDataFrame([(day,) for day in days], "date date").write.parquet(f"{tmp_path}/index_quotes.parquet")
+    kept = risk.sigma_filter(spark, str(tmp_path))
+    assert kept.count() == 40 * 4
+    assert kept.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
