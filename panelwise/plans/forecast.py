@@ -10,10 +10,11 @@ from operator import add, and_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelwise.operators.joins import small_side
+from panelwise.operators.joins import lookup_within, small_side
 from panelwise.plans.common import TableSet
 from panelwise.plans.market import equity_returns_frame
-from panelwise.plans.risk import STYLES, held_positions, held_tickers, rolling_loadings_wide, style_returns_frame
+from panelwise.plans.risk import (STYLES, by_session, held_positions, held_tickers, rolling_loadings_wide,
+                                  style_returns_frame)
 from panelwise.session import materialize
 
 SESSIONS_A_YEAR = 252
@@ -58,7 +59,8 @@ def specific_variances(t: TableSet, loadings: DataFrame, styles: DataFrame, look
     """Per held symbol and session: its loadings (0 if missing) and the variance that they leave unexplained."""
     returns = equity_returns_frame(t, held_tickers(t)).join(small_side(styles, known_rows=t.n_sessions), "date", "left")
     past = t.calendar.attach_date(trailing_covariances(returns, ["ticker"], ["ret", *STYLES], lookback), "session_idx")
-    both = past.join(loadings, ["ticker", "date"], "left").fillna(0.0, subset=list(STYLES))
+    # The covariances are wide and stay in the panel's partitions; the loadings come to them.
+    both = lookup_within(past, loadings, "ticker", "date", STYLES).fillna(0.0, subset=list(STYLES))
     rest = variance_parts({"ret": F.lit(1.0), **{s: -F.col(s) for s in STYLES}})
     return both.select(F.col("ticker").alias("symbol"), "date", *STYLES,
                        F.greatest(reduce(add, rest.values()), F.lit(0.0)).alias("unexplained"))
@@ -76,10 +78,11 @@ def run_risk_forecast(spark: SparkSession, tables_dir: str, lookback: int = 503)
     """
     t = TableSet(spark, tables_dir)
     styles = materialize(style_returns_frame(t, n=None), "style-returns")
-    held = held_positions(t).groupBy("run_id", "date", "symbol").agg(
+    positions = held_positions(t)
+    loadings = rolling_loadings_wide(t, wanted=positions.select(F.col("symbol").alias("ticker"), "date"), styles=styles)
+    held = by_session(positions).groupBy("run_id", "date", "symbol").agg(
         F.sum("value").alias("value"), F.sum(F.abs("value")).alias("size"))
-    loadings = rolling_loadings_wide(t, wanted=held.select(F.col("symbol").alias("ticker"), "date"), styles=styles)
-    held = held.join(specific_variances(t, loadings, styles, lookback), ["symbol", "date"], "left")
+    held = lookup_within(held, specific_variances(t, loadings, styles, lookback), "date", "symbol", [*STYLES, "unexplained"])
     value = F.col("value")
     runs = held.groupBy("run_id", "date").agg(
         F.sum("size").alias("gross"), F.sum(value * value * F.coalesce("unexplained", F.lit(0.0))).alias("rest"),
