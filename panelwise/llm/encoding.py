@@ -7,18 +7,24 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain, filterfalse
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Distinct words after which a Python worker forgets those that it has not met since the last time.
-REMEMBERED_WORDS = 750_000
+REMEMBERED_WORDS = 300_000
+#: Bytes of remembered words after which it does the same.
+REMEMBERED_BYTES = 32 << 20
 #: Characters of text that are cut into words at once.
-CHUNK = 1 << 20
+CHUNK = 4 << 20
 _WIDE_GAPS = ("  ", "\n\n", " \n", "\n ")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 _OTHER_ASCII_SPACES = b"\t\r\x0b\x0c\x1c\x1d\x1e\x1f"
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
 
 
 def has_wide_gap(text: str) -> bool:
@@ -30,13 +36,33 @@ def has_wide_gap(text: str) -> bool:
     return _OTHER_SPACE.search(text) is not None
 
 
+def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of texts without wide gaps, and how many words come before each text and after the last.
+
+    A word begins at every space, before and after every line break, and where
+    a digit or a mark of ASCII follows a letter from A to Z.
+    """
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, "i8")[:len(texts) + 1]
+    text = np.frombuffer(data, "u1")[:ends[-1]] if data else np.zeros(0, "u1")
+    line = text == ord("\n")
+    begins = (text == ord(" ")) | line
+    begins[1:] |= line[:-1]
+    letter = (text | 32) - np.uint8(ord("a")) < 26
+    begins[1:] |= letter[:-1] & ~letter[1:] & (text[1:] < 128)
+    begins[ends[:-1][np.diff(ends) > 0]] = True
+    starts = np.append(np.flatnonzero(begins), len(text))
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(text)])
+    return words, np.searchsorted(starts, ends)
+
+
 class TextEncoder:
     """Encodes texts with a tokenizer file, remembering the ids of words.
 
-    A byte-level tokenizer cuts a text before every single space and around
-    every single line break, whatever surrounds them, so the ids of a text are
-    those of its words in turn. Each distinct word goes through the library
-    once. Texts with wider gaps or with added tokens, and all texts of other
+    A byte-level tokenizer cuts a text before every single space, around every
+    single line break and where letters end, whatever surrounds them, so the ids
+    of a text are those of its words in turn. Each distinct word goes through
+    the library once; words are found and put together as flat arrays. Texts with wider gaps or with added tokens, and all texts of other
     kinds of tokenizers, go through the library whole.
     """
 
@@ -49,33 +75,39 @@ class TextEncoder:
         self.added = [t["content"] for t in spec.get("added_tokens", [])]
         self.by_word = (not spec.get("normalizer") and cut.get("type") == "ByteLevel"
                         and cut.get("use_regex", True) and not cut.get("add_prefix_space"))
-        self.line_break = self._whole("\n")
-        self.by_word &= len(self.line_break) == self.dtype.itemsize
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        encoded = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]  # without places in the text
-        return np.array(encoded.ids, self.dtype).tobytes()
-
-    def _learn(self, words: list[str], lead: str, before: bytes) -> None:
-        """Encode words, each after ``lead``, many in one text with line breaks between."""
-        size, mark = self.dtype.itemsize, np.frombuffer(self.line_break, self.dtype)[0]
-        for at in range(0, len(words), 4000):
-            some = words[at:at + 4000]
-            ids = np.frombuffer(self._whole("\n".join([lead + w for w in some])), self.dtype)
-            ends = [*(np.flatnonzero(ids == mark) * size).tolist(), len(ids) * size]
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(some, ends, strict=True):
-                self.words[word if lead else "\n" + word] = before + raw[start:end]
-                start = end + size
-
-    def _unknown(self, words: Iterable[str]) -> set[str]:
-        """Those of ``words`` that are to be learnt; older ones that occur again stay known."""
-        new = set(filterfalse(self.words.__contains__, words))
-        back = [w for w in new if w in self.older]
-        self.words.update(zip(back, map(self.older.__getitem__, back), strict=True))
-        return new.difference(back)
+        # Byte-level models spell a text with one printable letter for each byte; most stand for themselves.
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.space = spell(" ")[0][0]
+        self.spelling = {b: spell(bytes([0xC3, b]).decode())[0][0][1] for b in range(0x80, 0xC0)}
+        # Words and their ids, as flat arrays: those met since the last time of forgetting, and those met before it.
+        self.words = self.ids = self.older = self.older_ids = pa.array([], pa.large_binary())
+
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids  # without places in the text
+
+    def _letters(self, word: str) -> list[int]:
+        """The ids of letters alone, perhaps after a space: they are never cut, so the model takes them at once."""
+        spelt = word if word.isascii() else word.encode().decode("latin-1").translate(self.spelling)
+        return [token.id for token in self.tokenizer.model.tokenize(spelt.replace(" ", self.space))]
+
+    def _learn(self, words: list[str], lead: str) -> list[bytes]:
+        """The ids of words, each after ``lead``."""
+        ids, ends = [], [0]
+        for word in words:
+            ids += (self._letters if _LETTERS.fullmatch(word) else self._whole)(lead + word)
+            ends.append(len(ids) * self.dtype.itemsize)
+        raw = np.array(ids, self.dtype).tobytes()
+        return [raw[start:end] for start, end in pairwise(ends)]
+
+    def _add(self, new: pa.Array) -> pa.Array:
+        """The ids of words that are not among ``words``; older ones that occur again are not learnt again."""
+        at = pc.index_in(new, self.older)
+        ids = self.older_ids.take(at)
+        unknown = [w.decode() for w in new.filter(at.is_null()).to_pylist()]
+        spaced = iter(self._learn([w[1:] for w in unknown if w[0] == " "], " "))
+        others = iter(self._learn([w for w in unknown if w[0] != " "], ""))
+        learnt = pa.array([next(spaced if w[0] == " " else others) for w in unknown], pa.large_binary())
+        return pc.replace_with_mask(ids, at.is_null(), learnt)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian integers of ``dtype``; a null is empty."""
@@ -86,28 +118,23 @@ class TextEncoder:
             if size >= CHUNK:
                 yield from self._encode(some)
                 some, size = [], 0
-        yield from self._encode(some)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        if not self.by_word:
-            return [self._whole(t) for t in texts]
-        cut = [None if has_wide_gap(t) or any(a in t for a in self.added)
-               else ("\n" + t).replace("\n", " \n").split(" ")[1:] for t in texts]
-        if len(self.words) > REMEMBERED_WORDS:
-            self.older, self.words = self.words, {}
-        new = self._unknown(chain.from_iterable(filter(None, cut)))
-        # A full stop or comma after a letter is always cut off, so the word without it serves both.
-        tails = {w for w in new if w[-1:] in (".", ",") and w[-2:-1].isalpha()}
-        new = self._unknown(new - tails | {w[:-1] for w in tails})
-        self._learn([w for w in new if w and w[0] != "\n"], " ", b"")
-        self._learn([w[1:] for w in new if w[:1] == "\n"], "", self.line_break)
-        self.words[""], self.words["\n"] = self._whole(" "), self.line_break
-        stops = {s: self._whole(s) for s in (".", ",")}
-        for word in tails:
-            self.words[word] = self.words[word[:-1]] + stops[word[-1]]
-        size, known = self.dtype.itemsize, self.words.__getitem__
-        return [self._whole(t) if c is None else b"".join(map(known, c))[size:]
-                for t, c in zip(texts, cut, strict=True)]
+        if some:
+            yield from self._encode(some)
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        whole = [not self.by_word or has_wide_gap(t) or any(a in t for a in self.added) for t in texts]
+        words, first = cut_words(pa.array(["" if w else t for t, w in zip(texts, whole, strict=True)], pa.large_string()))
+        if len(self.words) > REMEMBERED_WORDS or self.words.nbytes > REMEMBERED_BYTES:
+            self.older, self.older_ids = self.words, self.ids
+            self.words = self.ids = self.words[:0]
+        known = len(self.words)
+        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
+        self.words = numbered.dictionary
+        self.ids = pa.concat_arrays([self.ids, self._add(self.words[known:])])
+        _, ends, data = self.ids.take(numbered.indices[known:]).buffers()
+        ends = np.frombuffer(ends, "i8")[first].tolist()
+        for text, w, start, end in zip(texts, whole, ends[:-1], ends[1:], strict=True):
+            yield np.array(self._whole(text), self.dtype).tobytes() if w else data[start:end].to_pybytes()
 
 
 @functools.lru_cache(maxsize=2)

@@ -2,8 +2,10 @@
 
 import os
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -91,6 +93,30 @@ def test_encoder_forgets_only_rare_words(monkeypatch):
     assert len(code.words) + len(code.older) < 80
 
 
+def test_remembered_words_take_little_memory():
+    with open(FILE, "rb") as source:
+        code = TextEncoder(source.read())
+    text = " ".join(np.base_repr(k, 36).lower() for k in range(10**6, 10**6 + 50_000))
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    ids = [np.frombuffer(b, code.dtype).tolist() for b in code.encode([text])]
+    assert ids == [library_ids(text, 0)[:-1]]
+    del ids
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 80 * 50_000
+
+
+def test_a_word_is_learnt_once_whatever_mark_follows(monkeypatch):
+    with open(FILE, "rb") as source:
+        code = TextEncoder(source.read())
+    learnt, learn = [], code._learn
+    monkeypatch.setattr(code, "_learn", lambda words, *rest: learnt.extend(words) or learn(words, *rest))
+    texts = ["the lamp!! a lamp? lamp's lamp; lamp7\nlamp", "lampé lampé. it'll. don't 'sx <lamp>.\nÉté жук, ×a µb 12b3.c\n"]
+    assert [np.frombuffer(b, code.dtype).tolist() for b in code.encode(texts)] == [library_ids(t, 0)[:-1] for t in texts]
+    assert sum(w.startswith("lamp") and w.isascii() for w in learnt) == 2  # after a space and after a line break
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert token_files.token_digests(none, FILE).count() == 0
