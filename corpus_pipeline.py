@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwise.llm import minhash_dedup, mixing, packing, quality, secrets
+from panelwise.operators.joins import small_side
 from panelwise.session import materialize
 
 #: Documents whose quality score is below this are rejected.
@@ -29,10 +30,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Keep one document of each group that shares four fifths of its five-word shingles,
     and of several rows with one id the one whose text is first by code point."""
     found = minhash_dedup.link_documents(docs, width=5, percent=80)
-    kept = materialize(found.where("kept").groupBy("doc_id").count(), "kept-documents")
-    once = docs.join(kept.where("count = 1"), "doc_id", "left_semi")
+    # Most ids have one row that is kept. The others are few, so the texts need no shuffle to find them.
+    others = materialize(found.groupBy("doc_id").agg(F.count_if("kept").alias("count")).where("count <> 1"), "dropped-documents")
+    once = docs.where("doc_id is not null").join(small_side(others), "doc_id", "left_anti")
     copies = Window.partitionBy("doc_id").orderBy("text")
-    again = docs.join(kept.where("count > 1"), "doc_id", "left_semi").select(F.struct("*").alias("row"), "doc_id", "text")
+    again = docs.join(small_side(others.where("count > 1")), "doc_id", "left_semi").select(F.struct("*").alias("row"), "doc_id", "text")
     first = again.withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("row.*")
     return once.select(docs.columns).unionByName(first)
 

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from panelwise.llm.components import connected_components
 from panelwise.llm.shingles import shingle_sets, signature
+from panelwise.llm.storage import remove_folder
 from panelwise.llm.windows import Columns, compare_groups, long_groups, lowest_linked
 from panelwise.operators.joins import small_side
-from panelwise.session import materialize, ship_package
+from panelwise.session import materialize, new_work_dir, ship_package
 
 
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, depths: tuple[int, int] = (3, 4),
@@ -37,10 +38,12 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, depths: t
     pair just similar enough shares no region of the longer depth. Equal sets
     are compared once. Groups of more than ``block`` documents are compared
     block by block in separate tasks; a text of more than ``usual_bytes`` takes
-    the room of several, so the bytes of a block are bounded too.
+    the room of several, so the bytes of a block are bounded too. Only the result
+    stays stored; signatures and regions are removed once it is.
     """
     spark = docs.sparkSession
     ship_package(spark)
+    scratch = new_work_dir(spark, "linking")
     trees = math.ceil(math.log(miss) / math.log1p(-(percent / 100) ** depths[1]))
     factors = np.random.default_rng(seed).integers(0, 1 << 63, trees * depths[1], dtype="u8") * np.uint64(2) + np.uint64(1)
 
@@ -54,12 +57,12 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, depths: t
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest_0", "digest_1", "signature"])
 
     signed = materialize(docs.select("doc_id", "text").mapInPandas(
-        sign, "doc_id long, n_shingles long, digest_0 long, digest_1 long, signature binary"), "signatures")
+        sign, "doc_id long, n_shingles long, digest_0 long, digest_1 long, signature binary"), "signatures", scratch)
     same_set = ["digest_0", "digest_1", "n_shingles"]
     distinct = materialize(signed.where("n_shingles > 0").groupBy(*same_set).agg(
-        F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")), "distinct-sets")
+        F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")), "distinct-sets", scratch)
 
-    regions = _regions(distinct.select("first_id", "signature"), trees, depths, crowd)
+    regions = _regions(distinct.select("first_id", "signature"), trees, depths, crowd, scratch)
     alike = percent / 100 - 5 * math.sqrt(percent / 100 * (1 - percent / 100) / len(factors))
     near = compare_groups(regions, ["tree", "region"], "first_id", 4 * block, _alike(alike), "a long, b long")
     groups = materialize(connected_components(near), "candidate-groups")
@@ -70,12 +73,14 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, depths: t
     linked = connected_components(links).withColumnRenamed("id", "first_id")
     firsts = distinct.drop("signature").join(linked, "first_id", "left").select(
         *same_set, F.coalesce("component", "first_id").alias("component"))
-    return (signed.drop("signature").join(firsts, same_set, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    found = materialize(signed.drop("signature").join(firsts, same_set, "left")
+                        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+                        .withColumn("kept", F.col("doc_id") == F.col("component_id")), "linked-documents")
+    remove_folder(spark, scratch)
+    return found
 
 
-def _regions(signed: DataFrame, trees: int, depths: tuple[int, int], crowd: int) -> DataFrame:
+def _regions(signed: DataFrame, trees: int, depths: tuple[int, int], crowd: int, scratch: str) -> DataFrame:
     """A row per document and tree with the ``region`` in which it is compared: the
     documents that share its first values, more of them where the region is crowded."""
     def prefix(depth: int):
@@ -87,7 +92,7 @@ def _regions(signed: DataFrame, trees: int, depths: tuple[int, int], crowd: int)
         rows = rows.join(small_side(crowded), ["tree", "region"], "left").withColumn(
             "region", F.when(F.col("count").isNull(), F.col("region")).otherwise(prefix(depth))).drop("count")
     # Most regions hold one document; only those of several need the signatures.
-    narrow = materialize(rows.select("first_id", "tree", "region"), "regions")
+    narrow = materialize(rows.select("first_id", "tree", "region"), "regions", scratch)
     shared = narrow.groupBy("tree", "region").count().where("count > 1").drop("count")
     return narrow.join(shared, ["tree", "region"]).join(signed, "first_id")
 

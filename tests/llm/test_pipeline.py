@@ -1,8 +1,11 @@
 """All stages in a row over a small folder of tables, and each over odd rows."""
 
+import os
+
 import pytest
 
 import corpus_pipeline
+from panelwise.session import checkpoint_root
 
 
 def test_stages_pass_on_documents(spark, data_dir):
@@ -46,3 +49,28 @@ def test_stage_on_odd_rows(spark, data_dir, name, stage):
         else:
             assert len(ids) <= 4 * len(rows)
     assert stage(spark, docs.where("false"), f"{data_dir}/sf0.001").count() == 0
+
+
+def test_near_duplicates_are_dropped_without_shuffling_texts(spark):
+    # Made-up texts: every fourth document repeats the one before it, and the documents have too many ids for a small table.
+    text = "concat_ws(' ', transform(sequence(1, 12), k -> concat('word', k * 1000 + id - int(id % 4 = 3))))"
+    docs = spark.range(400).selectExpr("id AS doc_id", f"{text} AS text", "'s' AS source")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+        assert sorted(r["doc_id"] for r in kept.select("doc_id").collect()) == [i for i in range(400) if i % 4 < 3]
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_near_duplicates_leave_no_signatures_behind(spark):
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat('a made-up text of document ', id % 30) AS text", "'s' AS source")
+    root = checkpoint_root(spark).removeprefix("file:") + "/panelwise"
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 30
+    stored = [f"{root}/{name}" for name in set(os.listdir(root)) - before if not name.startswith("pyfiles")]
+    tables = [at for at in stored if any(f.endswith(".parquet") for f in os.listdir(at))]
+    assert tables and not any("signature" in spark.read.parquet(at).columns for at in tables)
+    assert len(tables) == len(stored)
